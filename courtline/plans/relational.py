@@ -204,3 +204,97 @@ def top_guaranteed(players: DataFrame, careers: DataFrame | None = None, k: int
 
 def run_top_guaranteed(spark: SparkSession, root: str) -> DataFrame:
     return top_guaranteed(_players(spark, root))
+
+
+# --- reference SQL ----------------------------------------------------------------------
+# Standard SQL (DuckDB dialect) over the input tables registered under their own names,
+# stating what the jobs above return. Tests compare each job with its statement.
+
+def _finite_or_zero_sql(c: str) -> str:
+    if schemas.stat_type(c).typeName() == "long":
+        return f"coalesce({c}, 0) AS {c}"
+    return f"CASE WHEN {c} IS NULL OR NOT isfinite({c}) THEN 0.0 ELSE {c} END AS {c}"
+
+
+CLEAN_STATS_SQL = "SELECT " + ", ".join(
+    _finite_or_zero_sql(c) if c in schemas.ALL_STAT_COLUMNS else c
+    for c in schemas.PLAYER_COLUMNS) + " FROM player_rows"
+
+LATEST_TEAM_RESULTS_SQL = """
+SELECT team, league, name, win, loss, in_playoff, run_at
+FROM (SELECT *, row_number() OVER (PARTITION BY league, team ORDER BY run_at DESC) AS rn
+      FROM team_results)
+WHERE rn = 1
+"""
+
+NAMESAKE_PLAYERS_SQL = """
+SELECT league, trim(name) AS name, count(DISTINCT link) AS links
+FROM player_rows GROUP BY league, trim(name) HAVING count(DISTINCT link) >= 2
+"""
+
+DUPLICATE_PLAYER_IDS_SQL = """
+SELECT link, count(*) AS rows FROM player_rows GROUP BY link HAVING count(*) > 1
+"""
+
+DUPLICATE_TEAM_CODES_SQL = """
+SELECT league, team, run_at, count(*) AS rows FROM team_results
+GROUP BY league, team, run_at HAVING count(*) > 1
+"""
+
+ORPHAN_PLAYER_TEAMS_SQL = """
+SELECT DISTINCT p.link, p.league, p.team FROM player_rows p
+WHERE p.team IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM team_results t WHERE t.league = p.league AND t.team = p.team)
+"""
+
+NORMALIZE_TEAMS_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY league, team ORDER BY run_at DESC) AS rn
+                 FROM team_results) WHERE rn = 1),
+conf AS (SELECT league, team, max(is_eastern) AS is_eastern FROM player_rows
+         WHERE team IS NOT NULL GROUP BY league, team)
+SELECT l.league, l.team AS team_code, l.name AS team_name, CAST(l.win AS INTEGER) AS wins,
+       CAST(l.loss AS INTEGER) AS loss, CAST(l.in_playoff AS INTEGER) AS playoff,
+       CAST(c.is_eastern AS INTEGER) AS is_eastern
+FROM latest l JOIN conf c ON l.league = c.league AND l.team = c.team
+"""
+
+NORMALIZE_PLAYERS_SQL = """
+SELECT link AS id, name, league, team AS team_code, CAST(birth AS INTEGER) AS birth_year,
+       CAST(age AS INTEGER) AS age, number, pos AS possition,
+       CASE WHEN guaranteed BETWEEN -2147483648 AND 2147483647
+            THEN CAST(guaranteed AS INTEGER) END AS guaranteed,
+       CAST(height AS DOUBLE) AS height, CAST(weight AS DOUBLE) AS weight,
+       CAST(exp AS DOUBLE) AS exp
+FROM player_rows
+"""
+
+
+def _results_sql(scope: str) -> str:
+    cols = []
+    for wide, rel in zip(schemas.stat_columns(scope), schemas.RELATIONAL_STATS):
+        x = f"CAST({wide} AS DOUBLE)"
+        cols.append(f'CASE WHEN {x} IS NULL OR NOT isfinite({x}) THEN 0.0 ELSE {x} END AS "{rel}"')
+    return "SELECT link AS id, " + ", ".join(cols) + " FROM player_rows"
+
+
+NORMALIZE_SEASON_RESULTS_SQL = _results_sql("season")
+NORMALIZE_CAREER_RESULTS_SQL = _results_sql("career")
+
+TOP_GUARANTEED_SQL = """
+SELECT DISTINCT p.name, p.pos AS possition, CAST(c.g_career AS DOUBLE) AS g,
+       CAST(p.exp AS DOUBLE) AS exp, CAST(p.age AS INTEGER) AS age,
+       CAST(p.guaranteed AS INTEGER) AS guaranteed
+FROM player_rows p JOIN player_rows c ON p.link = c.link
+WHERE p.guaranteed BETWEEN -2147483648 AND 2147483647
+ORDER BY guaranteed DESC, name, possition, g, exp, age
+LIMIT 10
+"""
+
+TABLE_SHAPES_SQL = """
+SELECT 'site_pages' AS table_name, count(*) AS rows, 6 AS columns FROM site_pages
+UNION ALL SELECT 'crawl_targets', count(*), 6 FROM crawl_targets
+UNION ALL SELECT 'team_results', count(*), 7 FROM team_results
+UNION ALL SELECT 'player_rows', count(*), 47 FROM player_rows
+UNION ALL SELECT 'model_params', count(*), 5 FROM model_params
+"""
