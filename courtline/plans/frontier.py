@@ -7,6 +7,8 @@ linked from those rosters. The other jobs compare the frontier with the store.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from courtline.plans import players as player_stage
 from courtline.plans import teams as team_stage
 from courtline.site import DEFAULT_SITE, Site
 from courtline.sources import crawl
-from courtline.sources.tables import read_table
+from courtline.sources.fetch import append_fetches, fetch_urls
+from courtline.sources.tables import output_path, read_table
 
 
 def page_frontier(pages: DataFrame, targets: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -105,3 +108,19 @@ def approx_distinct_players(pages: DataFrame, site: Site = DEFAULT_SITE, rsd: fl
 
 def run_approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_players(read_table(spark, root, "site_pages"))
+
+
+def fetch_frontier_pages(pages: DataFrame, targets: DataFrame, store_dir: str, run_id: str,
+                         site: Site = DEFAULT_SITE, retries: int = 2, backoff: float = 0.1,
+                         fetch=None) -> DataFrame:
+    """Fetches every frontier URL and appends each attempt to the crawl store at
+    `store_dir`; returns this run's fetch rows."""
+    frontier = page_frontier(pages, targets, site).select("url")
+    kwargs = {"fetch": fetch} if fetch is not None else {}
+    fetches = fetch_urls(frontier, retries=retries, backoff=backoff, **kwargs)
+    return append_fetches(fetches, store_dir, run_id)
+
+
+def run_fetch_frontier_pages(spark: SparkSession, root: str) -> DataFrame:
+    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return fetch_frontier_pages(*_inputs(spark, root), output_path(spark, "crawl_store"), run_id)
