@@ -102,6 +102,27 @@ def cell_attribute(fragment: Column, stat: str, name: str) -> Column:
     return attribute(F.regexp_extract(fragment, cell_tag_pattern(stat), 1), name)
 
 
+# Any cell carrying a data-stat; group 2 is the data-stat value, group 3 the content.
+ANY_STAT_CELL = (r"(?is)<(t[hd])\b[^>]*?\bdata-stat\s*=\s*[\"']?([^\"'\s>]+)[\"']?"
+                 r"(?=[\s>/])[^>]*>(.*?)</\1\s*>")
+
+
+def stat_cells(fragment: Column) -> Column:
+    """struct(names, contents): every data-stat cell of a row, tokenised in one pass, so
+    that looking up many stats costs one scan of the row instead of one per stat."""
+    return F.struct(
+        F.regexp_extract_all(fragment, F.lit(ANY_STAT_CELL), 2).alias("names"),
+        F.regexp_extract_all(fragment, F.lit(ANY_STAT_CELL), 3).alias("contents"),
+    )
+
+
+def lookup_value(cells: Column, stat: str) -> Column:
+    """Numeric-cell text of the first cell named `stat` in `stat_cells` output; '' if none."""
+    i = F.array_position(cells["names"], F.lit(stat))
+    raw = F.coalesce(F.get(cells["contents"], (i - 1).cast("int")), F.lit(""))
+    return trim_space(strip_tags(raw))
+
+
 def cell_text(fragment: Column, stat: str) -> Column:
     return clean_text(cell(fragment, stat))
 

@@ -136,11 +136,11 @@ def contract_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
 
 # --- player pages -----------------------------------------------------------------------
 
-def stat_values(row: Column, suffix: str = "") -> list[Column]:
-    """The sixteen stats of a table row as typed columns; absent row or cell -> 0."""
+def stat_values(cells: Column, suffix: str = "") -> list[Column]:
+    """The sixteen stats of a row's `stat_cells` as typed columns; absent row or cell -> 0."""
     out = []
     for s in schemas.STATS:
-        text = H.cell_value(row, s)
+        text = H.lookup_value(cells, s)
         v = P.to_long(text) if s in schemas.INTEGER_STATS else P.to_double(text)
         out.append(v.alias(s + suffix))
     return out
@@ -161,11 +161,11 @@ def stat_lines(pages: DataFrame, season: int) -> DataFrame:
     return pages.select(
         "link",
         html.contains(f"gamelog/{season}").alias("in_season"),
-        F.struct(season_row.alias("s"), career_row.alias("c")).alias("_r"),
+        H.stat_cells(season_row).alias("_s"), H.stat_cells(career_row).alias("_c"),
     ).select(
         "link", "in_season",
-        *stat_values(F.col("_r.s"), "_season"),
-        *stat_values(F.col("_r.c"), "_career"),
+        *stat_values(F.col("_s"), "_season"),
+        *stat_values(F.col("_c"), "_career"),
     )
 
 
@@ -188,11 +188,13 @@ def season_history(pages: DataFrame) -> DataFrame:
                          is_season_row)
     r = F.col("row")
     return rows.select(
+        "link", "row_pos", "row", H.stat_cells(r).alias("cells"),
+    ).select(
         "link",
         F.col("row_pos").cast("int").alias("row_pos"),
         F.substring(season_href(r), F.length(prefix) + 1, 1 << 20).try_cast("int").alias("season"),
         H.cell_text(r, "team_id").alias("team_label"),
-        *stat_values(r),
+        *stat_values(F.col("cells")),
     )
 
 
