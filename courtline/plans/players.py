@@ -35,13 +35,13 @@ def _pages(spark, root):
 
 # --- rosters ----------------------------------------------------------------------------
 
-def roster_pages(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def roster_pages(pages: DataFrame, site: Site = DEFAULT_SITE, is_latest: bool = False) -> DataFrame:
     pattern = site.roster_pattern()
-    return crawl.matching(crawl.latest_good(pages, pattern), pattern, "league", "team")
+    return crawl.matching(crawl.latest_of(pages, pattern, is_latest), pattern, "league", "team")
 
 
-def roster_rows(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    return extract.roster_rows(roster_pages(pages, site).select("league", "team", "html"),
+def roster_rows(pages: DataFrame, site: Site = DEFAULT_SITE, is_latest: bool = False) -> DataFrame:
+    return extract.roster_rows(roster_pages(pages, site, is_latest).select("league", "team", "html"),
                                ["league", "team"], site.season)
 
 
@@ -49,8 +49,8 @@ def run_roster_rows(spark: SparkSession, root: str) -> DataFrame:
     return roster_rows(_pages(spark, root))
 
 
-def team_conference(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    return roster_pages(pages, site).select(
+def team_conference(pages: DataFrame, site: Site = DEFAULT_SITE, is_latest: bool = False) -> DataFrame:
+    return roster_pages(pages, site, is_latest).select(
         "league", "team", extract.conference_flag(F.col("html"), F.col("league")).alias("is_eastern"))
 
 
@@ -60,9 +60,9 @@ def run_team_conference(spark: SparkSession, root: str) -> DataFrame:
 
 # --- contracts --------------------------------------------------------------------------
 
-def contract_rows(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def contract_rows(pages: DataFrame, site: Site = DEFAULT_SITE, is_latest: bool = False) -> DataFrame:
     pattern = site.contracts_pattern()
-    latest = crawl.matching(crawl.latest_good(pages, pattern), pattern, "league", "team")
+    latest = crawl.matching(crawl.latest_of(pages, pattern, is_latest), pattern, "league", "team")
     return extract.contract_rows(latest.select("league", "team", "html"), ["league", "team"])
 
 
@@ -107,13 +107,14 @@ def run_players_without_contract(spark: SparkSession, root: str) -> DataFrame:
 
 # --- player pages -----------------------------------------------------------------------
 
-def player_pages(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def player_pages(pages: DataFrame, site: Site = DEFAULT_SITE, is_latest: bool = False) -> DataFrame:
     pattern = site.player_pattern()
-    return crawl.matching(crawl.latest_good(pages, pattern), pattern, "link")
+    return crawl.matching(crawl.latest_of(pages, pattern, is_latest), pattern, "link")
 
 
-def player_stat_lines(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    return extract.stat_lines(player_pages(pages, site).select("link", "html"), site.season)
+def player_stat_lines(pages: DataFrame, site: Site = DEFAULT_SITE, is_latest: bool = False) -> DataFrame:
+    return extract.stat_lines(player_pages(pages, site, is_latest).select("link", "html"),
+                              site.season)
 
 
 def run_player_stat_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -157,12 +158,22 @@ def stage_frontier(teams: DataFrame, roster: DataFrame, site: Site = DEFAULT_SIT
         F.min("league").alias("league"))
 
 
-def player_table(pages: DataFrame, teams: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    roster = roster_rows(pages, site)
+def stage_pages(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Latest good fetch of every page kind the stages read, reduced in one aggregation."""
+    return crawl.latest_good(pages, site.stage_pattern())
+
+
+def player_table(pages: DataFrame, teams: DataFrame, site: Site = DEFAULT_SITE,
+                 is_latest: bool = False) -> DataFrame:
+    """The 46-column player table for `teams`. Roster, contract and player pages are all
+    taken from one reduction of the fetch table (skipped when `is_latest`)."""
+    latest = pages if is_latest else stage_pages(pages, site)
+    roster = roster_rows(latest, site, is_latest=True)
     team_keys = teams.select("league", "team", F.col("in_playoff").alias("playoff"))
-    conference = team_conference(pages, site)
-    lines = player_stat_lines(pages, site)
-    money = guaranteed_by_name(contract_rows(pages, site)).withColumnRenamed("amount", "guaranteed")
+    conference = team_conference(latest, site, is_latest=True)
+    lines = player_stat_lines(latest, site, is_latest=True)
+    money = guaranteed_by_name(contract_rows(latest, site, is_latest=True)).withColumnRenamed(
+        "amount", "guaranteed")
     joined = (roster.join(team_keys, ["league", "team"])
               .join(conference, ["league", "team"], "left")
               .join(lines, "link", "left")
@@ -181,21 +192,26 @@ def player_table(pages: DataFrame, teams: DataFrame, site: Site = DEFAULT_SITE)
     return joined.select(*cols)
 
 
-def build_players(pages: DataFrame, stage_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def build_players(pages: DataFrame, stage_dir: str, site: Site = DEFAULT_SITE,
+                  is_latest: bool = False) -> DataFrame:
     """Reads `team` from `stage_dir`, writes `player_frontier_unresolved` and `players`."""
     teams = pages.sparkSession.read.parquet(posixpath.join(stage_dir, "team"))
-    frontier = stage_frontier(teams, roster_rows(pages, site), site)
-    resolved = crawl.latest_good(pages, with_html=False).select("url")
-    unresolved = frontier.join(resolved, "url", "left_anti")
+    latest = pages if is_latest else stage_pages(pages, site)
+    frontier = stage_frontier(teams, roster_rows(latest, site, is_latest=True), site)
+    unresolved = frontier.join(latest.select("url"), "url", "left_anti")
     overwrite_parquet(unresolved, posixpath.join(stage_dir, "player_frontier_unresolved"))
-    return overwrite_parquet(player_table(pages, teams, site), posixpath.join(stage_dir, "players"))
+    return overwrite_parquet(player_table(latest, teams, site, is_latest=True),
+                             posixpath.join(stage_dir, "players"))
 
 
 def run_build_players(spark: SparkSession, root: str) -> DataFrame:
+    """Both stages over one reduction of the fetch table, written once as the stage
+    snapshot (this also cuts the lineage between the two stage jobs)."""
     stage_dir = output_path(spark, "stages")
-    pages = _pages(spark, root)
-    team_stage.build_teams(pages, stage_dir)
-    return build_players(pages, stage_dir)
+    snapshot = overwrite_parquet(stage_pages(_pages(spark, root)),
+                                 posixpath.join(stage_dir, "stage_pages"))
+    team_stage.build_teams(snapshot, stage_dir, is_latest=True)
+    return build_players(snapshot, stage_dir, is_latest=True)
 
 
 def zero_stats(df: DataFrame) -> DataFrame:

@@ -41,39 +41,45 @@ def run_standings_rows(spark: SparkSession, root: str) -> DataFrame:
     return standings_rows(read_table(spark, root, "site_pages"))
 
 
-def playoff_pages(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def playoff_pages(pages: DataFrame, site: Site = DEFAULT_SITE, is_latest: bool = False) -> DataFrame:
     """Latest good playoff page of each league (`<lg>/playoffs/<LG>_<season>.html`)."""
     pattern = site.playoffs_pattern()
-    latest = crawl.matching(crawl.latest_good(pages, pattern), pattern, "league", "upper")
+    latest = crawl.matching(crawl.latest_of(pages, pattern, is_latest), pattern, "league", "upper")
     return latest.filter(F.col("upper") == F.upper("league")).drop("upper")
 
 
-def playoff_teams(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    return extract.playoff_names(playoff_pages(pages, site), ["league"])
+def playoff_teams(pages: DataFrame, site: Site = DEFAULT_SITE, is_latest: bool = False) -> DataFrame:
+    return extract.playoff_names(playoff_pages(pages, site, is_latest), ["league"])
 
 
 def run_playoff_teams(spark: SparkSession, root: str) -> DataFrame:
     return playoff_teams(read_table(spark, root, "site_pages"))
 
 
-def latest_standings(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def latest_standings(pages: DataFrame, site: Site = DEFAULT_SITE, is_latest: bool = False) -> DataFrame:
     """Team rows of each league's latest good standings page, with parse status."""
-    latest = standings_pages(pages, site).select("league", "page_id", "fetched_at", "html")
+    pattern = site.standings_pattern()
+    latest = crawl.matching(crawl.latest_of(pages, pattern, is_latest), pattern, "league").select(
+        "league", "page_id", "fetched_at", "html")
     return extract.standings_rows(latest, ["league", "page_id", "fetched_at"])
 
 
-def team_table(pages: DataFrame, site: Site = DEFAULT_SITE) -> tuple[DataFrame, DataFrame]:
+def team_table(pages: DataFrame, site: Site = DEFAULT_SITE,
+               is_latest: bool = False) -> tuple[DataFrame, DataFrame]:
     """(teams, quarantined standings rows).
 
     One team per league and code: the last valid row of the latest standings page wins.
     in_playoff is a mark join against the distinct playoff names of the same league.
+    Standings and playoff pages come from one reduction of the fetch table.
     """
-    rows = latest_standings(pages, site)
+    if not is_latest:
+        pages = crawl.latest_good(pages, site.patterns("standings", "playoffs"))
+    rows = latest_standings(pages, site, is_latest=True)
     valid = F.col("win").isNotNull() & F.col("loss").isNotNull()
     quarantine = rows.filter(~valid)
     last = rows.filter(valid).groupBy("league", "team").agg(
         F.max_by(F.struct("name", "win", "loss"), "row_pos").alias("r"))
-    flags = playoff_teams(pages, site).withColumn("listed", F.lit(1).cast("long"))
+    flags = playoff_teams(pages, site, is_latest=True).withColumn("listed", F.lit(1).cast("long"))
     teams = (last.select("league", "team", "r.name", "r.win", "r.loss")
              .join(flags, ["league", "name"], "left")
              .select("league", "team", "name", "win", "loss",
@@ -81,9 +87,10 @@ def team_table(pages: DataFrame, site: Site = DEFAULT_SITE) -> tuple[DataFrame,
     return teams, quarantine
 
 
-def build_teams(pages: DataFrame, out_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def build_teams(pages: DataFrame, out_dir: str, site: Site = DEFAULT_SITE,
+                is_latest: bool = False) -> DataFrame:
     """Writes `team` and `team_quarantine` under `out_dir`; returns the team table."""
-    teams, quarantine = team_table(pages, site)
+    teams, quarantine = team_table(pages, site, is_latest)
     overwrite_parquet(quarantine, posixpath.join(out_dir, "team_quarantine"))
     return overwrite_parquet(teams.select(*TEAM_COLUMNS), posixpath.join(out_dir, "team"))
 
@@ -93,9 +100,10 @@ def run_build_teams(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmatched_playoff_names(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    teams, _ = team_table(pages, site)
-    return playoff_teams(pages, site).join(teams.select("league", "name"), ["league", "name"],
-                                           "left_anti")
+    latest = crawl.latest_good(pages, site.patterns("standings", "playoffs"))
+    teams, _ = team_table(latest, site, is_latest=True)
+    return playoff_teams(latest, site, is_latest=True).join(
+        teams.select("league", "name"), ["league", "name"], "left_anti")
 
 
 def run_unmatched_playoff_names(spark: SparkSession, root: str) -> DataFrame:

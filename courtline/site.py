@@ -85,5 +85,13 @@ class Site:
     def player_pattern(self) -> str:
         return "^" + re.escape(self.host) + r"(/players/.+)$"
 
+    def patterns(self, *kinds: str) -> str:
+        """One pattern matching the URLs of any of the named page kinds."""
+        return "|".join("(?:" + getattr(self, f"{k}_pattern")() + ")" for k in kinds)
+
+    def stage_pattern(self) -> str:
+        """Every page kind the team and player stages read."""
+        return self.patterns("standings", "playoffs", "roster", "contracts", "player")
+
 
 DEFAULT_SITE = Site()

@@ -49,6 +49,20 @@ def latest_good(pages: DataFrame, url_pattern: str | None = None,
                                 ["page_id", "fetched_at"] + (["html"] if with_html else [])])
 
 
+def latest_of(pages: DataFrame, url_pattern: str, is_latest: bool = False) -> DataFrame:
+    """Latest good fetch of the URLs matching `url_pattern`.
+
+    With `is_latest`, `pages` already holds one latest good fetch per URL (the output of
+    `latest_good` over a wider pattern, or a page store); it is only filtered. Jobs that
+    read several page kinds reduce the store once and share that result, so the fetch
+    table is scanned and shuffled once rather than once per kind.
+    """
+    if is_latest:
+        return pages.filter(F.col("url").rlike(url_pattern)).select(
+            "url", "page_id", "fetched_at", "html")
+    return latest_good(pages, url_pattern)
+
+
 def latest_any(pages: DataFrame) -> DataFrame:
     """(url, last_page_id, last_status, attempts) over all fetches of each URL."""
     meta = pages.select("url", "page_id", "fetched_at", "http_status")

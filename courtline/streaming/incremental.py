@@ -37,12 +37,6 @@ TEAM_SCHEMA = T.StructType([
 ])
 
 
-def as_fetches(pages: DataFrame) -> DataFrame:
-    """Store rows in the shape of site_pages (each is a good fetch)."""
-    return pages.select("page_id", "url", "fetched_at", F.col("fetched_at").alias("received_at"),
-                        F.lit(200).alias("http_status"), "html")
-
-
 def league_of(url_col: F.Column, site: Site) -> F.Column:
     """League slug of a standings, playoff, roster or contracts URL; NULL otherwise."""
     return F.when(site.kind(url_col).isin("standings", "playoffs", "roster", "contracts"),
@@ -50,7 +44,7 @@ def league_of(url_col: F.Column, site: Site) -> F.Column:
 
 
 def _league_pattern(site: Site) -> str:
-    return "|".join(f"(?:{p})" for p in (site.standings_pattern(), site.playoffs_pattern()))
+    return site.patterns("standings", "playoffs")
 
 
 def _changed_leagues(changed: DataFrame, site: Site) -> DataFrame:
@@ -58,6 +52,28 @@ def _changed_leagues(changed: DataFrame, site: Site) -> DataFrame:
             .filter(F.col("league").isNotNull()).distinct())
 
 
+def affected_pages(pages: DataFrame, leagues: DataFrame, links: DataFrame,
+                   site: Site) -> DataFrame:
+    """The part of the page store that player rows of the changed keys are built from.
+
+    Rows of a changed player page belong to whichever leagues roster that player, so
+    those leagues join the changed ones; the scope is every league page of the joined
+    set and the player pages their rosters link. Work per batch grows with what changed,
+    not with the store.
+    """
+    rostered = player_stage.roster_rows(pages, site, is_latest=True).select("league", "link")
+    scope_leagues = leagues.unionByName(
+        rostered.join(links, "link", "left_semi").select("league")).distinct()
+    league_pages = (pages.withColumn("league", league_of(F.col("url"), site))
+                    .join(scope_leagues, "league", "left_semi").drop("league"))
+    scope_links = rostered.join(scope_leagues, "league", "left_semi").select("link").distinct()
+    pattern = site.player_pattern()
+    player_pages = (pages.filter(F.col("url").rlike(pattern))
+                    .withColumn("link", F.regexp_extract("url", pattern, 1))
+                    .join(scope_links, "link", "left_semi").drop("link"))
+    return league_pages.unionByName(player_pages)
+
+
 def run_teams_incremental(spark: SparkSession, root: str, files_per_batch: int | None = None,
                           source_path: str | None = None, site: Site = DEFAULT_SITE) -> DataFrame:
     d = store.stream_dir(spark, "teams_incremental", source_path or root)
@@ -73,7 +89,7 @@ def run_teams_incremental(spark: SparkSession, root: str, files_per_batch: int |
             leagues = _changed_leagues(changed, site)
             scope = new_pages.withColumn("league", league_of(F.col("url"), site)).join(
                 leagues, "league", "left_semi").drop("league")
-            rebuilt, _ = team_stage.team_table(as_fetches(scope), site)
+            rebuilt, _ = team_stage.team_table(scope, site, is_latest=True)
             merged = teams.join(leagues, "league", "left_anti").unionByName(
                 rebuilt.select(*TEAM_SCHEMA.fieldNames()))
             store.commit(merged, teams_dir, batch_id)
@@ -103,9 +119,9 @@ def run_players_incremental(spark: SparkSession, root: str, files_per_batch: int
             links = (changed.filter(F.col("url").rlike(player_pattern))
                      .select(F.regexp_extract("url", player_pattern, 1).alias("link")).distinct()
                      .withColumn("hit_link", F.lit(True)))
-            fetches = as_fetches(new_pages)
-            teams, _ = team_stage.team_table(fetches, site)
-            rebuilt = player_stage.player_table(fetches, teams, site)
+            scope = affected_pages(new_pages, leagues.select("league"), links.select("link"), site)
+            teams, _ = team_stage.team_table(scope, site, is_latest=True)
+            rebuilt = player_stage.player_table(scope, teams, site, is_latest=True)
 
             def affected(df: DataFrame) -> DataFrame:
                 return (df.join(leagues, "league", "left").join(links, "link", "left")
