@@ -133,14 +133,26 @@ class Run:
     model: object          # fitted PipelineModel
     predictions: DataFrame  # test examples with prediction
     scores: DataFrame      # one row
+    cached: DataFrame | None = None  # examples held in memory while the run is used
+
+    def release(self) -> None:
+        if self.cached is not None:
+            self.cached.unpersist()
+            self.cached = None
 
 
 SCORE_COLUMNS = ["run_name", "n_train", "n_test", "tn", "fp", "fn", "tp", "accuracy",
                  "precision", "recall", "f1", "weighted_f1"]
 
 
-def fit_run(players: DataFrame, p: Params, refit_on_test: bool = False) -> Run:
-    ex = ml.examples(players)
+def fit_run(players: DataFrame, p: Params, refit_on_test: bool = False,
+            ex: DataFrame | None = None) -> Run:
+    """Split, fit and score one parameter row. The examples are persisted for the many
+    passes a fit makes (count, split histogram, scaler, components, tree levels, scores)
+    unless the caller passes examples it already holds; `Run.release` frees them."""
+    owned = ex is None
+    if owned:
+        ex = ml.examples(players).persist()
     positions = ml.categories(ex, "pos")
     data = ml.model_input(split_examples(ex, p), positions)
     train = data.filter(~F.col("is_test"))
@@ -158,7 +170,7 @@ def fit_run(players: DataFrame, p: Params, refit_on_test: bool = False) -> Run:
     sc = ml.scores(predictions).select(
         F.lit(p.run_name).alias("run_name"), F.lit(n_train).cast("long").alias("n_train"),
         *[c for c in SCORE_COLUMNS if c not in ("run_name", "n_train")])
-    return Run(p, data, positions, model, predictions, sc)
+    return Run(p, data, positions, model, predictions, sc, ex if owned else None)
 
 
 def write_scores_json(scores_row: dict, path: str, spark: SparkSession) -> None:
@@ -180,6 +192,7 @@ def persist_run(spark: SparkSession, run: Run, variant: str = "") -> DataFrame:
     written = overwrite_parquet(run.scores, posixpath.join(d, "scores"))
     row = written.first().asDict()
     write_scores_json(row, posixpath.join(d, "scores_json"), spark)
+    run.release()
     return written
 
 
@@ -209,7 +222,9 @@ def run_score_all_players(spark: SparkSession, root: str) -> DataFrame:
         "link", "team", "label", "prediction", "is_test").withColumnRenamed("is_test", "in_test")
     d = _run_dir(spark, run.params)
     run.model.write().overwrite().save(posixpath.join(d, "model"))
-    return overwrite_parquet(scored, posixpath.join(d, "scored_all"))
+    out = overwrite_parquet(scored, posixpath.join(d, "scored_all"))
+    run.release()
+    return out
 
 
 def run_feature_importance(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
@@ -218,6 +233,7 @@ def run_feature_importance(spark: SparkSession, root: str, top: int = 10) -> Dat
     run = fit_run(players, p)
     names = ml.feature_names(run.positions, p.n_components)
     importances = run.model.stages[-1].featureImportances.toArray()
+    run.release()
     ranked = sorted(zip(names, (float(v) for v in importances)), key=lambda x: (-x[1], x[0]))
     rows = [(i + 1, n, v) for i, (n, v) in enumerate(ranked[:top])]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
@@ -225,15 +241,17 @@ def run_feature_importance(spark: SparkSession, root: str, top: int = 10) -> Dat
 
 def run_component_sweep(spark: SparkSession, root: str) -> DataFrame:
     players, params = _inputs(spark, root)
+    ex = ml.examples(players).persist()
     parts = []
     for p in params:
-        run = fit_run(players, p)
+        run = fit_run(players, p, ex=ex)
         ratios = run.model.stages[2].explainedVariance.toArray()
         written = persist_run(spark, run)
         parts.append(written.select(
             "run_name", F.lit(p.n_components).cast("long").alias("n_components"),
             F.lit(float(sum(ratios))).alias("explained_variance"),
             *[c for c in SCORE_COLUMNS if c != "run_name"]))
+    ex.unpersist()
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
