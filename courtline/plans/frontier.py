@@ -28,13 +28,15 @@ def page_frontier(pages: DataFrame, targets: DataFrame, site: Site = DEFAULT_SIT
     roots = active.select(F.col("root_url").alias("url"), F.lit("standings").alias("kind"), "league")
     playoffs = leagues.select(site.playoffs_url(F.col("league")).alias("url"),
                               F.lit("playoffs").alias("kind"), "league")
-    teams, _ = team_stage.team_table(pages, site)
+    latest = crawl.latest_good(pages, site.patterns("standings", "playoffs", "roster"))
+    teams, _ = team_stage.team_table(latest, site, is_latest=True)
     teams = teams.join(leagues, "league", "left_semi").select("league", "team")
     rosters = teams.select(site.roster_url(F.col("league"), F.col("team")).alias("url"),
                            F.lit("roster").alias("kind"), "league")
     contracts = teams.select(site.contracts_url(F.col("league"), F.col("team")).alias("url"),
                              F.lit("contracts").alias("kind"), "league")
-    roster_rows = player_stage.roster_rows(pages, site).join(teams, ["league", "team"], "left_semi")
+    roster_rows = player_stage.roster_rows(latest, site, is_latest=True).join(
+        teams, ["league", "team"], "left_semi")
     players = roster_rows.select(site.page_url(F.col("link")).alias("url"),
                                  F.lit("player").alias("kind"), "league")
     every = roots.unionByName(playoffs).unionByName(rosters).unionByName(contracts).unionByName(players)

@@ -242,3 +242,78 @@ def season_history(root: str) -> list[tuple]:
                 out.append((link, pos, int(href[len(prefix):]), text(r, "team_id"), *_stats(r)))
                 pos += 1
     return out
+
+
+def conference(root: str) -> dict:
+    """(league, team) -> 1 if the line after the first exact league link says Eastern."""
+    out = {}
+    pattern = re.escape(HOST) + r"/([^/]+)/teams/([^/]+)/" + str(SEASON) + r"\.html"
+    for m, html in _by_pattern(latest_good(root), pattern):
+        lg = m.group(1)
+        flag = 0
+        for a in re.finditer(r"<a\s[^>]*>", html, flags=re.I):
+            hm = re.search(r"href\s*=\s*[\"']?([^\"'\s>]*)", a.group(0), flags=re.I)
+            if hm and hm.group(1) == f"/{lg}/":
+                close = html.find("</a>", a.end())
+                rest = html[close:].split("\n")
+                flag = int(len(rest) > 1 and "Eastern" in rest[1])
+                break
+        out[(lg, m.group(2))] = flag
+    return out
+
+
+def guaranteed_by_name(root: str) -> dict:
+    out = {}
+    for lg, team, pos, link, name, amount in sorted(contract_rows(root), key=lambda r: (r[0], r[1], r[2])):
+        out[(lg, name)] = amount
+    return out
+
+
+def build_players(root: str) -> list[tuple]:
+    teams = {(t[0], t[1]): t[5] for t in build_teams(root)}
+    east = conference(root)
+    lines = {r[0]: r[1:] for r in stat_lines(root)}
+    money = guaranteed_by_name(root)
+    out = []
+    for lg, team, pos, link, name, number, position, height, _, weight, birth, age, exp in roster_rows(root):
+        if (lg, team) not in teams:
+            continue
+        line = lines.get(link, (False,) + tuple([0, 0] + [0.0] * 14) * 2)
+        out.append((link, lg, team, teams[(lg, team)], name, number, position, height, weight,
+                    birth, age, exp, east.get((lg, team), 0), line[0], money.get((lg, name), 0),
+                    *line[1:]))
+    return out
+
+
+def page_frontier(root: str) -> set[tuple]:
+    targets = pd.read_parquet(f"{root}/crawl_targets.parquet")
+    active = targets[targets.active & (targets.season == SEASON)]
+    urls: dict[str, tuple[str, str]] = {}
+
+    def add(url, kind, lg):
+        if url not in urls or lg < urls[url][1]:
+            urls[url] = (kind, lg)
+
+    leagues = set(active.league)
+    for lg, root_url in zip(active.league, active.root_url):
+        add(root_url, "standings", lg)
+        add(f"{HOST}/{lg}/playoffs/{lg.upper()}_{SEASON}.html", "playoffs", lg)
+    codes = {(t[0], t[1]) for t in build_teams(root) if t[0] in leagues}
+    for lg, code in codes:
+        add(f"{HOST}/{lg}/teams/{code}/{SEASON}.html", "roster", lg)
+        add(f"{HOST}/{lg}/contracts/{code}.html", "contracts", lg)
+    for r in roster_rows(root):
+        if (r[0], r[1]) in codes:
+            add(HOST + r[3], "player", r[0])
+    return {(u, k, lg) for u, (k, lg) in urls.items()}
+
+
+def page_links(root: str) -> list[tuple]:
+    pages = pd.read_parquet(f"{root}/site_pages.parquet").drop_duplicates("page_id")
+    out = []
+    for pid, html in zip(pages.page_id, pages.html):
+        if html is None:
+            continue
+        for pos, a in enumerate(a for a in parse(html).anchors if "href" in a["attrs"]):
+            out.append((int(pid), pos, a["attrs"]["href"], a["text"].strip()))
+    return out

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from courtline.plans import players, teams
+from courtline.plans import crawl, frontier, players, teams
 from courtline.sources.tables import read_table
 from tests import bruteforce
 from tests.compare import assert_same, spark_rows
@@ -60,3 +60,26 @@ def test_standings_rows_keep_every_good_fetch(spark, root):
     per_fetch = rows.groupBy("page_id").count().collect()
     assert len(per_fetch) > 1
     assert rows.filter("row_pos < 0").count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_build_players(spark, scale):
+    root = data_dir(scale)
+    pages = read_table(spark, root, "site_pages")
+    got = players.player_table(pages, teams.team_table(pages)[0])
+    assert_same(spark_rows(got), bruteforce.build_players(root))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_page_frontier(spark, scale):
+    root = data_dir(scale)
+    got = frontier.page_frontier(read_table(spark, root, "site_pages"),
+                                 read_table(spark, root, "crawl_targets"))
+    assert_same(spark_rows(got), bruteforce.page_frontier(root))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_page_links(spark, scale):
+    root = data_dir(scale)
+    got = crawl.page_links(read_table(spark, root, "site_pages"))
+    assert_same(spark_rows(got), bruteforce.page_links(root))
