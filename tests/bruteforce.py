@@ -317,3 +317,55 @@ def page_links(root: str) -> list[tuple]:
         for pos, a in enumerate(a for a in parse(html).anchors if "href" in a["attrs"]):
             out.append((int(pid), pos, a["attrs"]["href"], a["text"].strip()))
     return out
+
+
+def contract_name_conflicts(root: str) -> list[tuple]:
+    groups: dict = {}
+    for lg, team, pos, link, name, amount in contract_rows(root):
+        groups.setdefault((lg, name), []).append(amount)
+    chosen = guaranteed_by_name(root)
+    return [(lg, name, len(a), len(set(a)), chosen[(lg, name)])
+            for (lg, name), a in groups.items() if len(a) >= 2 and len(set(a)) >= 2]
+
+
+def players_without_contract(root: str) -> list[tuple]:
+    named = {(r[0], r[4]) for r in contract_rows(root)}
+    return [(r[0], r[1], r[2], r[3], r[4]) for r in roster_rows(root) if (r[0], r[4]) not in named]
+
+
+def unmatched_playoff_names(root: str) -> set[tuple]:
+    names = {(t[0], t[2]) for t in build_teams(root)}
+    return {p for p in playoff_teams(root) if p not in names}
+
+
+def multi_row_seasons(root: str) -> list[tuple]:
+    rows: dict = {}
+    for r in season_history(root):
+        if r[2] == SEASON:
+            rows.setdefault(r[0], []).append((r[1], r[3]))
+    return [(link, len(v), min(v)[1]) for link, v in rows.items() if len(v) > 1]
+
+
+def standings_history(root: str) -> list[tuple]:
+    """(page_id, league, row_pos, team, name, win, loss) of every good standings fetch."""
+    pages = pd.read_parquet(f"{root}/site_pages.parquet").drop_duplicates("page_id")
+    good = pages[(pages.http_status == 200) & pages.html.fillna("").str.contains("</body>", regex=False)]
+    out = []
+    for pid, url, html in zip(good.page_id, good.url, good.html):
+        m = re.fullmatch(re.escape(HOST) + r"/([^/]+)/", url)
+        if not m:
+            continue
+        lg, pos = m.group(1), 0
+        for r in parse(html).rows:
+            c = cell(r, "payroll_text")
+            if not c or not c["anchors"]:
+                continue
+            a = c["anchors"][0]
+            hm = re.fullmatch(r"/([^/]+)/contracts/([^/]+)\.html", a["attrs"].get("href") or "")
+            if not hm or hm.group(1) != lg:
+                continue
+            name = (a["attrs"].get("title") or "").strip().removesuffix(" Team Payroll").strip()
+            out.append((int(pid), lg, pos, hm.group(2), name, as_int(text(r, "wins")),
+                        as_int(text(r, "losses"))))
+            pos += 1
+    return out
