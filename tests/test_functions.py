@@ -132,3 +132,12 @@ def test_body_marks(spark):
                                "h string")
     assert [r[0] for r in df.select(H.body(F.col("h"))).collect()] == \
         ["<BODY class=x>hi</body>", None, None]
+
+
+def test_recommended_settings_scale_with_input():
+    from courtline.settings import recommended_settings
+    small = recommended_settings(10 << 20, 8)
+    large = recommended_settings(100 << 40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 * 1024 // 128
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
