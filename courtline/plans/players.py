@@ -223,3 +223,18 @@ def zero_stats(df: DataFrame) -> DataFrame:
             c = P.zero_if_not_finite(c, f.dataType)
         out.append(c.alias(f.name))
     return df.select(*out)
+
+
+def roster_moves(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Players listed on more than one team's latest roster page: trades the crawl has
+    caught, with the teams (codes sorted) and the number of rosters listing the link."""
+    roster = roster_rows(pages, site).select("link", "league", "team").distinct()
+    return (roster.groupBy("link").agg(
+        F.count("*").alias("rosters"),
+        F.array_join(F.array_sort(F.collect_set(F.concat_ws("/", "league", "team"))), ",")
+        .alias("teams"))
+        .filter(F.col("rosters") > 1))
+
+
+def run_roster_moves(spark: SparkSession, root: str) -> DataFrame:
+    return roster_moves(_pages(spark, root))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.operators import extract
@@ -108,3 +108,25 @@ def unmatched_playoff_names(pages: DataFrame, site: Site = DEFAULT_SITE) -> Data
 
 def run_unmatched_playoff_names(spark: SparkSession, root: str) -> DataFrame:
     return unmatched_playoff_names(read_table(spark, root, "site_pages"))
+
+
+def standings_changes(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Each change of a team's record between consecutive good standings fetches of its
+    league, the first sighting included (previous values NULL). The last row per code
+    within a fetch stands for that fetch. Windows are keyed by (league, team), so a
+    constantly refetched league spreads over its teams.
+    """
+    rows = standings_rows(pages, site).filter(F.col("win").isNotNull() & F.col("loss").isNotNull())
+    per_fetch = rows.groupBy("league", "team", "page_id", "fetched_at").agg(
+        F.max_by(F.struct("win", "loss"), "row_pos").alias("r"))
+    w = Window.partitionBy("league", "team").orderBy("fetched_at", "page_id")
+    seq = per_fetch.select(
+        "league", "team", "page_id", "fetched_at", F.col("r.win").alias("win"),
+        F.col("r.loss").alias("loss"), F.lag("r.win").over(w).alias("previous_win"),
+        F.lag("r.loss").over(w).alias("previous_loss"))
+    return seq.filter(F.col("previous_win").isNull() | (F.col("win") != F.col("previous_win"))
+                      | (F.col("loss") != F.col("previous_loss")))
+
+
+def run_standings_changes(spark: SparkSession, root: str) -> DataFrame:
+    return standings_changes(read_table(spark, root, "site_pages"))

@@ -369,3 +369,30 @@ def standings_history(root: str) -> list[tuple]:
                         as_int(text(r, "losses"))))
             pos += 1
     return out
+
+
+def roster_moves(root: str) -> list[tuple]:
+    teams: dict = {}
+    for r in roster_rows(root):
+        teams.setdefault(r[3], set()).add(f"{r[0]}/{r[1]}")
+    return [(link, len(t), ",".join(sorted(t))) for link, t in teams.items() if len(t) > 1]
+
+
+def standings_changes(root: str) -> list[tuple]:
+    pages = pd.read_parquet(f"{root}/site_pages.parquet").drop_duplicates("page_id")
+    at = dict(zip(pages.page_id, pages.fetched_at))
+    last: dict = {}
+    for pid, lg, pos, team, name, win, loss in standings_history(root):
+        if win is not None and loss is not None:
+            last[(lg, team, pid)] = (win, loss)
+    series: dict = {}
+    for (lg, team, pid), (win, loss) in last.items():
+        series.setdefault((lg, team), []).append((at[pid], pid, win, loss))
+    out = []
+    for (lg, team), seq in series.items():
+        prev = None
+        for fetched, pid, win, loss in sorted(seq):
+            if prev is None or (win, loss) != prev:
+                out.append((lg, team, pid, win, loss, prev[0] if prev else None, prev[1] if prev else None))
+            prev = (win, loss)
+    return out

@@ -91,3 +91,17 @@ def test_approx_distinct_players_exact_when_small(spark, root):
     assert got.keys() == exact.keys()
     for lg, n in exact.items():
         assert got[lg] == n if n < 100 else abs(got[lg] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_roster_moves(spark, scale):
+    root = data_dir(scale)
+    assert_same(spark_rows(players.roster_moves(pages_of(spark, root))), bruteforce.roster_moves(root))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_standings_changes(spark, scale):
+    root = data_dir(scale)
+    got = teams.standings_changes(pages_of(spark, root)).select(
+        "league", "team", "page_id", "win", "loss", "previous_win", "previous_loss")
+    assert_same(spark_rows(got), bruteforce.standings_changes(root))
