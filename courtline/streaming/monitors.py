@@ -9,11 +9,13 @@ changed, late rows included, and they are upserted into a table keyed by
 
 standings_daily keeps, per league and UTC day, the latest good standings fetch seen so far
 and the team rows parsed from it. A batch replaces a day only with a newer fetch, so late
-rows can update a day but never roll it back.
+rows can update a day but never roll it back. Once the watermark (latest fetch seen minus
+the allowed lateness) passes a day's end, its rows are appended once to a final log.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,10 +112,25 @@ def day_rows(winners: DataFrame) -> DataFrame:
              F.col("r.loss").alias("losses"), F.col("r.fetched_at").alias("fetched_at"))
 
 
+EMITTED_SCHEMA = T.StructType([
+    T.StructField("league", T.StringType()),
+    T.StructField("day", T.DateType()),
+])
+
+
+def final_days_path(spark: SparkSession, root: str, source_path: str | None = None) -> str:
+    """Folder of the day rows emitted once final, one sub-folder per batch."""
+    return posixpath.join(store.stream_dir(spark, "standings_daily", source_path or root), "final")
+
+
 def run_standings_daily(spark: SparkSession, root: str, files_per_batch: int | None = None,
-                        source_path: str | None = None) -> DataFrame:
+                        source_path: str | None = None, lateness_days: int = 11) -> DataFrame:
+    """Returns the current table of every day seen. Besides, each day is appended once to
+    the final log when the watermark (latest fetch seen minus `lateness_days`) passes its
+    end, since no row that can still arrive may change it then."""
     d = store.stream_dir(spark, "standings_daily", source_path or root)
     days_dir, rows_dir = posixpath.join(d, "days"), posixpath.join(d, "rows")
+    emitted_dir, final_dir = posixpath.join(d, "emitted"), posixpath.join(d, "final")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -132,9 +149,26 @@ def run_standings_daily(spark: SparkSession, root: str, files_per_batch: int | N
             new_rows = kept.unionByName(day_rows(changed))
             store.commit(new_rows, rows_dir, batch_id)
             store.commit(new_days, days_dir, batch_id)
+            emit_final_days(s, batch_id, lateness_days)
         finally:
             changed.unpersist()
 
+    def emit_final_days(s: SparkSession, batch_id: int, lateness: int) -> None:
+        days = store.read_store(s, days_dir, DAY_SCHEMA)
+        latest = days.agg(F.max("fetched_at")).first()[0]
+        emitted = store.read_store(s, emitted_dir, EMITTED_SCHEMA, before=batch_id)
+        if latest is None:
+            return
+        watermark = latest - dt.timedelta(days=lateness)
+        closed = days.filter(F.date_add("day", 1) <= F.lit(watermark.date())).select("league", "day")
+        fresh = closed.join(emitted, ["league", "day"], "left_anti").persist()
+        try:
+            rows = store.read_store(s, rows_dir, DAILY_SCHEMA).join(fresh, ["league", "day"], "left_semi")
+            rows.write.mode("overwrite").parquet(posixpath.join(final_dir, f"batch={batch_id}"))
+            store.commit(emitted.unionByName(fresh), emitted_dir, batch_id)
+        finally:
+            fresh.unpersist()
+
     stream = store.read_site_pages_stream(spark, root, files_per_batch, source_path)
     store.run_to_end(stream.writeStream.foreachBatch(upsert), posixpath.join(d, "checkpoint"))
     return store.read_store(spark, rows_dir, DAILY_SCHEMA)

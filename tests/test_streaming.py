@@ -90,3 +90,17 @@ def test_standings_daily_equals_batch(spark, root, arrival_files):
     expected = monitors.day_rows(monitors.day_winners(batch))
     assert_same(spark_rows(got), spark_rows(expected))
     assert got.select("league", "day").distinct().count() > 1
+
+
+def test_standings_days_emitted_once_and_final(spark, root, arrival_files):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for f in arrival_files:
+        shutil.copy(f, source)
+    final_table = monitors.run_standings_daily(spark, "", files_per_batch=1, source_path=source)
+    log = spark.read.parquet(monitors.final_days_path(spark, "", source))
+    emitted = log.select("league", "day", "batch").distinct()
+    assert emitted.count() > 0
+    assert emitted.groupBy("league", "day").count().filter("count > 1").count() == 0
+    cols = ["league", "day", "team", "wins", "losses", "fetched_at"]
+    settled = final_table.join(emitted.select("league", "day"), ["league", "day"], "left_semi")
+    assert_same(spark_rows(log.select(*cols)), spark_rows(settled.select(*cols)))
