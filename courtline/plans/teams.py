@@ -30,11 +30,14 @@ def standings_pages(pages: DataFrame, site: Site = DEFAULT_SITE, latest: bool =
 
 
 def standings_rows(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Team rows of every good standings fetch (each fetch once)."""
-    fetches = crawl.distinct_fetches(standings_pages(pages, site, latest=False).select(
-        "page_id", "league", "fetched_at", "html"))
-    return extract.standings_rows(fetches, ["page_id", "league", "fetched_at"]).select(
-        "page_id", "league", "fetched_at", "row_pos", "team", "name", "win", "loss")
+    """Team rows of every good standings fetch (each fetch once). Copies of a fetch are
+    identical, so rows are parsed first and the parsed rows de-duplicated by
+    (page_id, row_pos); html never crosses a shuffle."""
+    fetches = standings_pages(pages, site, latest=False).select(
+        "page_id", "league", "fetched_at", "html")
+    return (extract.standings_rows(fetches, ["page_id", "league", "fetched_at"])
+            .dropDuplicates(["page_id", "row_pos"])
+            .select("page_id", "league", "fetched_at", "row_pos", "team", "name", "win", "loss"))
 
 
 def run_standings_rows(spark: SparkSession, root: str) -> DataFrame:
