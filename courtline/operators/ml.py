@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
+from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -228,8 +228,8 @@ def model_input(ex: DataFrame, positions: list[str]) -> DataFrame:
                      *schemas.ALL_STAT_COLUMNS, "is_test")
 
 
-def tree_stages(positions: list[str], seed: int) -> list:
-    inputs = ATTRIBUTES + [f"is_{p}" for p in positions] + [COMPONENTS]
+def tree_stages(positions: list[str], seed: int, components: str = COMPONENTS) -> list:
+    inputs = ATTRIBUTES + [f"is_{p}" for p in positions] + [components]
     return [
         VectorAssembler(inputCols=inputs, outputCol=FEATURES),
         DecisionTreeClassifier(labelCol="label_d", featuresCol=FEATURES, impurity="gini",
@@ -237,6 +237,15 @@ def tree_stages(positions: list[str], seed: int) -> list:
     ]
 
 
+LEADING = "pca_leading"
+
+
+def leading_components(k: int) -> VectorSlicer:
+    """The first k components of a projection fitted with more: principal components come
+    sorted by variance, so these equal a projection fitted with k alone."""
+    return VectorSlicer(inputCol=COMPONENTS, outputCol=LEADING, indices=list(range(k)))
+
+
 def fit_playoff_model(train: DataFrame, positions: list[str], k: int, seed: int) -> PipelineModel:
     pipeline = Pipeline(stages=stat_stages(k) + tree_stages(positions, seed))
     cached = train.withColumn("label_d", F.col("label").cast("double")).persist()

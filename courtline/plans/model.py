@@ -15,7 +15,7 @@ import json
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -239,18 +239,51 @@ def run_feature_importance(spark: SparkSession, root: str, top: int = 10) -> Dat
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
+def sweep_group(ex: DataFrame, group: list[Params]) -> list[tuple[Run, float]]:
+    """Runs that share one split (same share, seed and shuffle) share the split, the scaler
+    and one component fit at the largest k; each run slices its leading k components and
+    trains its own tree. Returns each run with the variance share its k components keep."""
+    p0 = group[0]
+    positions = ml.categories(ex, "pos")
+    data = ml.model_input(split_examples(ex, p0), positions).persist()
+    train = data.filter(~F.col("is_test")).withColumn("label_d", F.col("label").cast("double"))
+    test = data.filter(F.col("is_test"))
+    k_max = max(p.n_components for p in group)
+    stat_model = Pipeline(stages=ml.stat_stages(k_max)).fit(train)
+    ratios = stat_model.stages[-1].explainedVariance.toArray()
+    projected_train = stat_model.transform(train).persist()
+    n_train = train.count()
+    out = []
+    for p in group:
+        head = Pipeline(stages=[ml.leading_components(p.n_components)]
+                        + ml.tree_stages(positions, p.seed, ml.LEADING)).fit(projected_train)
+        model = PipelineModel(stages=stat_model.stages + head.stages)
+        predictions = model.transform(test)
+        sc = ml.scores(predictions).select(
+            F.lit(p.run_name).alias("run_name"), F.lit(n_train).cast("long").alias("n_train"),
+            *[c for c in SCORE_COLUMNS if c not in ("run_name", "n_train")])
+        out.append((Run(p, data, positions, model, predictions, sc),
+                    float(sum(ratios[:p.n_components]))))
+    projected_train.unpersist()
+    return out
+
+
 def run_component_sweep(spark: SparkSession, root: str) -> DataFrame:
     players, params = _inputs(spark, root)
     ex = ml.examples(players).persist()
-    parts = []
+    groups: dict = {}
     for p in params:
-        run = fit_run(players, p, ex=ex)
-        ratios = run.model.stages[2].explainedVariance.toArray()
-        written = persist_run(spark, run)
-        parts.append(written.select(
-            "run_name", F.lit(p.n_components).cast("long").alias("n_components"),
-            F.lit(float(sum(ratios))).alias("explained_variance"),
-            *[c for c in SCORE_COLUMNS if c != "run_name"]))
+        groups.setdefault((p.split, p.seed, p.shuffle), []).append(p)
+    parts = []
+    for group in groups.values():
+        runs = sweep_group(ex, group)
+        for run, kept in runs:
+            written = persist_run(spark, run)
+            parts.append(written.select(
+                "run_name", F.lit(run.params.n_components).cast("long").alias("n_components"),
+                F.lit(kept).alias("explained_variance"),
+                *[c for c in SCORE_COLUMNS if c != "run_name"]))
+        runs[0][0].data.unpersist()
     ex.unpersist()
     out = parts[0]
     for part in parts[1:]:
