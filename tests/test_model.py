@@ -135,3 +135,20 @@ def test_playoff_model_laws(spark, root):
     assert scored.filter("in_test").count() == s["n_test"]
     joined = scored.filter("in_test").join(preds, ["link", "team", "label"])
     assert joined.filter(scored["prediction"] != preds["prediction"]).count() == 0
+
+
+def test_component_sweep_matches_single_runs(spark, root, players):
+    sweep = {r["run_name"]: r for r in model.run_component_sweep(spark, root).collect()}
+    params = model.read_params(spark, root)
+    assert set(sweep) == {p.run_name for p in params}
+    base = model.baseline(params)
+    single = model.run_playoff_model(spark, root).first()
+    got = sweep[base.run_name]
+    for c in ("n_train", "n_test", "tn", "fp", "fn", "tp"):
+        assert got[c] == single[c]
+    shared = [sweep[p.run_name] for p in params
+              if (p.split, p.seed, p.shuffle) == (base.split, base.seed, base.shuffle)]
+    ordered = sorted(shared, key=lambda r: r["n_components"])
+    assert all(a["explained_variance"] <= b["explained_variance"] + 1e-12
+               for a, b in zip(ordered, ordered[1:]))
+    assert all(0 < r["explained_variance"] <= 1 for r in sweep.values())
