@@ -152,3 +152,15 @@ def test_component_sweep_matches_single_runs(spark, root, players):
     assert all(a["explained_variance"] <= b["explained_variance"] + 1e-12
                for a, b in zip(ordered, ordered[1:]))
     assert all(0 < r["explained_variance"] <= 1 for r in sweep.values())
+
+
+def test_bucketed_first_k_on_string_keys_with_nulls(spark):
+    # Made-up rows: names repeat, some teams are NULL, so ties and NULLs meet bucket edges.
+    rows = [(f"n{i % 37:02d}", f"/p/{i}", None if i % 5 == 0 else f"T{i % 3}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "name string, link string, team string")
+    order = [F.col("name"), F.col("link"), F.col("team")]
+    flagged = ml.flag_first_k(df, order, 1111, 3000, rows_per_bucket=100, max_buckets=16)
+    got = sorted(tuple(r) for r in flagged.filter("first_k").select("name", "link", "team").collect())
+    expected = sorted(tuple(r) for r in df.orderBy(F.col("name"), F.col("link"),
+                                                    F.col("team").asc_nulls_first()).limit(1111).collect())
+    assert got == expected
