@@ -20,15 +20,17 @@ from courtline.sources.fetch import append_fetches, fetch_urls
 from courtline.sources.tables import output_path, read_table
 
 
-def page_frontier(pages: DataFrame, targets: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """(url, kind, league): one row per URL, league = smallest slug that led to it."""
+def page_frontier(pages: DataFrame, targets: DataFrame, site: Site = DEFAULT_SITE,
+                  is_latest: bool = False) -> DataFrame:
+    """(url, kind, league): one row per URL, league = smallest slug that led to it.
+    With `is_latest`, `pages` already holds one latest good fetch per URL."""
     active = (targets.filter(F.col("active") & (F.col("season") == site.season))
               .select("league", "root_url").distinct())
     leagues = active.select("league").distinct()
     roots = active.select(F.col("root_url").alias("url"), F.lit("standings").alias("kind"), "league")
     playoffs = leagues.select(site.playoffs_url(F.col("league")).alias("url"),
                               F.lit("playoffs").alias("kind"), "league")
-    latest = crawl.latest_good(pages, site.patterns("standings", "playoffs", "roster"))
+    latest = crawl.latest_of(pages, site.patterns("standings", "playoffs", "roster"), is_latest)
     teams, _ = team_stage.team_table(latest, site, is_latest=True)
     teams = teams.join(leagues, "league", "left_semi").select("league", "team")
     rosters = teams.select(site.roster_url(F.col("league"), F.col("team")).alias("url"),
@@ -54,11 +56,10 @@ def run_page_frontier(spark: SparkSession, root: str) -> DataFrame:
 
 def frontier_lookup(pages: DataFrame, targets: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each frontier URL with the page to read, or found = false."""
-    frontier = page_frontier(pages, targets, site)
-    # Only frontier URLs are aggregated: the semi-join drops other fetches map-side when
-    # the frontier is small enough to broadcast, and before the shuffle otherwise.
-    wanted = pages.join(frontier.select("url"), "url", "left_semi")
-    best = crawl.latest_good(wanted)
+    # One reduction of the fetch table (partial max_by, one candidate per URL per task)
+    # serves both the frontier and the lookup; html is never joined before it is reduced.
+    best = crawl.latest_good(pages)
+    frontier = page_frontier(best, targets, site, is_latest=True)
     return frontier.join(best, "url", "left").select(
         "url", "kind", "league", F.col("page_id").isNotNull().alias("found"), "page_id", "html")
 

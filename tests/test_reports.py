@@ -105,3 +105,23 @@ def test_standings_changes(spark, scale):
     got = teams.standings_changes(pages_of(spark, root)).select(
         "league", "team", "page_id", "win", "loss", "previous_win", "previous_loss")
     assert_same(spark_rows(got), bruteforce.standings_changes(root))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_frontier_lookup_and_gaps(spark, scale):
+    root = data_dir(scale)
+    pages, targets = pages_of(spark, root), read_table(spark, root, "crawl_targets")
+    latest = bruteforce.latest_good(root)
+    best = dict(zip(latest.url, latest.page_id))
+    expected = [(u, k, lg, u in best, int(best[u]) if u in best else None)
+                for u, k, lg in bruteforce.page_frontier(root)]
+    got = frontier.frontier_lookup(pages, targets).select("url", "kind", "league", "found", "page_id")
+    assert_same(spark_rows(got), expected)
+    fetches = pd.read_parquet(f"{root}/site_pages.parquet").drop_duplicates("page_id")
+    gaps = []
+    for u, k, lg, found, _ in expected:
+        if found:
+            continue
+        mine = fetches[fetches.url == u].sort_values(["fetched_at", "page_id"])
+        gaps.append((u, k, lg, len(mine), int(mine.http_status.iloc[-1]) if len(mine) else None))
+    assert_same(spark_rows(frontier.crawl_gaps(pages, targets)), gaps)
