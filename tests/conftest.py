@@ -13,7 +13,12 @@ from pyspark.sql import SparkSession
 
 
 def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """Folder of one table set. The small odd-rows set is optional: tests on it skip when
+    the data folder does not hold it."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if scale == "odd" and not os.path.isdir(path):
+        pytest.skip("no odd-rows table set beside the scale folders")
+    return path
 
 
 @pytest.fixture(scope="session")
