@@ -18,6 +18,9 @@ from courtline import schemas
 from courtline.sources.tables import output_path
 
 VERSION_PREFIX = "v"
+# Layout of stream state and stores; part of every stream folder's name, so a changed
+# layout starts fresh instead of resuming state written in an older shape.
+STATE_LAYOUT = "1"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,7 +67,7 @@ def replace_keys(base: DataFrame, changes: DataFrame, keys: list[str]) -> DataFr
 
 def stream_dir(spark: SparkSession, name: str, source: str) -> str:
     """Checkpoint and store folder of one stream over one source folder."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{STATE_LAYOUT}:{source}".encode()).hexdigest()[:12]
     return output_path(spark, "streams", name, tag)
 
 
