@@ -227,13 +227,11 @@ def zero_stats(df: DataFrame) -> DataFrame:
 
 def roster_moves(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Players listed on more than one team's latest roster page: trades the crawl has
-    caught, with the teams (codes sorted) and the number of rosters listing the link."""
+    caught. One row per (link, league, team) listing such a player, with the number of
+    rosters that list the link; counts are aggregated map-side, nothing is gathered."""
     roster = roster_rows(pages, site).select("link", "league", "team").distinct()
-    return (roster.groupBy("link").agg(
-        F.count("*").alias("rosters"),
-        F.array_join(F.array_sort(F.collect_set(F.concat_ws("/", "league", "team"))), ",")
-        .alias("teams"))
-        .filter(F.col("rosters") > 1))
+    counts = roster.groupBy("link").agg(F.count("*").alias("rosters")).filter(F.col("rosters") > 1)
+    return roster.join(counts, "link").select("link", "league", "team", "rosters")
 
 
 def run_roster_moves(spark: SparkSession, root: str) -> DataFrame:

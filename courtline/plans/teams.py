@@ -19,6 +19,7 @@ from courtline.sources import crawl
 from courtline.sources.tables import output_path, overwrite_parquet, read_table
 
 TEAM_COLUMNS = ["league", "team", "name", "win", "loss", "in_playoff"]
+MICROS_PER_DAY = 86_400_000_000
 
 
 def standings_pages(pages: DataFrame, site: Site = DEFAULT_SITE, latest: bool = True) -> DataFrame:
@@ -116,17 +117,29 @@ def run_unmatched_playoff_names(spark: SparkSession, root: str) -> DataFrame:
 def standings_changes(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each change of a team's record between consecutive good standings fetches of its
     league, the first sighting included (previous values NULL). The last row per code
-    within a fetch stands for that fetch. Windows are keyed by (league, team), so a
-    constantly refetched league spreads over its teams.
+    within a fetch stands for that fetch.
+
+    A constantly refetched league gives each of its teams one row per fetch, so the
+    previous record is found in two steps, as in the page change log: within the UTC day
+    by a window keyed by (league, team, day), and across days from each day's last
+    record, which is one row per day.
     """
     rows = standings_rows(pages, site).filter(F.col("win").isNotNull() & F.col("loss").isNotNull())
     per_fetch = rows.groupBy("league", "team", "page_id", "fetched_at").agg(
-        F.max_by(F.struct("win", "loss"), "row_pos").alias("r"))
-    w = Window.partitionBy("league", "team").orderBy("fetched_at", "page_id")
-    seq = per_fetch.select(
-        "league", "team", "page_id", "fetched_at", F.col("r.win").alias("win"),
-        F.col("r.loss").alias("loss"), F.lag("r.win").over(w).alias("previous_win"),
-        F.lag("r.loss").over(w).alias("previous_loss"))
+        F.max_by(F.struct("win", "loss"), "row_pos").alias("r")).select(
+        "league", "team", "page_id", "fetched_at", "r.win", "r.loss",
+        F.floor(F.unix_micros("fetched_at") / MICROS_PER_DAY).alias("day"))
+    record = F.struct("win", "loss")
+    in_day = Window.partitionBy("league", "team", "day").orderBy("fetched_at", "page_id")
+    with_prev = per_fetch.withColumn("prev_in_day", F.lag(record).over(in_day))
+    day_last = per_fetch.groupBy("league", "team", "day").agg(
+        F.max_by(record, F.struct("fetched_at", "page_id")).alias("last"))
+    by_day = Window.partitionBy("league", "team").orderBy("day")
+    day_prev = day_last.select("league", "team", "day", F.lag("last").over(by_day).alias("prev_day"))
+    prev = F.coalesce(F.col("prev_in_day"), F.col("prev_day"))
+    seq = with_prev.join(day_prev, ["league", "team", "day"], "left").select(
+        "league", "team", "page_id", "fetched_at", "win", "loss",
+        prev["win"].alias("previous_win"), prev["loss"].alias("previous_loss"))
     return seq.filter(F.col("previous_win").isNull() | (F.col("win") != F.col("previous_win"))
                       | (F.col("loss") != F.col("previous_loss")))
 

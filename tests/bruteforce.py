@@ -374,8 +374,8 @@ def standings_history(root: str) -> list[tuple]:
 def roster_moves(root: str) -> list[tuple]:
     teams: dict = {}
     for r in roster_rows(root):
-        teams.setdefault(r[3], set()).add(f"{r[0]}/{r[1]}")
-    return [(link, len(t), ",".join(sorted(t))) for link, t in teams.items() if len(t) > 1]
+        teams.setdefault(r[3], set()).add((r[0], r[1]))
+    return [(link, lg, team, len(t)) for link, t in teams.items() if len(t) > 1 for lg, team in t]
 
 
 def standings_changes(root: str) -> list[tuple]:
