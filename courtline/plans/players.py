@@ -236,3 +236,20 @@ def roster_moves(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 def run_roster_moves(spark: SparkSession, root: str) -> DataFrame:
     return roster_moves(_pages(spark, root))
+
+
+def contract_history(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Guaranteed contract rows of every good fetch of the contract pages, not only the
+    latest, to follow remaining guaranteed money over the season. Copies of a fetch are
+    identical, so rows are parsed first and de-duplicated by (page_id, row_pos)."""
+    pattern = site.contracts_pattern()
+    fetches = crawl.matching(pages.filter(crawl.is_good()).filter(F.col("url").rlike(pattern)),
+                             pattern, "league", "team").select(
+        "page_id", "fetched_at", "league", "team", "html")
+    rows = extract.contract_rows(fetches, ["page_id", "fetched_at", "league", "team"])
+    return rows.dropDuplicates(["page_id", "row_pos"]).select(
+        "league", "team", "page_id", "fetched_at", "row_pos", "link", "name", "amount")
+
+
+def run_contract_history(spark: SparkSession, root: str) -> DataFrame:
+    return contract_history(_pages(spark, root))

@@ -396,3 +396,25 @@ def standings_changes(root: str) -> list[tuple]:
                 out.append((lg, team, pid, win, loss, prev[0] if prev else None, prev[1] if prev else None))
             prev = (win, loss)
     return out
+
+
+def contract_history(root: str) -> list[tuple]:
+    pages = pd.read_parquet(f"{root}/site_pages.parquet").drop_duplicates("page_id")
+    good = pages[(pages.http_status == 200) & pages.html.fillna("").str.contains("</body>", regex=False)]
+    out = []
+    for pid, url, html in zip(good.page_id, good.url, good.html):
+        m = re.fullmatch(re.escape(HOST) + r"/([^/]+)/contracts/([^/]+)\.html", url)
+        if not m:
+            continue
+        pos = 0
+        for r in parse(html).rows:
+            c = cell(r, "player")
+            links = [a for a in (c["anchors"] if c else [])
+                     if (a["attrs"].get("href") or "").startswith("/players/")]
+            if not links or c["em"]:
+                continue
+            digits = re.sub(r"\D", "", text(r, "remain_gtd"))
+            out.append((m.group(1), m.group(2), int(pid), pos, links[0]["attrs"]["href"],
+                        links[0]["text"].strip(), int(digits) if digits else 0))
+            pos += 1
+    return out

@@ -125,3 +125,11 @@ def test_frontier_lookup_and_gaps(spark, scale):
         mine = fetches[fetches.url == u].sort_values(["fetched_at", "page_id"])
         gaps.append((u, k, lg, len(mine), int(mine.http_status.iloc[-1]) if len(mine) else None))
     assert_same(spark_rows(frontier.crawl_gaps(pages, targets)), gaps)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_contract_history(spark, scale):
+    root = data_dir(scale)
+    got = players.contract_history(pages_of(spark, root)).select(
+        "league", "team", "page_id", "row_pos", "link", "name", "amount")
+    assert_same(spark_rows(got), bruteforce.contract_history(root))
