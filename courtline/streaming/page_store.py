@@ -1,4 +1,4 @@
-"""The page store kept current from the crawl stream.
+"""The page store kept current from the crawl stream, in URL hash buckets.
 
 Each micro-batch reduces its good fetches to one winner per URL (`max_by` on
 (fetched_at, page_id), partial-aggregated before the shuffle) and upserts the winners
@@ -43,16 +43,27 @@ def upsert_latest(base: DataFrame, batch: DataFrame, url_pattern: str | None = N
 
 
 def run_page_store_stream(spark: SparkSession, root: str, files_per_batch: int | None = None,
-                          source_path: str | None = None) -> DataFrame:
+                          source_path: str | None = None, buckets: int = 64) -> DataFrame:
+    """Keeps the page store in `buckets` hash buckets of the URL: a batch reads and
+    rewrites only the buckets its changed URLs fall into."""
     d = store.stream_dir(spark, "page_store", source_path or root)
     store_dir = posixpath.join(d, "store")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        base = store.read_store(s, store_dir, STORE_SCHEMA, before=batch_id)
-        merged, _ = upsert_latest(base, batch)
-        store.commit(merged, store_dir, batch_id)
+        winners = crawl.latest_good(batch).persist()
+        try:
+            touched = {r[0] for r in winners.select(
+                store.bucket_column("url", buckets).alias("b")).distinct().collect()}
+            if not touched:
+                return
+            base = store.read_bucketed(s, store_dir, STORE_SCHEMA, before=batch_id, buckets=touched)
+            changed = newer(winners, base)
+            merged = store.replace_keys(base, changed, ["url"])
+            store.commit_bucketed(merged, store_dir, "url", buckets, batch_id)
+        finally:
+            winners.unpersist()
 
     stream = store.read_site_pages_stream(spark, root, files_per_batch, source_path)
     store.run_to_end(stream.writeStream.foreachBatch(upsert), posixpath.join(d, "checkpoint"))
-    return store.read_store(spark, store_dir, STORE_SCHEMA)
+    return store.read_bucketed(spark, store_dir, STORE_SCHEMA)

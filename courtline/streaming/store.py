@@ -91,3 +91,70 @@ def run_to_end(writer, checkpoint: str):
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+# --- bucketed store ---------------------------------------------------------------------
+# For large keyed tables (the page store): rows live in hash buckets of the key, and each
+# bucket keeps its own versions, `bucket=<b>/version=<batch>`. A batch writes new versions
+# of the buckets it touches only, then leaves a commit marker; readers take, per bucket,
+# the newest version whose batch committed. Untouched buckets are never rewritten.
+
+COMMITS = "_commits"
+
+
+def bucket_column(key: str, buckets: int):
+    from pyspark.sql import functions as F
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _committed_batches(spark: SparkSession, store_dir: str) -> set[int]:
+    root, fs = _fs(spark, posixpath.join(store_dir, COMMITS))
+    if not fs.exists(root):
+        return set()
+    return {int(s.getPath().getName()) for s in fs.listStatus(root)
+            if s.getPath().getName().isdigit()}
+
+
+def bucket_versions(spark: SparkSession, store_dir: str, before: int | None = None) -> dict[int, int]:
+    """Newest committed version of each bucket (older than `before` if given)."""
+    committed = _committed_batches(spark, store_dir)
+    root, fs = _fs(spark, store_dir)
+    if not fs.exists(root):
+        return {}
+    out: dict[int, int] = {}
+    for b in fs.listStatus(root):
+        name = b.getPath().getName()
+        if not name.startswith("bucket="):
+            continue
+        for v in fs.listStatus(b.getPath()):
+            vname = v.getPath().getName()
+            if not vname.startswith("version="):
+                continue
+            version = int(vname.split("=", 1)[1])
+            if version in committed and (before is None or version < before):
+                bucket = int(name.split("=", 1)[1])
+                out[bucket] = max(out.get(bucket, -1), version)
+    return out
+
+
+def read_bucketed(spark: SparkSession, store_dir: str, schema: StructType,
+                  before: int | None = None, buckets: set[int] | None = None) -> DataFrame:
+    """The table as of the newest committed versions, optionally only some buckets."""
+    versions = bucket_versions(spark, store_dir, before)
+    if buckets is not None:
+        versions = {b: v for b, v in versions.items() if b in buckets}
+    if not versions:
+        return spark.createDataFrame([], schema)
+    paths = [posixpath.join(store_dir, f"bucket={b}", f"version={v}") for b, v in versions.items()]
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def commit_bucketed(df: DataFrame, store_dir: str, key: str, buckets: int, version: int) -> None:
+    """Writes new versions of the buckets present in `df`, then marks `version` committed.
+    Rewriting the same version after a failure replaces exactly those bucket versions."""
+    from pyspark.sql import functions as F
+    (df.withColumn("bucket", bucket_column(key, buckets)).withColumn("version", F.lit(version))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "version").parquet(store_dir))
+    marker, fs = _fs(df.sparkSession, posixpath.join(store_dir, COMMITS, str(version)))
+    fs.create(marker, True).close()
