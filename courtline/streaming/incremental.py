@@ -81,10 +81,9 @@ def run_teams_incremental(spark: SparkSession, root: str, files_per_batch: int |
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        pages = store.read_store(s, pages_dir, page_store.STORE_SCHEMA, before=batch_id)
         teams = store.read_store(s, teams_dir, TEAM_SCHEMA, before=batch_id)
-        new_pages, changed = page_store.upsert_latest(pages, batch, _league_pattern(site))
-        new_pages = new_pages.persist()
+        new_pages, changed = page_store.upsert_bucketed(s, pages_dir, batch, batch_id,
+                                                        _league_pattern(site))
         try:
             leagues = _changed_leagues(changed, site)
             scope = new_pages.withColumn("league", league_of(F.col("url"), site)).join(
@@ -93,9 +92,8 @@ def run_teams_incremental(spark: SparkSession, root: str, files_per_batch: int |
             merged = teams.join(leagues, "league", "left_anti").unionByName(
                 rebuilt.select(*TEAM_SCHEMA.fieldNames()))
             store.commit(merged, teams_dir, batch_id)
-            store.commit(new_pages, pages_dir, batch_id)
         finally:
-            new_pages.unpersist()
+            changed.unpersist()
 
     stream = store.read_site_pages_stream(spark, root, files_per_batch, source_path)
     store.run_to_end(stream.writeStream.foreachBatch(upsert), posixpath.join(d, "checkpoint"))
@@ -110,10 +108,9 @@ def run_players_incremental(spark: SparkSession, root: str, files_per_batch: int
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        pages = store.read_store(s, pages_dir, page_store.STORE_SCHEMA, before=batch_id)
         players = store.read_store(s, players_dir, schemas.PLAYER_ROWS, before=batch_id)
-        new_pages, changed = page_store.upsert_latest(pages, batch)
-        new_pages, changed = new_pages.persist(), changed.persist()
+        new_pages, changed = page_store.upsert_bucketed(s, pages_dir, batch, batch_id)
+        new_pages = new_pages.persist()
         try:
             leagues = _changed_leagues(changed, site).withColumn("hit_league", F.lit(True))
             links = (changed.filter(F.col("url").rlike(player_pattern))
@@ -131,7 +128,6 @@ def run_players_incremental(spark: SparkSession, root: str, files_per_batch: int
             kept = affected(players).filter(~F.col("_hit")).drop("_hit")
             fresh = affected(rebuilt).filter(F.col("_hit")).drop("_hit")
             store.commit(kept.unionByName(fresh).select(*schemas.PLAYER_COLUMNS), players_dir, batch_id)
-            store.commit(new_pages, pages_dir, batch_id)
         finally:
             new_pages.unpersist()
             changed.unpersist()

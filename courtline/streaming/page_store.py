@@ -35,11 +35,26 @@ def newer(winners: DataFrame, base: DataFrame) -> DataFrame:
             .drop("stored"))
 
 
-def upsert_latest(base: DataFrame, batch: DataFrame, url_pattern: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(new store, changed rows) after merging one batch of fetches."""
-    winners = crawl.latest_good(batch, url_pattern)
-    changed = newer(winners, base)
-    return store.replace_keys(base, changed, ["url"]), changed
+def upsert_bucketed(s: SparkSession, store_dir: str, batch: DataFrame, batch_id: int,
+                    url_pattern: str | None = None, buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+    """Merges one batch into a bucketed page store and commits the touched buckets.
+
+    Returns (the whole store after the batch, the rows that changed). Only buckets that
+    hold a URL of the batch are read for comparison and rewritten.
+    """
+    winners = crawl.latest_good(batch, url_pattern).persist()
+    try:
+        touched = {r[0] for r in winners.select(
+            store.bucket_column("url", buckets).alias("b")).distinct().collect()}
+        base = store.read_bucketed(s, store_dir, STORE_SCHEMA, before=batch_id, buckets=touched)
+        changed = newer(winners, base).persist()
+        if touched:
+            store.commit_bucketed(store.replace_keys(base, changed, ["url"]), store_dir, "url",
+                                  buckets, batch_id)
+    finally:
+        winners.unpersist()
+    whole = store.read_bucketed(s, store_dir, STORE_SCHEMA, before=batch_id + 1)
+    return whole, changed
 
 
 def run_page_store_stream(spark: SparkSession, root: str, files_per_batch: int | None = None,
@@ -50,19 +65,8 @@ def run_page_store_stream(spark: SparkSession, root: str, files_per_batch: int |
     store_dir = posixpath.join(d, "store")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        winners = crawl.latest_good(batch).persist()
-        try:
-            touched = {r[0] for r in winners.select(
-                store.bucket_column("url", buckets).alias("b")).distinct().collect()}
-            if not touched:
-                return
-            base = store.read_bucketed(s, store_dir, STORE_SCHEMA, before=batch_id, buckets=touched)
-            changed = newer(winners, base)
-            merged = store.replace_keys(base, changed, ["url"])
-            store.commit_bucketed(merged, store_dir, "url", buckets, batch_id)
-        finally:
-            winners.unpersist()
+        _, changed = upsert_bucketed(batch.sparkSession, store_dir, batch, batch_id, buckets=buckets)
+        changed.unpersist()
 
     stream = store.read_site_pages_stream(spark, root, files_per_batch, source_path)
     store.run_to_end(stream.writeStream.foreachBatch(upsert), posixpath.join(d, "checkpoint"))
