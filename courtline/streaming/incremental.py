@@ -10,7 +10,9 @@ recomputed and replaced:
 
 After each batch the tables equal a full rebuild over the rows read so far. Because the
 page store only ever moves forward in (fetched_at, page_id), late rows cannot undo newer
-data, and a batch replayed after a failure rewrites the same committed version.
+data, and a batch replayed after a failure rewrites the same committed version. Both
+tables are kept in league hash buckets, so a batch rewrites only the buckets of the
+leagues it affects.
 """
 
 from __future__ import annotations
@@ -37,6 +39,15 @@ TEAM_SCHEMA = T.StructType([
 ])
 
 
+LEAGUE_BUCKETS = 64
+
+
+def _buckets_of(leagues: DataFrame) -> set[int]:
+    """Store buckets of a set of leagues; at most LEAGUE_BUCKETS values reach the driver."""
+    return {r[0] for r in leagues.select(store.bucket_column("league", LEAGUE_BUCKETS).alias("b"))
+            .distinct().collect()}
+
+
 def league_of(url_col: F.Column, site: Site) -> F.Column:
     """League slug of a standings, playoff, roster or contracts URL; NULL otherwise."""
     return F.when(site.kind(url_col).isin("standings", "playoffs", "roster", "contracts"),
@@ -81,23 +92,26 @@ def run_teams_incremental(spark: SparkSession, root: str, files_per_batch: int |
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        teams = store.read_store(s, teams_dir, TEAM_SCHEMA, before=batch_id)
         new_pages, changed = page_store.upsert_bucketed(s, pages_dir, batch, batch_id,
                                                         _league_pattern(site))
         try:
             leagues = _changed_leagues(changed, site)
+            touched = _buckets_of(leagues)
+            if not touched:
+                return
+            teams = store.read_bucketed(s, teams_dir, TEAM_SCHEMA, before=batch_id, buckets=touched)
             scope = new_pages.withColumn("league", league_of(F.col("url"), site)).join(
                 leagues, "league", "left_semi").drop("league")
             rebuilt, _ = team_stage.team_table(scope, site, is_latest=True)
             merged = teams.join(leagues, "league", "left_anti").unionByName(
                 rebuilt.select(*TEAM_SCHEMA.fieldNames()))
-            store.commit(merged, teams_dir, batch_id)
+            store.commit_bucketed(merged, teams_dir, "league", LEAGUE_BUCKETS, batch_id)
         finally:
             changed.unpersist()
 
     stream = store.read_site_pages_stream(spark, root, files_per_batch, source_path)
     store.run_to_end(stream.writeStream.foreachBatch(upsert), posixpath.join(d, "checkpoint"))
-    return store.read_store(spark, teams_dir, TEAM_SCHEMA)
+    return store.read_bucketed(spark, teams_dir, TEAM_SCHEMA)
 
 
 def run_players_incremental(spark: SparkSession, root: str, files_per_batch: int | None = None,
@@ -108,7 +122,6 @@ def run_players_incremental(spark: SparkSession, root: str, files_per_batch: int
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        players = store.read_store(s, players_dir, schemas.PLAYER_ROWS, before=batch_id)
         new_pages, changed = page_store.upsert_bucketed(s, pages_dir, batch, batch_id)
         new_pages = new_pages.persist()
         try:
@@ -125,13 +138,26 @@ def run_players_incremental(spark: SparkSession, root: str, files_per_batch: int
                         .withColumn("_hit", F.coalesce("hit_league", "hit_link", F.lit(False)))
                         .drop("hit_league", "hit_link"))
 
-            kept = affected(players).filter(~F.col("_hit")).drop("_hit")
-            fresh = affected(rebuilt).filter(F.col("_hit")).drop("_hit")
-            store.commit(kept.unionByName(fresh).select(*schemas.PLAYER_COLUMNS), players_dir, batch_id)
+            # Buckets to rewrite: those of the changed leagues and of every league that
+            # holds, or will hold, a row of a changed player page. Finding them reads only
+            # the league and link columns of the stored table.
+            keys = store.read_bucketed(s, players_dir, schemas.PLAYER_ROWS, before=batch_id) \
+                .select("league", "link")
+            fresh = affected(rebuilt).filter(F.col("_hit")).drop("_hit").persist()
+            touched = (_buckets_of(leagues.select("league"))
+                       | _buckets_of(keys.join(links, "link", "left_semi").select("league"))
+                       | _buckets_of(fresh.select("league")))
+            if touched:
+                players = store.read_bucketed(s, players_dir, schemas.PLAYER_ROWS,
+                                              before=batch_id, buckets=touched)
+                kept = affected(players).filter(~F.col("_hit")).drop("_hit")
+                store.commit_bucketed(kept.unionByName(fresh).select(*schemas.PLAYER_COLUMNS),
+                                      players_dir, "league", LEAGUE_BUCKETS, batch_id)
+            fresh.unpersist()
         finally:
             new_pages.unpersist()
             changed.unpersist()
 
     stream = store.read_site_pages_stream(spark, root, files_per_batch, source_path)
     store.run_to_end(stream.writeStream.foreachBatch(upsert), posixpath.join(d, "checkpoint"))
-    return store.read_store(spark, players_dir, schemas.PLAYER_ROWS)
+    return store.read_bucketed(spark, players_dir, schemas.PLAYER_ROWS)
