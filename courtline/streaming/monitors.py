@@ -30,6 +30,15 @@ from courtline.streaming import store
 
 MICROS_PER_DAY = 86_400_000_000
 DEFAULT_LATENESS = "11 days"
+# Stream tables are kept in hash buckets of their time key; a batch, which mostly touches
+# recent hours and days, rewrites only the buckets it touches.
+TIME_BUCKETS = 64
+
+
+def _buckets(df: DataFrame, key: str) -> set[int]:
+    """Store buckets of the keys in `df`; at most TIME_BUCKETS values reach the driver."""
+    return {r[0] for r in df.select(store.bucket_column(key, TIME_BUCKETS).alias("b"))
+            .distinct().collect()}
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -60,13 +69,18 @@ def run_hourly_fetch_counts(spark: SparkSession, root: str, files_per_batch: int
     store_dir = posixpath.join(d, "store")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        base = store.read_store(batch.sparkSession, store_dir, HOURLY_SCHEMA, before=batch_id)
-        store.commit(store.replace_keys(base, batch, ["window_start", "kind"]), store_dir, batch_id)
+        s = batch.sparkSession
+        touched = _buckets(batch, "window_start")
+        if not touched:
+            return
+        base = store.read_bucketed(s, store_dir, HOURLY_SCHEMA, before=batch_id, buckets=touched)
+        store.commit_bucketed(store.replace_keys(base, batch, ["window_start", "kind"]),
+                              store_dir, "window_start", TIME_BUCKETS, batch_id)
 
     stream = store.read_site_pages_stream(spark, root, files_per_batch, source_path)
     writer = hourly_counts(stream).writeStream.outputMode("update").foreachBatch(upsert)
     store.run_to_end(writer, posixpath.join(d, "checkpoint"))
-    return store.read_store(spark, store_dir, HOURLY_SCHEMA)
+    return store.read_bucketed(spark, store_dir, HOURLY_SCHEMA)
 
 
 # --- daily standings --------------------------------------------------------------------
@@ -134,9 +148,10 @@ def run_standings_daily(spark: SparkSession, root: str, files_per_batch: int | N
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        days = store.read_store(s, days_dir, DAY_SCHEMA, before=batch_id)
-        rows = store.read_store(s, rows_dir, DAILY_SCHEMA, before=batch_id)
-        winners = day_winners(batch)
+        winners = day_winners(batch).persist()
+        touched = _buckets(winners, "day")
+        days = store.read_bucketed(s, days_dir, DAY_SCHEMA, before=batch_id, buckets=touched)
+        rows = store.read_bucketed(s, rows_dir, DAILY_SCHEMA, before=batch_id, buckets=touched)
         stored = days.select("league", "day", F.struct("fetched_at", "page_id").alias("stored"))
         changed = (winners.join(stored, ["league", "day"], "left")
                    .filter(F.col("stored").isNull()
@@ -147,14 +162,16 @@ def run_standings_daily(spark: SparkSession, root: str, files_per_batch: int | N
                                           ["league", "day"])
             kept = rows.join(changed.select("league", "day"), ["league", "day"], "left_anti")
             new_rows = kept.unionByName(day_rows(changed))
-            store.commit(new_rows, rows_dir, batch_id)
-            store.commit(new_days, days_dir, batch_id)
+            if touched:
+                store.commit_bucketed(new_rows, rows_dir, "day", TIME_BUCKETS, batch_id)
+                store.commit_bucketed(new_days, days_dir, "day", TIME_BUCKETS, batch_id)
             emit_final_days(s, batch_id, lateness_days)
         finally:
             changed.unpersist()
+            winners.unpersist()
 
     def emit_final_days(s: SparkSession, batch_id: int, lateness: int) -> None:
-        days = store.read_store(s, days_dir, DAY_SCHEMA)
+        days = store.read_bucketed(s, days_dir, DAY_SCHEMA, before=batch_id + 1)
         latest = days.agg(F.max("fetched_at")).first()[0]
         emitted = store.read_store(s, emitted_dir, EMITTED_SCHEMA, before=batch_id)
         if latest is None:
@@ -163,7 +180,8 @@ def run_standings_daily(spark: SparkSession, root: str, files_per_batch: int | N
         closed = days.filter(F.date_add("day", 1) <= F.lit(watermark.date())).select("league", "day")
         fresh = closed.join(emitted, ["league", "day"], "left_anti").persist()
         try:
-            rows = store.read_store(s, rows_dir, DAILY_SCHEMA).join(fresh, ["league", "day"], "left_semi")
+            rows = store.read_bucketed(s, rows_dir, DAILY_SCHEMA, before=batch_id + 1).join(
+                fresh, ["league", "day"], "left_semi")
             rows.write.mode("overwrite").parquet(posixpath.join(final_dir, f"batch={batch_id}"))
             store.commit(emitted.unionByName(fresh), emitted_dir, batch_id)
         finally:
@@ -171,4 +189,4 @@ def run_standings_daily(spark: SparkSession, root: str, files_per_batch: int | N
 
     stream = store.read_site_pages_stream(spark, root, files_per_batch, source_path)
     store.run_to_end(stream.writeStream.foreachBatch(upsert), posixpath.join(d, "checkpoint"))
-    return store.read_store(spark, rows_dir, DAILY_SCHEMA)
+    return store.read_bucketed(spark, rows_dir, DAILY_SCHEMA)

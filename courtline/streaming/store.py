@@ -20,7 +20,7 @@ from courtline.sources.tables import output_path
 VERSION_PREFIX = "v"
 # Layout of stream state and stores; part of every stream folder's name, so a changed
 # layout starts fresh instead of resuming state written in an older shape.
-STATE_LAYOUT = "3"
+STATE_LAYOUT = "4"
 
 
 def _fs(spark: SparkSession, path: str):
