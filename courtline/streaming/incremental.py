@@ -64,20 +64,22 @@ def _changed_leagues(changed: DataFrame, site: Site) -> DataFrame:
 
 
 def affected_pages(pages: DataFrame, leagues: DataFrame, links: DataFrame,
-                   site: Site) -> DataFrame:
+                   known: DataFrame, site: Site) -> DataFrame:
     """The part of the page store that player rows of the changed keys are built from.
 
-    Rows of a changed player page belong to whichever leagues roster that player, so
-    those leagues join the changed ones; the scope is every league page of the joined
-    set and the player pages their rosters link. Work per batch grows with what changed,
-    not with the store.
+    Rows of a changed player page belong to whichever leagues hold a row of that player
+    (`known`: the (league, link) keys of the stored player table), so those leagues join
+    the changed ones. A player newly rostered comes with a changed roster page, whose
+    league is already among the changed ones. The scope is every league page of the
+    joined set and the player pages their rosters link; only those rosters are parsed,
+    so work per batch grows with what changed, not with the store.
     """
-    rostered = player_stage.roster_rows(pages, site, is_latest=True).select("league", "link")
     scope_leagues = leagues.unionByName(
-        rostered.join(links, "link", "left_semi").select("league")).distinct()
+        known.join(links, "link", "left_semi").select("league")).distinct()
     league_pages = (pages.withColumn("league", league_of(F.col("url"), site))
                     .join(scope_leagues, "league", "left_semi").drop("league"))
-    scope_links = rostered.join(scope_leagues, "league", "left_semi").select("link").distinct()
+    scope_links = (player_stage.roster_rows(league_pages, site, is_latest=True)
+                   .select("link").distinct())
     pattern = site.player_pattern()
     player_pages = (pages.filter(F.col("url").rlike(pattern))
                     .withColumn("link", F.regexp_extract("url", pattern, 1))
@@ -129,7 +131,10 @@ def run_players_incremental(spark: SparkSession, root: str, files_per_batch: int
             links = (changed.filter(F.col("url").rlike(player_pattern))
                      .select(F.regexp_extract("url", player_pattern, 1).alias("link")).distinct()
                      .withColumn("hit_link", F.lit(True)))
-            scope = affected_pages(new_pages, leagues.select("league"), links.select("link"), site)
+            keys = store.read_bucketed(s, players_dir, schemas.PLAYER_ROWS, before=batch_id) \
+                .select("league", "link")
+            scope = affected_pages(new_pages, leagues.select("league"), links.select("link"),
+                                   keys, site)
             teams, _ = team_stage.team_table(scope, site, is_latest=True)
             rebuilt = player_stage.player_table(scope, teams, site, is_latest=True)
 
@@ -141,8 +146,6 @@ def run_players_incremental(spark: SparkSession, root: str, files_per_batch: int
             # Buckets to rewrite: those of the changed leagues and of every league that
             # holds, or will hold, a row of a changed player page. Finding them reads only
             # the league and link columns of the stored table.
-            keys = store.read_bucketed(s, players_dir, schemas.PLAYER_ROWS, before=batch_id) \
-                .select("league", "link")
             fresh = affected(rebuilt).filter(F.col("_hit")).drop("_hit").persist()
             touched = (_buckets_of(leagues.select("league"))
                        | _buckets_of(keys.join(links, "link", "left_semi").select("league"))
