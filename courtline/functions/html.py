@@ -109,18 +109,19 @@ ANY_STAT_CELL = (r"(?is)<(t[hd])\b[^>]*?\bdata-stat\s*=\s*[\"']?([^\"'\s>]+)[\"'
 
 def stat_cells(fragment: Column) -> Column:
     """struct(names, contents): every data-stat cell of a row, tokenised in one pass, so
-    that looking up many stats costs one scan of the row instead of one per stat."""
+    that looking up many stats costs one scan of the row instead of one per stat. The
+    contents are already numeric-cell text: tags such as `<strong>` removed, trimmed."""
     return F.struct(
         F.regexp_extract_all(fragment, F.lit(ANY_STAT_CELL), 2).alias("names"),
-        F.regexp_extract_all(fragment, F.lit(ANY_STAT_CELL), 3).alias("contents"),
+        F.transform(F.regexp_extract_all(fragment, F.lit(ANY_STAT_CELL), 3),
+                    lambda c: trim_space(strip_tags(c))).alias("contents"),
     )
 
 
 def lookup_value(cells: Column, stat: str) -> Column:
-    """Numeric-cell text of the first cell named `stat` in `stat_cells` output; '' if none."""
+    """Text of the first cell named `stat` in `stat_cells` output; '' if there is none."""
     i = F.array_position(cells["names"], F.lit(stat))
-    raw = F.coalesce(F.get(cells["contents"], (i - 1).cast("int")), F.lit(""))
-    return trim_space(strip_tags(raw))
+    return F.coalesce(F.get(cells["contents"], (i - 1).cast("int")), F.lit(""))
 
 
 def cell_text(fragment: Column, stat: str) -> Column:
