@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,3 +76,20 @@ class WordHashes:
             return np.zeros(0, np.uint64)
         first, last = self._starts[:self.n - n + 1], self._ends[n - 1:]
         return mixed((self._sums[last] - self._sums[first]) * self._inverse[first])
+
+
+#: Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
+_PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
+               for c in range(256))
+
+
+def plain_text(text: str | None) -> bytes:
+    """UTF-8 text of the same length with only lower-case letters, digits and spaces in its
+    ASCII part; `split()` gives its words."""
+    return encoded(text).translate(_PLAIN)
+
+
+def with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    """The batch with columns added, or replaced in place where the name is taken."""
+    out = dict(zip(batch.schema.names, batch.columns)) | columns
+    return pa.RecordBatch.from_arrays(list(out.values()), names=list(out))
