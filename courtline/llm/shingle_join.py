@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
-from courtline.llm.texts import WordHashes, encoded, mixed, saved
+from courtline.llm.texts import WordHashes, broadcast_if_small, encoded, mixed, saved
 from courtline.sources.tables import read_table
 
 GROUPS = 16  # coordinates of a point
@@ -96,6 +96,9 @@ def spanning_links(points: np.ndarray, similarity: float,
                    similar: Callable[[int, int], bool] | None = None) -> list[tuple[int, int]]:
     """Links that connect all points whose sets are similar, or may be when no test is given.
     A point is left out of the search once it is linked, so alike points cost one test each."""
+    if len(points) == 2 and not similar:  # most groups are a pair, which needs no tree
+        share = similarity / (1 + similarity)
+        return [(0, 1)] if np.minimum(*points).sum() >= share * points.sum() - 1e-6 else []
     tree, links = CountVectorTree(points, similarity), []
     for seed in range(len(points)):
         if not tree.open[seed]:
@@ -209,7 +212,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> Dat
                                   names=["component", "node", "point", "grams"])
 
     wanted = saved(clusters.join(firsts, "node").select(F.col("first").alias("doc_id"), "node", "component"), "cluster-documents")
-    links = (docs.join(wanted, "doc_id").mapInArrow(read, "component long, node long, point binary, grams binary")
+    links = (docs.join(broadcast_if_small(wanted), "doc_id").mapInArrow(read, "component long, node long, point binary, grams binary")
              .dropDuplicates(["node"]).repartition("component").sortWithinPartitions("component", "node")
              .mapInArrow(verified, "a long, b long"))
     groups = saved(connected_components(links), "shingle-groups")
