@@ -10,21 +10,13 @@ any other text (the playoff table is printed inside one).
 from __future__ import annotations
 
 import re
+from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Character references decoded in names and link texts: the five XML entities, their
-# decimal and hexadecimal forms, and the non-breaking space. `&amp;` comes last so that
-# an escaped reference such as `&amp;lt;` decodes once, to `&lt;`.
-CHARACTER_REFERENCES = [
-    ("&lt;", "<"), ("&#60;", "<"), ("&#x3c;", "<"), ("&#x3C;", "<"),
-    ("&gt;", ">"), ("&#62;", ">"), ("&#x3e;", ">"), ("&#x3E;", ">"),
-    ("&quot;", '"'), ("&#34;", '"'), ("&#x22;", '"'),
-    ("&apos;", "'"), ("&#39;", "'"), ("&#x27;", "'"),
-    ("&nbsp;", "\u00a0"), ("&#160;", "\u00a0"), ("&#xa0;", "\u00a0"), ("&#xA0;", "\u00a0"),
-    ("&amp;", "&"), ("&#38;", "&"), ("&#x26;", "&"),
-]
+# A character reference, or what stands between two.
+REFERENCE_OR_TEXT = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
 
 ROW = r"(?is)<tr\b[^>]*>.*?</tr\s*>"
 ANCHOR = r"(?is)<a\b([^>]*)>(.*?)</a\s*>"
@@ -33,10 +25,26 @@ BODY = r"(?s)(?i:<body).*?</body>"
 TAG = r"(?s)<[^>]*>"
 
 
+# The named references of HTML 4 with their code points.
+NAMED_REFERENCES = " ".join(f"&{name};={code}" for name, code in {"apos": 39, **name2codepoint}.items())
+
+
 def decode_references(c: Column) -> Column:
-    for ref, char in CHARACTER_REFERENCES:
-        c = F.replace(c, F.lit(ref), F.lit(char))
-    return c
+    """Replaces named and numeric character references, each once and in a single pass, so
+    `&amp;#38;` gives `&#38;`. Unknown names and impossible numbers stay as written."""
+    def coded(part: Column) -> Column:
+        named = F.try_element_at(F.str_to_map(F.lit(NAMED_REFERENCES), F.lit(" "), F.lit("=")), part)
+        code = F.coalesce(named, F.regexp_extract(part, "^&#([0-9]+);$", 1)).try_cast("int")
+        hexadecimal = F.conv(F.regexp_extract(part, "^&#[xX]([0-9a-fA-F]+);$", 1), 16, 10).try_cast("int")
+        return F.struct(part.alias("text"), F.coalesce(code, hexadecimal).alias("code"))
+
+    def decoded(part: Column) -> Column:
+        code = part["code"]
+        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(part["text"])
+
+    parts = F.transform(F.regexp_extract_all(c, F.lit(REFERENCE_OR_TEXT), F.lit(0)), coded)
+    return F.when(c.contains("&"), F.array_join(F.transform(parts, decoded), "")).otherwise(c)
 
 
 def trim_space(c: Column) -> Column:

@@ -106,11 +106,11 @@ def roster_rows(pages: DataFrame, keep: list[str], season: int) -> DataFrame:
 def conference_flag(html: Column, league: Column) -> Column:
     """1 if the line after the first anchor linking exactly `/<league>/` says 'Eastern'."""
     anchor = F.concat(
-        F.lit(r"(?is)<a\b[^>]*?\bhref\s*=\s*[\"']?/\Q"), league,
-        F.lit(r"\E/[\"']?(?=[\s>])[^>]*>"),
+        F.lit(r"(?is)<a\b[^>]*?\bhref\s*=\s*[\"']?(?-i:/\Q"), league,
+        F.lit(r"\E/)[\"']?(?=[\s>])[^>]*>"),
     )
     start = F.regexp_instr(html, anchor)
-    tail = F.when(start > 0, F.substring(html, start, 1 << 30))
+    tail = F.when(start > 0, F.substring(html, start, F.length(html)))
     next_line = F.regexp_extract(tail, r"(?s)^.*?</a\s*>[^\n]*\n([^\n]*)", 1)
     return F.coalesce(next_line.contains("Eastern").cast("long"), F.lit(0).cast("long"))
 
@@ -130,7 +130,7 @@ def contract_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
         F.col("row_pos").cast("int").alias("row_pos"),
         F.regexp_extract(player, PLAYER_ANCHOR, 1).alias("link"),
         H.clean_text(F.regexp_extract(player, PLAYER_ANCHOR, 2)).alias("name"),
-        P.money(H.cell_value(F.col("row"), "remain_gtd")).alias("amount"),
+        P.money(H.decode_references(H.cell_value(F.col("row"), "remain_gtd"))).alias("amount"),
     )
 
 

@@ -25,7 +25,6 @@ from courtline import schemas
 from courtline.functions import parse as P
 
 ATTRIBUTES = ["height", "weight", "birth", "age", "exp", "is_eastern", "in_season", "guaranteed"]
-MAX_CATEGORIES = 1000
 
 
 # --- examples and features --------------------------------------------------------------
@@ -43,11 +42,9 @@ def examples(players: DataFrame) -> DataFrame:
 
 
 def categories(df: DataFrame, column: str) -> list[str]:
-    """Distinct values of a categorical column, sorted by code point. The vocabulary is
-    collected to the driver, so its size is checked rather than assumed."""
-    values = [r[0] for r in df.select(column).distinct().limit(MAX_CATEGORIES + 1).collect()]
-    if len(values) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {MAX_CATEGORIES} distinct values")
+    """Distinct values of a categorical column, sorted by code point. Each becomes a column of
+    the feature table, so there are as few as a table has columns."""
+    values = [r[0] for r in df.select(column).distinct().collect()]
     return sorted(v for v in values if v is not None)
 
 

@@ -94,19 +94,11 @@ def run_orphan_player_pages(spark: SparkSession, root: str) -> DataFrame:
     return orphan_player_pages(read_table(spark, root, "site_pages"))
 
 
-def approx_distinct_players(pages: DataFrame, site: Site = DEFAULT_SITE, rsd: float = 0.01,
-                            exact_below: int = 1000) -> DataFrame:
-    """Distinct rostered links per league from a HyperLogLog++ sketch (relative error
-    `rsd`). Sketches are imprecise for small sets, so leagues estimated under
-    `exact_below` are recounted exactly; only their roster rows take part in that count.
-    """
-    links = player_stage.roster_rows(pages, site).select("league", "link")
-    approx = links.groupBy("league").agg(F.approx_count_distinct("link", rsd).alias("approx"))
-    small = approx.filter(F.col("approx") < exact_below).select("league")
-    exact = (links.join(small, "league", "left_semi").distinct()
-             .groupBy("league").agg(F.count("*").alias("exact")))
-    return approx.join(exact, "league", "left").select(
-        "league", F.coalesce("exact", "approx").cast("double").alias("players"))
+def approx_distinct_players(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Distinct rostered links per league. Rosters are small beside their pages, so the
+    count is exact: one distinct over narrow rows, whatever a league's size."""
+    links = player_stage.roster_rows(pages, site).select("league", "link").distinct()
+    return links.groupBy("league").agg(F.count("link").cast("double").alias("players"))
 
 
 def run_approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:

@@ -36,7 +36,7 @@ class Params:
 
 def read_params(spark: SparkSession, root: str) -> list[Params]:
     """The parameter table is a handful of named runs; it is read to the driver."""
-    rows = read_table(spark, root, "model_params").limit(10_000).collect()
+    rows = read_table(spark, root, "model_params").collect()
     return [Params(r["run_name"], float(r["split"]), int(r["seed"]), bool(r["shuffle"]),
                    int(r["n_components"])) for r in rows]
 

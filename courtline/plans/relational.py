@@ -138,12 +138,9 @@ def type_conformance(players: DataFrame) -> DataFrame:
 def run_type_conformance(spark: SparkSession, root: str) -> DataFrame:
     """Writes the failing player rows to a quarantine table, then reports the values."""
     players = _players(spark, root)
-    findings = type_conformance(players)
-    failing = players.join(findings.select("link", "team").distinct(),
-                           players["link"].eqNullSafe(findings["link"])
-                           & players["team"].eqNullSafe(findings["team"]), "left_semi")
+    failing = players.filter(F.size(quality.findings(players, ["guaranteed"], schemas.ALL_STAT_COLUMNS)) > 0)
     overwrite_parquet(failing, output_path(spark, "quarantine", "player_rows_untyped"))
-    return findings
+    return type_conformance(players)
 
 
 def namesake_players(players: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def run_teams_incremental(spark: SparkSession, root: str, files_per_batch: int |
             rebuilt, _ = team_stage.team_table(scope, site, is_latest=True)
             merged = teams.join(leagues, "league", "left_anti").unionByName(
                 rebuilt.select(*TEAM_SCHEMA.fieldNames()))
-            store.commit_bucketed(merged, teams_dir, "league", LEAGUE_BUCKETS, batch_id)
+            store.commit_bucketed(merged, teams_dir, "league", LEAGUE_BUCKETS, batch_id, touched)
         finally:
             changed.unpersist()
 
@@ -155,7 +155,7 @@ def run_players_incremental(spark: SparkSession, root: str, files_per_batch: int
                                               before=batch_id, buckets=touched)
                 kept = affected(players).filter(~F.col("_hit")).drop("_hit")
                 store.commit_bucketed(kept.unionByName(fresh).select(*schemas.PLAYER_COLUMNS),
-                                      players_dir, "league", LEAGUE_BUCKETS, batch_id)
+                                      players_dir, "league", LEAGUE_BUCKETS, batch_id, touched)
             fresh.unpersist()
         finally:
             new_pages.unpersist()

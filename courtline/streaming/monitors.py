@@ -1,11 +1,8 @@
 """Streaming monitors over the crawl: hourly fetch health and daily standings history.
 
-hourly_fetch_counts is a windowed streaming aggregation. Redelivered fetches are dropped
-by page_id under a watermark on fetched_at, so de-duplication state is evicted once no
-copy can still arrive; the watermark delay must exceed the longest arrival lag (see the
-arrival-lag quantiles job). In update mode every batch emits the windows whose counts
-changed, late rows included, and they are upserted into a table keyed by
-(window_start, kind).
+hourly_fetch_counts keeps one small row per fetch, filed under its hour and keyed by
+page_id, so a redelivered fetch replaces itself and a fetch counts however late it
+arrives. The counts are an aggregation over these rows.
 
 standings_daily keeps, per league and UTC day, the latest good standings fetch seen so far
 and the team rows parsed from it. A batch replaces a day only with a newer fetch, so late
@@ -29,7 +26,6 @@ from courtline.sources import crawl
 from courtline.streaming import store
 
 MICROS_PER_DAY = 86_400_000_000
-DEFAULT_LATENESS = "11 days"
 # Stream tables are kept in hash buckets of their time key; a batch, which mostly touches
 # recent hours and days, rewrites only the buckets it touches.
 TIME_BUCKETS = 64
@@ -40,27 +36,28 @@ def _buckets(df: DataFrame, key: str) -> set[int]:
     return {r[0] for r in df.select(store.bucket_column(key, TIME_BUCKETS).alias("b"))
             .distinct().collect()}
 
-HOURLY_SCHEMA = T.StructType([
+
+FETCH_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()),
     T.StructField("window_start", T.TimestampType()),
     T.StructField("kind", T.StringType()),
-    T.StructField("fetches", T.LongType()),
-    T.StructField("failures", T.LongType()),
-    T.StructField("truncated", T.LongType()),
+    T.StructField("failure", T.BooleanType()),
+    T.StructField("cut_off", T.BooleanType()),
 ])
 
 
-def hourly_counts(stream: DataFrame, site: Site = DEFAULT_SITE,
-                  lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    facts = stream.select(
-        "page_id", "fetched_at", site.kind(F.col("url")).alias("kind"),
-        (F.col("http_status") != 200).alias("failure"),
-        ((F.col("http_status") == 200) & ~H.is_complete(F.col("html"))).alias("cut_off"),
-    )
-    unique = facts.withWatermark("fetched_at", lateness).dropDuplicates(["page_id", "fetched_at"])
-    return unique.groupBy(F.window("fetched_at", "1 hour"), "kind").agg(
+def fetch_facts(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """What the hourly counts need of each fetch."""
+    return pages.select(
+        "page_id", F.date_trunc("hour", "fetched_at").alias("window_start"),
+        site.kind(F.col("url")).alias("kind"), (F.col("http_status") != 200).alias("failure"),
+        ((F.col("http_status") == 200) & ~H.is_complete(F.col("html"))).alias("cut_off"))
+
+
+def hourly_counts(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("window_start", "kind").agg(
         F.count("*").alias("fetches"), F.count_if("failure").alias("failures"),
-        F.count_if("cut_off").alias("truncated"),
-    ).select(F.col("window.start").alias("window_start"), "kind", "fetches", "failures", "truncated")
+        F.count_if("cut_off").alias("truncated"))
 
 
 def run_hourly_fetch_counts(spark: SparkSession, root: str, files_per_batch: int | None = None,
@@ -70,17 +67,19 @@ def run_hourly_fetch_counts(spark: SparkSession, root: str, files_per_batch: int
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        touched = _buckets(batch, "window_start")
-        if not touched:
-            return
-        base = store.read_bucketed(s, store_dir, HOURLY_SCHEMA, before=batch_id, buckets=touched)
-        store.commit_bucketed(store.replace_keys(base, batch, ["window_start", "kind"]),
-                              store_dir, "window_start", TIME_BUCKETS, batch_id)
+        facts = batch.dropDuplicates(["page_id"]).persist()
+        try:
+            touched = _buckets(facts, "window_start")
+            if touched:
+                base = store.read_bucketed(s, store_dir, FETCH_SCHEMA, before=batch_id, buckets=touched)
+                store.commit_bucketed(store.replace_keys(base, facts, ["page_id"]),
+                                      store_dir, "window_start", TIME_BUCKETS, batch_id)
+        finally:
+            facts.unpersist()
 
-    stream = store.read_site_pages_stream(spark, root, files_per_batch, source_path)
-    writer = hourly_counts(stream).writeStream.outputMode("update").foreachBatch(upsert)
-    store.run_to_end(writer, posixpath.join(d, "checkpoint"))
-    return store.read_bucketed(spark, store_dir, HOURLY_SCHEMA)
+    stream = fetch_facts(store.read_site_pages_stream(spark, root, files_per_batch, source_path))
+    store.run_to_end(stream.writeStream.foreachBatch(upsert), posixpath.join(d, "checkpoint"))
+    return hourly_counts(store.read_bucketed(spark, store_dir, FETCH_SCHEMA))
 
 
 # --- daily standings --------------------------------------------------------------------
@@ -163,7 +162,7 @@ def run_standings_daily(spark: SparkSession, root: str, files_per_batch: int | N
             kept = rows.join(changed.select("league", "day"), ["league", "day"], "left_anti")
             new_rows = kept.unionByName(day_rows(changed))
             if touched:
-                store.commit_bucketed(new_rows, rows_dir, "day", TIME_BUCKETS, batch_id)
+                store.commit_bucketed(new_rows, rows_dir, "day", TIME_BUCKETS, batch_id, touched)
                 store.commit_bucketed(new_days, days_dir, "day", TIME_BUCKETS, batch_id)
             emit_final_days(s, batch_id, lateness_days)
         finally:

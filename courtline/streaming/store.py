@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from courtline import schemas
-from courtline.sources.tables import output_path
+from courtline.sources.tables import output_path, table_path
 
 VERSION_PREFIX = "v"
 # Layout of stream state and stores; part of every stream folder's name, so a changed
 # layout starts fresh instead of resuming state written in an older shape.
-STATE_LAYOUT = "4"
+STATE_LAYOUT = "5"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -76,13 +76,17 @@ def read_site_pages_stream(spark: SparkSession, root: str, files_per_batch: int
     """site_pages as a stream of Parquet files, with the declared schema.
 
     `source_path` is a folder whose files all belong to the table (new files arrive
-    there); otherwise the files named like the table are picked out of `root`.
+    there). Without it the table under `root` is read, be it a folder of part files or one
+    file.
     """
     reader = spark.readStream.schema(schemas.SITE_PAGES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if source_path:
         return reader.parquet(source_path)
+    table, fs = _fs(spark, table_path(root, "site_pages"))
+    if fs.getFileStatus(table).isDirectory():
+        return reader.parquet(table_path(root, "site_pages"))
     return reader.option("pathGlobFilter", "site_pages*.parquet").parquet(root)
 
 
@@ -115,6 +119,21 @@ def _committed_batches(spark: SparkSession, store_dir: str) -> set[int]:
             if s.getPath().getName().isdigit()}
 
 
+def _emptied_buckets(spark: SparkSession, store_dir: str, before: int | None) -> dict[int, int]:
+    """Newest committed batch that left each bucket without rows, as the markers list them."""
+    root, fs = _fs(spark, posixpath.join(store_dir, COMMITS))
+    out: dict[int, int] = {}
+    for s in fs.listStatus(root) if fs.exists(root) else []:
+        name = s.getPath().getName()
+        if name.isdigit() and s.getLen() and (before is None or int(name) < before):
+            stream = fs.open(s.getPath())
+            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            stream.close()
+            for b in text.split(","):
+                out[int(b)] = max(out.get(int(b), -1), int(name))
+    return out
+
+
 def bucket_versions(spark: SparkSession, store_dir: str, before: int | None = None) -> dict[int, int]:
     """Newest committed version of each bucket (older than `before` if given)."""
     committed = _committed_batches(spark, store_dir)
@@ -134,7 +153,8 @@ def bucket_versions(spark: SparkSession, store_dir: str, before: int | None = No
             if version in committed and (before is None or version < before):
                 bucket = int(name.split("=", 1)[1])
                 out[bucket] = max(out.get(bucket, -1), version)
-    return out
+    emptied = _emptied_buckets(spark, store_dir, before)
+    return {b: v for b, v in out.items() if emptied.get(b, -1) < v}
 
 
 def read_bucketed(spark: SparkSession, store_dir: str, schema: StructType,
@@ -149,12 +169,19 @@ def read_bucketed(spark: SparkSession, store_dir: str, schema: StructType,
     return spark.read.schema(schema).parquet(*paths)
 
 
-def commit_bucketed(df: DataFrame, store_dir: str, key: str, buckets: int, version: int) -> None:
+def commit_bucketed(df: DataFrame, store_dir: str, key: str, buckets: int, version: int,
+                    touched: set[int] = frozenset()) -> None:
     """Writes new versions of the buckets present in `df`, then marks `version` committed.
+    The marker lists the buckets of `touched` that no longer hold any row.
     Rewriting the same version after a failure replaces exactly those bucket versions."""
     from pyspark.sql import functions as F
     (df.withColumn("bucket", bucket_column(key, buckets)).withColumn("version", F.lit(version))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket", "version").parquet(store_dir))
     marker, fs = _fs(df.sparkSession, posixpath.join(store_dir, COMMITS, str(version)))
-    fs.create(marker, True).close()
+    path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+    emptied = [b for b in sorted(touched)
+               if not fs.exists(path(posixpath.join(store_dir, f"bucket={b}", f"version={version}")))]
+    out = fs.create(marker, True)
+    out.writeBytes(",".join(map(str, emptied)))
+    out.close()
