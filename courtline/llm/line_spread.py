@@ -55,7 +55,7 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: float
     spread = saved(widespread_lines(lines, min_sites), "widespread-lines")
     found = saved(lines.join(spread, "line", "left_semi").groupBy("row")
                   .agg(F.collect_set("line").alias("_cut")), "line-cuts")
-    joined = docs.select(*columns, row.alias("row")).join(broadcast_if_small(found), "row", "left")
+    joined = docs.select(*columns, row.alias("row")).join(broadcast_if_small(found, F.size("_cut")), "row", "left")
     keep = F.filter("_lines", lambda x: (F.trim(x) == "") | ~F.array_contains("_cut", _line_key(x)))
     cut = F.when(F.col("_cut").isNotNull(), F.array_join(keep, "\n"))
     cleaned = (joined.withColumn("_lines", F.split("text", "\n"))

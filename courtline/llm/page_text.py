@@ -73,7 +73,10 @@ class Page:
                     own = self.containers[container]
                     own[2], own[3] = len(self.pieces), sizes[0] - own[3]
 
-        while m := MARKUP.search(html, at):
+        closed = html.rfind(">") + 1  # no tag ends after it, so none is looked for there
+        while m := MARKUP.search(html, at, closed):
+            if m[0].startswith("<!--") and not (len(m[0]) > 6 and m[0].endswith("-->")):
+                break
             text(m.start())
             at = m.end()
             tag = (m[2] or m[5] or "").lower()
@@ -83,7 +86,7 @@ class Page:
                 self.pieces.append(" ")
             if m[1] or m[4]:
                 if opened[tag] > 0:
-                    close(max(i for i in range(len(stack)) if stack[i][0] == tag))
+                    close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
                 continue
             attributes = m[3] if m[2] else m[6]
             if tag in RAW:
@@ -112,7 +115,8 @@ class Page:
                 container = -1
             stack.append((tag, container, skip, link or tag == "a", path, depth, article or tag == "article"))
             opened[tag] += 1
-        text(len(html))
+        endless = html.find("<!--", at)  # a comment that nothing ends
+        text(endless if endless >= 0 else len(html))
         close(1)
         self.size = sizes[0]
 

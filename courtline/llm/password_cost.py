@@ -42,7 +42,7 @@ company internet computer database private public temp demo sample""".split()
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:(?:19|20)?\d\d)")
-REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
+MAX_UNIT = 8  # characters of the longest unit whose repetition counts as one
 #: Look-alikes that stand for letters.
 LEET = str.maketrans("@4301$57", "aaeoisst")
 
@@ -63,6 +63,7 @@ def guess_cost(value: str) -> float:
     plain = lower.translate(LEET)
     best = [0.0] + [math.inf] * n
     walk = 0  # end of the keyboard walk that covers the current place
+    alike = [0] * (MAX_UNIT + 1)  # by unit length: up to here each character equals the one a unit before
     for i, c in enumerate(value):
         cost = best[i]
 
@@ -82,9 +83,17 @@ def guess_cost(value: str) -> float:
                 walk += 1
         if walk - i >= 3:
             reach(walk, math.log10(4 * 47 * (walk - i)))
-        if lower[i:i + 1] and (m := REPEAT.match(value, i)) and m.end() - i >= 3:
-            unit = m[1]
-            reach(m.end(), sum(map(_character_cost, unit)) + math.log10((m.end() - i) / len(unit)))
+        for unit in range(1, min(MAX_UNIT, (n - i) // 2) + 1):
+            if alike[unit] < i + unit:
+                end = i + unit
+                while end < n and value[end] == value[end - unit]:
+                    end += 1
+                alike[unit] = end
+            times = (alike[unit] - i) // unit
+            if times >= 2:  # the shortest unit is the cheapest
+                if times * unit >= 3:
+                    reach(i + times * unit, sum(map(_character_cost, value[i:i + unit])) + math.log10(times))
+                break
     return best[n]
 
 

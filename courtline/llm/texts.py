@@ -29,14 +29,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Rows of a few numbers each that may go to every task: some 20 MB.
+#: Rows of a few numbers each, or numbers in arrays, that may go to every task: some 20 MB.
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
+def broadcast_if_small(df: DataFrame, numbers: Column | None = None) -> DataFrame:
     """Marks a saved, narrow table for broadcast after counting it, so that a join with
-    whole texts need not shuffle them; a larger table stays as it is."""
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
+    whole texts need not shuffle them; a larger table stays as it is. Where rows hold
+    arrays, `numbers` is the length of a row's."""
+    size = df.agg(F.count("*") if numbers is None else F.sum(numbers + 1)).first()[0] or 0
+    return F.broadcast(df) if size <= MAX_BROADCAST_ROWS else df
 
 
 def encoded(text: str | None) -> bytes:
