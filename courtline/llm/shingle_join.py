@@ -8,7 +8,8 @@ the bound are verified.
 Spark brings possible pairs together without losing one. Sets that differ in at most d
 n-grams agree in at least one of any d + 1 parts, so documents are dealt out by digests of
 their parts, as many as their length calls for. Identical sets are folded first, and
-a group of many similar sets yields a spanning forest of links, never all its pairs.
+a group of many similar sets yields a spanning forest of links, never all its pairs. Groups
+too large for one task are compared in chunks.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
-from courtline.llm.texts import WordHashes, broadcast_if_small, encoded, mixed, saved
+from courtline.llm.texts import WordHashes, broadcast_if_small, encoded, mixed, saved, with_columns
 from courtline.sources.tables import read_table
 
 GROUPS = 16  # coordinates of a point
@@ -30,6 +31,9 @@ LEAF = 32
 #: Documents up to SHORTEST n-grams form the first size class; each further class ends at
 #: CLASS times the one before. CLASS must be at least 1 / similarity.
 SHORTEST, CLASS = 8, 1.25
+#: A task compares about this many sets, or n-grams of them, at once.
+CHUNK_SETS, CHUNK_GRAMS = 1000, 2_000_000
+PIVOTS = 8  # members of a large group that are put into each of its chunks
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _PART, _SCHEME = np.uint64(0x9FB21C651E98DF25), 0xA24BAED4963EE407
@@ -99,20 +103,38 @@ def spanning_links(points: np.ndarray, similarity: float,
     if len(points) == 2 and not similar:  # most groups are a pair, which needs no tree
         share = similarity / (1 + similarity)
         return [(0, 1)] if np.minimum(*points).sum() >= share * points.sum() - 1e-6 else []
-    tree, links = CountVectorTree(points, similarity), []
+    tree, links, left = CountVectorTree(points, similarity), [], len(points)
     for seed in range(len(points)):
         if not tree.open[seed]:
             continue
         tree.open[seed], reached = False, [seed]
+        left -= 1
         for i in reached:
+            if not left:
+                return links
             found = tree.near(i).tolist()
             found = [j for j in found if similar(i, j)] if similar else found
             tree.open[found] = False
+            left -= len(found)
             links += [(i, j) for j in found]
             reached += found
     return links
 
 
+def joining_links(points: np.ndarray, labels: np.ndarray, asks: np.ndarray, similarity: float,
+                  similar: Callable[[int, int], bool] | None = None) -> list[tuple[int, int]]:
+    """Links between points of different `labels`, one of each pair in `asks`, that connect
+    all labels which any such pair of similar sets connects."""
+    tree, links = CountVectorTree(points, similarity), []
+    labels = np.unique(labels, return_inverse=True)[1]
+    for i in np.flatnonzero(asks).tolist():
+        for j in tree.near(i).tolist():
+            if labels[i] != labels[j] and (not similar or similar(i, j)):
+                links.append((i, j))
+                labels[labels == labels[j]] = labels[i]
+    return links
+
+
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Rows of one key at a time from batches sorted by it."""
     held: list[pa.RecordBatch] = []
@@ -146,6 +168,55 @@ def _set_node(grams: np.ndarray) -> int:
     return int(mixed(np.array([mixed(grams).sum(dtype=np.uint64) + np.uint64(len(grams))])).view(np.int64)[0])
 
 
+def components_within(members: DataFrame, large: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """node, component: what the similar ones among members(key, node) with the same key connect.
+
+    `compare` takes a table (place, node), each place the work of one task, and returns
+    links (a, b). large(key, n, chunks) lists the keys with too many members for that. Their
+    `n` members are dealt out to `chunks` places, and a few pivots go to all of these, which
+    joins most of what belongs together. Members that are still apart from their key's largest
+    component are then held, in blocks, against each chunk; that table also has `label`, the
+    component so far, and `asks`, true for the members of the block. So no link is lost.
+    """
+    large = saved(large, "large-groups")
+    chunk = F.pmod(F.xxhash64("node"), F.col("chunks"))
+    every_chunk = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
+
+    def place(number: Column) -> Column:
+        return F.when(number.isNull(), F.col("key")).otherwise(F.xxhash64("key", number)).alias("place")
+
+    pivot = F.pmod(F.xxhash64("node", F.lit("pivot")), F.col("n")) < PIVOTS
+    placed = (members.join(broadcast_if_small(large), "key", "left")
+              .select("key", "node", F.explode(F.when(pivot, every_chunk).otherwise(F.array(chunk))).alias("number"))
+              .select(place(F.col("number")), "node"))
+    groups = saved(connected_components(compare(placed)), "joined-in-chunks")
+
+    known = saved(members.join(broadcast_if_small(large), "key").join(groups, "node", "left")
+                  .select("key", "node", "n", "chunks", F.coalesce("component", "node").alias("label")), "large-group-members")
+    apart = saved(known.groupBy("key", "label").agg(F.count("*").alias("size")).groupBy("key")
+                  .agg(F.max_by("label", "size").alias("main"), (F.sum("size") - F.max("size")).alias("others"))
+                  .filter("others > 0"), "members-apart")
+    if apart.isEmpty():
+        return groups
+    blocks = F.col("blocks")
+    block = F.when(F.col("label") != F.col("main"), F.pmod(F.xxhash64("node", F.lit("block")), blocks))
+    asked = known.join(apart, "key").withColumn("blocks", F.ceil(F.col("others") * F.col("chunks") / F.col("n"))).withColumn("block", block)
+    numbers = F.array_union(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda b: chunk * blocks + b),
+                            F.when(F.col("block").isNull(), F.array().cast("array<long>"))
+                            .otherwise(F.transform(every_chunk, lambda c: c * blocks + F.col("block"))))
+    asked = (asked.withColumn("number", F.explode(numbers))
+             .select(place(F.col("number")), "node", "label", F.col("block").eqNullSafe(F.col("number") % blocks).alias("asks")))
+    return saved(connected_components(compare(asked).unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))),
+                 "joined-groups")
+
+
+def _found(t: pa.Table, similarity: float, similar: Callable[[int, int], bool] | None = None) -> pa.RecordBatch:
+    points = _points(t["point"])
+    found = (joining_links(points, t["label"].to_numpy(), t["asks"].to_numpy(), similarity, similar)
+             if "asks" in t.column_names else spanning_links(points, similarity, similar))
+    return _links(t["node"].to_numpy(), found)
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
     """doc_id, n_shingles and component_id for each row of docs(doc_id, text).
 
@@ -173,49 +244,63 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> Dat
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = saved(docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, point binary, digests array<long>"), "shingle-sets")
-    firsts = sets.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
+    firsts = (sets.filter("node is not null").groupBy("node")
+              .agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles")))
 
     # Sets that share a digest and pass the count bound form clusters ...
-    dealt = sets.select("node", F.explode("digests").alias("digest"))
-    shared = saved(dealt.groupBy("digest").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-                   .filter("a != b").select("digest"), "shared-digests")
-    members = saved(dealt.join(shared, "digest", "left_semi").distinct(), "digest-members")
+    dealt = sets.select("node", F.explode("digests").alias("key"))
+    shared = saved(dealt.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("n"))
+                   .filter("a != b").select("key", "n"), "shared-digests")
+    members = saved(dealt.join(shared, "key", "left_semi").distinct(), "digest-members")
     points = sets.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("point").alias("point"))
+    points = saved(points, "set-points")
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for t in runs(batches, "digest"):
+        for t in runs(batches, "place"):
             if t.num_rows > 1:
-                yield _links(t["node"].to_numpy(), spanning_links(_points(t["point"]), similarity))
+                yield _found(t, similarity)
+
+    def by_points(placed: DataFrame) -> DataFrame:
+        return (placed.join(points, "node").repartition("place").sortWithinPartitions("place", "node")
+                .mapInArrow(bounded, "a long, b long"))
 
-    possible = members.join(points, "node").repartition("digest").sortWithinPartitions("digest", "node").mapInArrow(bounded, "a long, b long")
-    clusters = saved(connected_components(possible), "shingle-clusters")
+    # `n` also counts identical sets, so the groups that may be large are counted again.
+    large = (members.join(shared.filter(F.col("n") > CHUNK_SETS), "key", "left_semi").groupBy("key").agg(F.count("*").alias("n"))
+             .withColumn("chunks", F.ceil(F.col("n") / CHUNK_SETS)).filter("chunks > 1"))
+    clusters = components_within(members, large, by_points)
+    clusters = saved(clusters.join(firsts, "node").withColumnRenamed("component", "key"), "shingle-clusters")
 
     # ... inside which the sets themselves decide.
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for t in runs(batches, "component"):
+        for t in runs(batches, "place"):
+            t = t.take(np.unique(t["node"].to_numpy(), return_index=True)[1])  # repeated rows
             grams = [np.frombuffer(g, np.uint64) for g in t["grams"].to_pylist()]
 
             def similar(i: int, j: int) -> bool:
                 common = len(np.intersect1d(grams[i], grams[j], assume_unique=True))
                 return 100 * common >= percent * (len(grams[i]) + len(grams[j]) - common)
 
-            yield _links(t["node"].to_numpy(), spanning_links(_points(t["point"]), similarity, similar))
+            yield _found(t, similarity, similar)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             sets_ = [shingles(t, n) for t in b["text"].to_pylist()]
             rows = [i for i, (g, node) in enumerate(zip(sets_, b["node"].to_pylist())) if len(g) and _set_node(g) == node]
             points_ = [np.bincount((sets_[i] % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes() for i in rows]
-            b = b.take(pa.array(rows, pa.int64()))
-            yield pa.record_batch([b["component"], b["node"], pa.array(points_, pa.binary()),
-                                   pa.array([sets_[i].tobytes() for i in rows], pa.binary())],
-                                  names=["component", "node", "point", "grams"])
-
-    wanted = saved(clusters.join(firsts, "node").select(F.col("first").alias("doc_id"), "node", "component"), "cluster-documents")
-    links = (docs.join(broadcast_if_small(wanted), "doc_id").mapInArrow(read, "component long, node long, point binary, grams binary")
-             .dropDuplicates(["node"]).repartition("component").sortWithinPartitions("component", "node")
-             .mapInArrow(verified, "a long, b long"))
-    groups = saved(connected_components(links), "shingle-groups")
+            yield with_columns(b.drop_columns(["doc_id", "text"]).take(pa.array(rows, pa.int64())), point=pa.array(points_, pa.binary()),
+                               grams=pa.array([sets_[i].tobytes() for i in rows], pa.binary()))
+
+    def by_sets(placed: DataFrame) -> DataFrame:
+        wanted = saved(placed.join(clusters.select("node", F.col("first").alias("doc_id")), "node"), "cluster-documents")
+        kept = [f"{f.name} {f.dataType.simpleString()}" for f in wanted.schema if f.name != "doc_id"]
+        return (docs.join(broadcast_if_small(wanted), "doc_id").select("doc_id", "text", *[k.split()[0] for k in kept])
+                .mapInArrow(read, ", ".join([*kept, "point binary", "grams binary"]))
+                .repartition("place").sortWithinPartitions("place", "node").mapInArrow(verified, "a long, b long"))
+
+    large = (clusters.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("grams"))
+             .select("key", "n", F.ceil(F.greatest(F.col("n") / CHUNK_SETS, F.col("grams") / CHUNK_GRAMS)).alias("chunks"))
+             .filter("chunks > 1"))
+    groups = components_within(clusters.select("key", "node"), large, by_sets)
     named = firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     named = saved(named.join(smallest, "component").select("node", "component_id"), "shingle-components")
