@@ -12,11 +12,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,45 +172,16 @@ def component_columns(vec: str, k: int, prefix: str = "pca") -> list[Column]:
     return [arr[i].alias(f"{prefix}{i + 1}") for i in range(k)]
 
 
-def moment_covariance(ex: DataFrame) -> tuple[np.ndarray, int]:
-    """Sample covariance of the 32 stats from one pass of per-partition moments.
-
-    Each task reduces its rows to (n, sum x, X'X) with NumPy; the driver adds one small
-    record per partition. The one-pass formula trades a little floating-point accuracy
-    for reading the data once.
-    """
-    cols = schemas.ALL_STAT_COLUMNS
-    d = len(cols)
-
-    def moments(batches):
-        n, s, xx = 0, np.zeros(d), np.zeros((d, d))
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=np.float64)
-            n += x.shape[0]
-            s += x.sum(axis=0)
-            xx += x.T @ x
-        yield pd.DataFrame({"n": [n], "s": [s.tolist()], "xx": [xx.ravel().tolist()]})
-
-    schema = "n long, s array<double>, xx array<double>"
-    parts = ex.select(*cols).mapInPandas(moments, schema).collect()
-    n = sum(p["n"] for p in parts)
-    s = np.sum([np.array(p["s"]) for p in parts], axis=0) if parts else np.zeros(d)
-    xx = np.sum([np.array(p["xx"]).reshape(d, d) for p in parts], axis=0) if parts else np.zeros((d, d))
-    if n < 2:
-        return np.zeros((d, d)), n
-    mean = s / n
-    cov = (xx - n * np.outer(mean, mean)) / (n - 1)
-    return cov, n
-
-
-def explained_variance_from_covariance(cov: np.ndarray, k: int) -> list[float]:
-    """Leading eigenvalue shares of the covariance of the standardised stats."""
-    sd = np.sqrt(np.clip(np.diag(cov), 0, None))
-    inv = np.where(sd > 0, 1.0 / np.where(sd > 0, sd, 1.0), 0.0)
-    scaled = cov * np.outer(inv, inv)
-    eig = np.sort(np.clip(np.linalg.eigvalsh(scaled), 0, None))[::-1]
-    total = eig.sum()
-    return [float(v / total) if total > 0 else 0.0 for v in eig[:k]]
+def explained_variance_from_correlation(ex: DataFrame, k: int) -> list[float]:
+    """Shares of the leading eigenvalues of the stats' correlation matrix, which is the
+    covariance of the standardised stats. Constant stats have no part in it."""
+    varying = [c for c, s in zip(schemas.ALL_STAT_COLUMNS, stat_standard_deviations(ex)) if s > 0]
+    if not varying:
+        return [0.0] * k
+    vectors = VectorAssembler(inputCols=varying, outputCol=STATS_VECTOR).transform(ex)
+    correlation = Correlation.corr(vectors, STATS_VECTOR).first()[0].toArray()
+    eig = np.sort(np.clip(np.linalg.eigvalsh(correlation), 0, None))[::-1]
+    return [float(v / eig.sum()) for v in np.pad(eig, (0, k))[:k]]
 
 
 # --- model and scores -------------------------------------------------------------------

@@ -119,8 +119,7 @@ def run_pca_variance_curve(spark: SparkSession, root: str) -> DataFrame:
 def run_approx_pca_variance(spark: SparkSession, root: str) -> DataFrame:
     players, params = _inputs(spark, root)
     k = baseline(params).n_components
-    cov, _ = ml.moment_covariance(ml.examples(players))
-    return variance_curve(spark, ml.explained_variance_from_covariance(cov, k))
+    return variance_curve(spark, ml.explained_variance_from_correlation(ml.examples(players), k))
 
 
 # --- the classifier ---------------------------------------------------------------------

@@ -102,10 +102,9 @@ def test_two_column_pca_closed_form(spark):
     rng = np.random.default_rng(3)
     a = rng.normal(size=400)
     b = 0.6 * a + rng.normal(size=400)
-    cov = ml.moment_covariance(spark.createDataFrame(
+    ratios = ml.explained_variance_from_correlation(spark.createDataFrame(
         pd.DataFrame({c: (a if i == 0 else b if i == 1 else np.zeros(400))
-                      for i, c in enumerate(schemas.ALL_STAT_COLUMNS)})))[0]
-    ratios = ml.explained_variance_from_covariance(cov, 2)
+                      for i, c in enumerate(schemas.ALL_STAT_COLUMNS)})), 2)
     r = abs(np.corrcoef(a, b)[0, 1])
     assert ratios == pytest.approx([(1 + r) / 2, (1 - r) / 2], rel=1e-6)
 
