@@ -3,8 +3,8 @@
 A line's spread is the number of distinct sites that print it. HyperLogLog sketches, merged
 by aggregation, estimate it for every line; lines whose estimate lies near the threshold are
 counted exactly. Widespread lines are cut from the documents that carry them. A document
-that consists mostly of widespread lines is a copy, not a carrier of boilerplate: it stays
-whole, for document-level de-duplication to judge.
+without any other line is a copy, not a carrier of boilerplate: it stays whole, for
+document-level de-duplication to judge.
 """
 
 from __future__ import annotations
@@ -37,13 +37,12 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sure.unionByName(exact)
 
 
-def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5) -> DataFrame:
+def drop_widespread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """docs(doc_id, text, source, ...) with widespread lines cut from `text`, plus `n_lines`
     and `n_removed`.
 
-    Lines are compared without blanks at their ends; blank lines never count. Documents of
-    which more than `max_share` of the characters would go stay whole. A NULL source is a site of
-    its own. NULL texts stay NULL with 0 lines, empty texts stay empty; other columns pass
+    Lines are compared without blanks at their ends; blank lines never count. Documents that
+    hold nothing but widespread lines stay whole. A NULL source is a site of its own. NULL texts stay NULL with 0 lines, empty texts stay empty; other columns pass
     through, save that columns named n_lines or n_removed are replaced.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
@@ -57,14 +56,12 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: float
                   .agg(F.collect_set("line").alias("_cut")), "line-cuts")
     joined = docs.select(*columns, row.alias("row")).join(broadcast_if_small(found, F.size("_cut")), "row", "left")
     keep = F.filter("_lines", lambda x: (F.trim(x) == "") | ~F.array_contains("_cut", _line_key(x)))
-    cut = F.when(F.col("_cut").isNotNull(), F.array_join(keep, "\n"))
     cleaned = (joined.withColumn("_lines", F.split("text", "\n"))
-               .withColumn("_text", cut)
-               .withColumn("_cuts", F.col("_text").isNotNull()
-                           & (F.length("_text") >= F.length("text") * (1 - max_share))))
-    text = F.when(F.col("_cuts"), F.col("_text")).otherwise(F.col("text"))
+               .withColumn("_kept", F.when(F.col("_cut").isNotNull(), keep))
+               .withColumn("_cuts", F.coalesce(F.exists("_kept", lambda x: F.trim(x) != ""), F.lit(False))))
+    text = F.when(F.col("_cuts"), F.array_join("_kept", "\n")).otherwise(F.col("text"))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines"))
-    n_removed = F.when(F.col("_cuts"), F.size("_lines") - F.size(keep)).otherwise(0)
+    n_removed = F.when(F.col("_cuts"), F.size("_lines") - F.size("_kept")).otherwise(0)
     return cleaned.select(*[text.alias(c) if c == "text" else F.col(c) for c in columns],
                           n_lines.alias("n_lines"), n_removed.alias("n_removed"))
 
