@@ -1,28 +1,32 @@
 """Benchmark decontamination with a generalised suffix automaton of the test items.
 
-The items' normalised words form one automaton, which every task receives. Documents are
+The items' normalised words form an automaton, which every task builds. Documents are
 streamed through it; wherever the matching length reaches a window (ten consecutive item
-words, or a shorter item as a whole) the window's words are hit.
+words, or a shorter item as a whole) the window's words are hit. Items too large for one
+automaton are dealt to several, and what each of them finds in a text is united.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.llm.suffix_automaton import SuffixAutomaton
-from courtline.llm.texts import encoded, plain_text, with_columns
+from courtline.llm.texts import encoded, plain_text, saved, with_columns
 from courtline.sources.tables import read_table
 
 WINDOW = 10
-#: The test items go to every task, so their size is checked: about 1 GB as an automaton.
-MAX_ITEM_BYTES = 16 << 20
+#: Item text in one automaton, which takes some 500 MB in a task.
+MAX_ITEM_BYTES = 4 << 20
 
 
 class ItemIndex:
@@ -87,6 +91,53 @@ def _without(text: str, hit: np.ndarray) -> str:
     return b"".join([*keep, source[at:]]).decode("utf-8", "surrogatepass")
 
 
+_held: dict[str, ItemIndex] = {}
+
+
+def _index(name: str, items: Broadcast, window: int) -> ItemIndex:
+    """The index of these items. A Python worker keeps the last one for its next tasks."""
+    if name not in _held:
+        _held.clear()
+        _held[name] = ItemIndex(items.value, window)
+    return _held[name]
+
+
+def _blocks(items: Iterable[tuple[str, str]]) -> Iterator[list[tuple[str, str]]]:
+    """All items in blocks that end once they hold MAX_ITEM_BYTES; one block if there are none."""
+    block, size = [], 0
+    for item, text in items:
+        more = len(encoded(text))
+        if block and size + more > MAX_ITEM_BYTES:
+            yield block
+            block, size = [], 0
+        block.append((item, text))
+        size += more
+    yield block
+
+
+def _hits_by_text(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """_key, _hits, _items for the texts, by their digest, in which a window occurs: packed flags
+    of the hit words and the item ids, one element for each block of items."""
+    texts, parts = docs.select(F.sha2("text", 256).alias("_key"), "text").filter("text is not null"), []
+    for rows in _blocks(map(tuple, items.toLocalIterator())):
+        name, shared = uuid.uuid4().hex, docs.sparkSession.sparkContext.broadcast(rows)
+
+        def run(batches: Iterator[pa.RecordBatch], name=name, shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [_index(name, shared, window).hits(plain_text(t).split()) for t in batch["text"].to_pylist()]
+                some = [i for i, (hit, _) in enumerate(found) if hit.any()]
+                yield pa.record_batch([batch["_key"].take(pa.array(some, pa.int64())),
+                                       pa.array([np.packbits(found[i][0]).tobytes() for i in some], pa.binary()),
+                                       pa.array([sorted(found[i][1]) for i in some], pa.list_(pa.string()))],
+                                      names=["_key", "_hits", "_items"])
+
+        parts.append(saved(texts.mapInArrow(run, "_key string, _hits binary, _items array<string>")
+                           .dropDuplicates(["_key"]), "benchmark-hits"))
+        shared.unpersist()
+    return reduce(DataFrame.unionByName, parts).groupBy("_key").agg(
+        F.collect_list("_hits").alias("_hits"), F.flatten(F.collect_list("_items")).alias("_items"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                        cut: bool = False) -> DataFrame:
     """docs with n_words, n_hit and items (sorted ids, as strings, of the benchmark items of
@@ -95,23 +146,33 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     Words are runs of ASCII letters, digits and non-ASCII characters, compared in lower
     case. NULL and empty texts have no words; items without words or id match nothing;
     repeated items count once; repeated documents are judged alike. Columns that bear a
-    result's name are replaced. Raises ValueError when the benchmark is too large to send to
-    every task: split it and run the parts in turn.
+    result's name are replaced. A benchmark of any size is searched for: over MAX_ITEM_BYTES,
+    the documents are read once for each block of items.
     """
     items = benchmark.filter("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"the benchmark holds {size} bytes of text, more than {MAX_ITEM_BYTES}; pass it in parts")
-    rows = [tuple(r) for r in items.collect()]
-    index: list[ItemIndex] = []  # built once in each Python worker, from the few item texts
+    docs = docs.drop("n_words", "n_hit", "items")
+    columns = docs.columns
+    if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= MAX_ITEM_BYTES:
+        name, shared = uuid.uuid4().hex, docs.sparkSession.sparkContext.broadcast([tuple(r) for r in items.collect()])
+        source = docs
+
+        def search(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, set[str]]]:
+            return (_index(name, shared, window).hits(plain_text(t).split()) for t in batch["text"].to_pylist())
+    else:
+        source = (docs.withColumn("_key", F.sha2("text", 256))
+                  .join(_hits_by_text(docs, items, window), "_key", "left").select(*columns, "_hits", "_items"))
+
+        def search(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, set[str]]]:
+            for text, hits, of in zip(*(batch[c].to_pylist() for c in ("text", "_hits", "_items"))):
+                hit = np.zeros(len(plain_text(text).split()), bool)
+                for h in hits or ():
+                    hit |= np.unpackbits(np.frombuffer(h, np.uint8), count=len(hit)).astype(bool)
+                yield hit, set(of or ())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not index:
-            index.append(ItemIndex(rows, window))
         for batch in batches:
             counts, hits, found, texts = [], [], [], []
-            for text in batch["text"].to_pylist():
-                hit, of = index[0].hits(plain_text(text).split())
+            for text, (hit, of) in zip(batch["text"].to_pylist(), search(batch)):
                 counts.append(len(hit))
                 hits.append(int(hit.sum()))
                 found.append(sorted(of))
@@ -119,12 +180,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
                     texts.append(_without(text, hit) if hits[-1] else text)
             new = {"n_words": pa.array(counts, pa.int64()), "n_hit": pa.array(hits, pa.int64()),
                    "items": pa.array(found, pa.list_(pa.string()))}
-            yield with_columns(batch, **new | ({"text": pa.array(texts, pa.string())} if cut else {}))
+            yield with_columns(batch.select(columns), **new | ({"text": pa.array(texts, pa.string())} if cut else {}))
 
-    docs = docs.drop("n_words", "n_hit", "items")
     added = [T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
              T.StructField("items", T.ArrayType(T.StringType()))]
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))
+    return source.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))
 
 
 def run_decontamination(spark: SparkSession, root: str) -> DataFrame:
