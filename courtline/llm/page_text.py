@@ -24,7 +24,8 @@ from courtline.sources.tables import read_table
 #: A comment, a declaration or a tag; quoted attribute values may hold ">".
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>"""
                     r"""|<(/?)([A-Za-z][^\s/>]*)([^>]*)>""", re.DOTALL)
-NAMED = re.compile(r"""(?:^|[\s"'])(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.IGNORECASE)
+#: One attribute with its value, so that nothing is sought inside values.
+ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "table"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -34,44 +35,91 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "xmp"}
 BOILERPLATE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
-#: Parts of class names and ids that mark what surrounds an article.
+#: Class names and ids that mark what surrounds an article, alone or joined to each other.
 BOILERPLATE_NAMES = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
 sidebar comment comments respond disqus cookie cookies consent gdpr notice newsletter subscribe subscription social
 share sharing related recommended menu nav navbar navigation breadcrumb breadcrumbs footer masthead popup modal
 pagination pager toolbar widget login signup skip""".split())
+COMMENT_NAMES = {"comment", "comments", "respond", "disqus"}
+#: Words that change nothing about such a name, as in site-footer or comment-list.
+NEUTRAL_NAMES = set("site list area bar box body div".split())
 MAX_DEPTH = 64  # containers nested deeper share their ancestor's path
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Values by lower-case name; of repeated attributes the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _named(attributes: dict[str, str], marks: set[str]) -> bool:
+    """Whether a class name or the id consists of `marks` as a whole."""
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split()
+    return any((words := set(re.findall("[a-z]{2,}", n)) - NEUTRAL_NAMES) and words <= marks for n in names)
+
+
+#: How sure it is that an element is boilerplate.
+KEPT, DOUBTFUL, LEFT_OUT = range(3)
+
+
+def _doubt(tag: str, attributes: dict[str, str], in_article: bool) -> int:
+    """Names and forms are doubtful marks: themes and frameworks put them on whole pages too."""
+    if (tag in BOILERPLATE_TAGS and tag != "form" and not (tag == "header" and in_article) or "hidden" in attributes
+            or attributes.get("aria-hidden", "").lower() == "true" or attributes.get("role", "").lower() in BOILERPLATE_ROLES):
+        return LEFT_OUT
+    if attributes and tag not in ("html", "body", "main"):
+        if _named(attributes, COMMENT_NAMES):
+            return LEFT_OUT
+        if tag != "article" and _named(attributes, BOILERPLATE_NAMES):
+            return DOUBTFUL
+    return DOUBTFUL if tag == "form" else KEPT
+
+
 class Page:
-    """A page's text outside boilerplate, and its containers as ranges of that text."""
+    """A page's text outside boilerplate, and its containers as ranges of that text.
+
+    An element that is boilerplate by its name alone, but holds most of the page's text outside
+    links, is read like any other, unless that text stands beside an article.
+    """
 
     def __init__(self, html: str | None):
+        if wrappers := self._read(html or "", set()):
+            self._read(html or "", wrappers)
+
+    def _read(self, html: str, wrappers: set[int]) -> set[int]:
+        """Reads the page; returns where the doubtful elements start that should be kept.
+        Those in `wrappers` are."""
         self.pieces: list[str] = []
         self.linked = 0
         #: path, first piece, end piece, characters outside links
         self.containers: list[list] = []
-        self._read(html or "")
-
-    def _read(self, html: str) -> None:
-        # of each open element: tag, container, left out?, in a link?, path, depth, in an article?
-        stack: list[tuple] = [("", -1, False, False, "", 0, False)]
-        opened, sizes, at = Counter(), [0], 0
+        # of each open element: tag, container, doubt, in a link?, path, depth, in an article?, number among the doubtful
+        stack: list[tuple] = [("", -1, KEPT, False, "", 0, False, -1)]
+        opened, at = Counter(), 0
+        sizes = [0, 0, 0]  # characters outside links: kept, in doubtful elements, kept in articles
+        doubtful: list[list[int]] = []  # start, characters, in an article?
 
         def text(end: int) -> None:
-            if end > at and not stack[-1][2]:
+            if end > at and stack[-1][2] < LEFT_OUT:
                 piece = html[at:end]
                 piece = unescape(piece) if "&" in piece else piece
-                self.pieces.append(piece)
-                if not stack[-1][3]:
-                    sizes[0] += len(piece) - piece.count(" ")
+                size = 0 if stack[-1][3] else len(piece) - piece.count(" ")
+                sizes[stack[-1][2]] += size
+                if stack[-1][2] == KEPT:
+                    self.pieces.append(piece)
+                    sizes[2] += size * stack[-1][6]
 
         def close(depth: int) -> None:
             while len(stack) > depth:
-                tag, container, *_ = stack.pop()
+                tag, container, *_, number = stack.pop()
                 opened[tag] -= 1
                 if tag in CONTAINERS and container >= 0:
                     own = self.containers[container]
                     own[2], own[3] = len(self.pieces), sizes[0] - own[3]
+                if number >= 0:
+                    doubtful[number][1] = sizes[1] - doubtful[number][1]
 
         closed = html.rfind(">") + 1  # no tag ends after it, so none is looked for there
         while m := MARKUP.search(html, at, closed):
@@ -98,27 +146,30 @@ class Page:
                 continue
             if tag in ("p", "li", "tr", "td") and stack[-1][0] == tag:
                 close(len(stack) - 1)  # these end where the next one starts
-            _, container, skip, link, path, depth, article = stack[-1]
-            names = {k.lower(): (a or b or c) for k, a, b, c in NAMED.findall(attributes)} if attributes else {}
-            if not skip:
-                words = set(re.findall(r"[a-z]+", f"{names.get('class', '')} {names.get('id', '')}".lower())) if names else ()
-                skip = (tag in BOILERPLATE_TAGS and not (tag == "header" and article) or "hidden" in names
-                        or names.get("aria-hidden") == "true" or names.get("role", "").lower() in BOILERPLATE_ROLES
-                        or tag not in ("html", "body", "article", "main") and not BOILERPLATE_NAMES.isdisjoint(words)
-                        or tag == "article" and not {"comment", "comments"}.isdisjoint(words))
-            if tag in CONTAINERS and not skip:
+            _, container, doubt, link, path, depth, article, _ = stack[-1]
+            names, number = _attributes(attributes) if attributes else {}, -1
+            if doubt < LEFT_OUT:
+                own = _doubt(tag, names, article)
+                if own == DOUBTFUL and m.start() in wrappers:
+                    own = KEPT
+                elif own == DOUBTFUL:
+                    number = len(doubtful)
+                    doubtful.append([m.start(), sizes[1], article])
+                doubt = max(doubt, own)
+            if tag in CONTAINERS and doubt == KEPT:
                 classes = sorted(re.sub(r"\d+", "", names.get("class", "")).split())
                 path = f"{path}>{'.'.join([tag, *classes])}" if depth < MAX_DEPTH else path
                 self.containers.append([path, len(self.pieces), len(self.pieces), sizes[0]])
                 container, depth = len(self.containers) - 1, depth + 1
             elif tag in CONTAINERS:
                 container = -1
-            stack.append((tag, container, skip, link or tag == "a", path, depth, article or tag == "article"))
+            stack.append((tag, container, doubt, link or tag == "a", path, depth, article or tag == "article", number))
             opened[tag] += 1
         endless = html.find("<!--", at)  # a comment that nothing ends
         text(endless if endless >= 0 else len(html))
         close(1)
         self.size = sizes[0]
+        return {start for start, size, inside in doubtful if 2 * size > sizes[0] + sizes[1] and (inside or not sizes[2])}
 
     def best(self, share: float = 0.8) -> str:
         """Path of the innermost container with at least `share` of the text outside links; empty if none."""
