@@ -2,8 +2,8 @@
 
 Pages of one host share their templates. Every page names the container that holds its text,
 as a path of tags and classes without numbers; Spark counts these votes by host. Each page
-is then read again from the containers on its host's winning paths, and from its own best
-container where it has none of them.
+is then read again from the containers on the first of its host's winning paths that holds
+all of its article, and from its own container where none does.
 """
 
 from __future__ import annotations
@@ -77,6 +77,10 @@ def _doubt(tag: str, attributes: dict[str, str], in_article: bool) -> int:
     return DOUBTFUL if tag == "form" else KEPT
 
 
+def _covers(outer: list, inner: list) -> bool:
+    return outer[1] <= inner[1] and outer[2] >= inner[2]
+
+
 class Page:
     """A page's text outside boilerplate, and its containers as ranges of that text.
 
@@ -95,6 +99,7 @@ class Page:
         self.linked = 0
         #: path, first piece, end piece, characters outside links
         self.containers: list[list] = []
+        self.titles: list[int] = []  # pieces in first-level headings
         # of each open element: tag, container, doubt, in a link?, path, depth, in an article?, number among the doubtful
         stack: list[tuple] = [("", -1, KEPT, False, "", 0, False, -1)]
         opened, at = Counter(), 0
@@ -108,6 +113,8 @@ class Page:
                 size = 0 if stack[-1][3] else len(piece) - piece.count(" ")
                 sizes[stack[-1][2]] += size
                 if stack[-1][2] == KEPT:
+                    if opened["h1"] > 0 and not piece.isspace():
+                        self.titles.append(len(self.pieces))
                     self.pieces.append(piece)
                     sizes[2] += size * stack[-1][6]
 
@@ -171,17 +178,28 @@ class Page:
         self.size = sizes[0]
         return {start for start, size, inside in doubtful if 2 * size > sizes[0] + sizes[1] and (inside or not sizes[2])}
 
-    def best(self, share: float = 0.8) -> str:
-        """Path of the innermost container with at least `share` of the text outside links; empty if none."""
-        holding = [c for c in self.containers if c[3] and c[3] >= share * self.size]
-        return holding[-1][0] if holding else ""
+    def _own(self, share: float = 0.8) -> list | None:
+        """The innermost container of the whole article: of the outermost article element, if that
+        has at least `share` of the text outside links, or else of all that text; and of the
+        titles in either case."""
+        article = next((c for c in self.containers if c[3] and c[3] >= share * self.size
+                        and re.match(r"article\b", c[0].rpartition(">")[2])), None)
+        holding = [c for c in self.containers if c[3] and (_covers(c, article) if article else c[3] == self.size)
+                   and (not self.titles or c[1] <= self.titles[0] and self.titles[-1] < c[2])]
+        return holding[-1] if holding else None
+
+    def best(self) -> str:
+        """Path of the innermost container that holds the whole article; empty if none does."""
+        own = self._own()
+        return own[0] if own else ""
 
     def text(self, paths: list[str]) -> str:
-        """Text of the containers on the first of `paths` that the page has; all text if none."""
-        for path in paths:
-            ranges = [c[1:3] for c in self.containers if c[0] == path and c[3]]
-            if ranges:
-                return self._joined(ranges)
+        """Text of the containers on the first of `paths` that hold the whole article; all text if none do."""
+        own = self._own()
+        for path in paths if own else ():
+            found = [c for c in self.containers if c[0] == path and c[3]]
+            if any(_covers(c, own) for c in found):
+                return self._joined([c[1:3] for c in found])
         return self._joined([[0, len(self.pieces)]])
 
     def _joined(self, ranges: list[list[int]]) -> str:

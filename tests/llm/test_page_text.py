@@ -25,3 +25,18 @@ def test_boilerplate_beside_an_article_goes(element):
 
 def test_form_around_the_page_is_read():
     assert Page(f"<body><form id=aspnetForm><div class=widget><p>{TEXT}</p></div><div class=ad>Buy</div></form></body>").text([]) == TEXT
+
+
+BODY = f"<div class=body><p>{TEXT * 20}</p></div>"
+
+
+@pytest.mark.parametrize("html,text", [
+    (f"<article><h1>Title</h1><p>Lead.</p>{BODY}<section>Notes.</section></article>", f"Title Lead. {TEXT * 20} Notes."),
+    (f"<div class=post><h1><a href=/1>Title</a></h1>{BODY}</div><div><a href=/2>Next</a></div>", f"Title {TEXT * 20}"),
+    (f"<main><h1>Title</h1><article>{BODY}<p><a href=/3>Source</a></p></article></main><p>Imprint", f"Title {TEXT * 20} Source"),
+])
+def test_nothing_of_an_article_is_lost(html, text):
+    page = Page(f"<html><body>{html}</body></html>")
+    inner = next(c[0] for c in page.containers if c[0].endswith("div.body"))
+    assert page.text([page.best()]) == text
+    assert page.text([inner, page.best()]) == text  # also where the host's other pages have all text in the inner container
