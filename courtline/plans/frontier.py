@@ -17,7 +17,7 @@ from courtline.plans import teams as team_stage
 from courtline.site import DEFAULT_SITE, Site
 from courtline.sources import crawl
 from courtline.sources.fetch import append_fetches, fetch_urls
-from courtline.sources.tables import output_path, read_table
+from courtline.sources.tables import job_path, read_table
 
 
 def page_frontier(pages: DataFrame, targets: DataFrame, site: Site = DEFAULT_SITE,
@@ -118,4 +118,4 @@ def fetch_frontier_pages(pages: DataFrame, targets: DataFrame, store_dir: str, r
 
 def run_fetch_frontier_pages(spark: SparkSession, root: str) -> DataFrame:
     run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return fetch_frontier_pages(*_inputs(spark, root), output_path(spark, "crawl_store"), run_id)
+    return fetch_frontier_pages(*_inputs(spark, root), job_path(spark, root, "crawl_store"), run_id)

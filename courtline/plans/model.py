@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from courtline import schemas
 from courtline.operators import ml
-from courtline.sources.tables import output_path, overwrite_parquet, read_table
+from courtline.sources.tables import job_path, overwrite_parquet, read_table
 
 
 @dataclass(frozen=True)
@@ -178,13 +178,12 @@ def write_scores_json(scores_row: dict, path: str, spark: SparkSession) -> None:
         .coalesce(1).write.mode("overwrite").text(path)
 
 
-def _run_dir(spark: SparkSession, p: Params, variant: str = "") -> str:
-    return output_path(spark, "model", p.run_name + variant)
+def _run_dir(spark: SparkSession, root: str, p: Params, variant: str = "") -> str:
+    return job_path(spark, root, "model", p.run_name + variant)
 
 
-def persist_run(spark: SparkSession, run: Run, variant: str = "") -> DataFrame:
-    """Saves model, test predictions and scores; returns the scores as written."""
-    d = _run_dir(spark, run.params, variant)
+def persist_run(spark: SparkSession, run: Run, d: str) -> DataFrame:
+    """Saves model, test predictions and scores under `d`; returns the scores as written."""
     run.model.write().overwrite().save(posixpath.join(d, "model"))
     overwrite_parquet(run.predictions.select("link", "team", "label", "prediction"),
                       posixpath.join(d, "predictions"))
@@ -197,20 +196,22 @@ def persist_run(spark: SparkSession, run: Run, variant: str = "") -> DataFrame:
 
 def run_playoff_model(spark: SparkSession, root: str) -> DataFrame:
     players, params = _inputs(spark, root)
-    return persist_run(spark, fit_run(players, baseline(params)))
+    run = fit_run(players, baseline(params))
+    return persist_run(spark, run, _run_dir(spark, root, run.params))
 
 
 def run_playoff_model_as_published(spark: SparkSession, root: str) -> DataFrame:
     players, params = _inputs(spark, root)
-    return persist_run(spark, fit_run(players, baseline(params), refit_on_test=True),
-                       variant="_as_published")
+    run = fit_run(players, baseline(params), refit_on_test=True)
+    return persist_run(spark, run, _run_dir(spark, root, run.params, "_as_published"))
 
 
 def run_playoff_predictions(spark: SparkSession, root: str) -> DataFrame:
     players, params = _inputs(spark, root)
     run = fit_run(players, baseline(params))
-    persist_run(spark, run)
-    return spark.read.parquet(posixpath.join(_run_dir(spark, run.params), "predictions"))
+    d = _run_dir(spark, root, run.params)
+    persist_run(spark, run, d)
+    return spark.read.parquet(posixpath.join(d, "predictions"))
 
 
 def run_score_all_players(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +220,7 @@ def run_score_all_players(spark: SparkSession, root: str) -> DataFrame:
     run = fit_run(players, baseline(params))
     scored = run.model.transform(run.data).select(
         "link", "team", "label", "prediction", "is_test").withColumnRenamed("is_test", "in_test")
-    d = _run_dir(spark, run.params)
+    d = _run_dir(spark, root, run.params)
     run.model.write().overwrite().save(posixpath.join(d, "model"))
     out = overwrite_parquet(scored, posixpath.join(d, "scored_all"))
     run.release()
@@ -277,7 +278,7 @@ def run_component_sweep(spark: SparkSession, root: str) -> DataFrame:
     for group in groups.values():
         runs = sweep_group(ex, group)
         for run, kept in runs:
-            written = persist_run(spark, run)
+            written = persist_run(spark, run, _run_dir(spark, root, run.params))
             parts.append(written.select(
                 "run_name", F.lit(run.params.n_components).cast("long").alias("n_components"),
                 F.lit(kept).alias("explained_variance"),

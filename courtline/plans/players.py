@@ -26,7 +26,7 @@ from courtline.operators import extract
 from courtline.plans import teams as team_stage
 from courtline.site import DEFAULT_SITE, Site
 from courtline.sources import crawl
-from courtline.sources.tables import output_path, overwrite_parquet, read_table
+from courtline.sources.tables import job_path, overwrite_parquet, read_table
 
 
 def _pages(spark, root):
@@ -207,7 +207,7 @@ def build_players(pages: DataFrame, stage_dir: str, site: Site = DEFAULT_SITE,
 def run_build_players(spark: SparkSession, root: str) -> DataFrame:
     """Both stages over one reduction of the fetch table, written once as the stage
     snapshot (this also cuts the lineage between the two stage jobs)."""
-    stage_dir = output_path(spark, "stages")
+    stage_dir = job_path(spark, root, "stages")
     snapshot = overwrite_parquet(stage_pages(_pages(spark, root)),
                                  posixpath.join(stage_dir, "stage_pages"))
     team_stage.build_teams(snapshot, stage_dir, is_latest=True)

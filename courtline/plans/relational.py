@@ -17,7 +17,7 @@ from courtline import schemas
 from courtline.functions import html as H
 from courtline.functions import parse as P
 from courtline.operators import quality
-from courtline.sources.tables import output_path, overwrite_parquet, read_table
+from courtline.sources.tables import job_path, overwrite_parquet, read_table
 
 
 def _players(spark, root):
@@ -87,25 +87,25 @@ def normalize_results(players: DataFrame, scope: str) -> DataFrame:
     return players.select(*cols)
 
 
-def _write(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return overwrite_parquet(df, output_path(spark, "relational", name))
+def _write(spark: SparkSession, root: str, df: DataFrame, name: str) -> DataFrame:
+    return overwrite_parquet(df, job_path(spark, root, "relational", name))
 
 
 def run_normalize_teams(spark: SparkSession, root: str) -> DataFrame:
-    return _write(spark, normalize_teams(_teams(spark, root), _players(spark, root)), "teams")
+    return _write(spark, root, normalize_teams(_teams(spark, root), _players(spark, root)), "teams")
 
 
 def run_normalize_players(spark: SparkSession, root: str) -> DataFrame:
-    return _write(spark, normalize_players(_players(spark, root)), "players")
+    return _write(spark, root, normalize_players(_players(spark, root)), "players")
 
 
 def run_normalize_season_results(spark: SparkSession, root: str) -> DataFrame:
-    return _write(spark, normalize_results(_players(spark, root), "season"),
+    return _write(spark, root, normalize_results(_players(spark, root), "season"),
                   "current_season_result")
 
 
 def run_normalize_career_results(spark: SparkSession, root: str) -> DataFrame:
-    return _write(spark, normalize_results(_players(spark, root), "career"),
+    return _write(spark, root, normalize_results(_players(spark, root), "career"),
                   "current_career_result")
 
 
@@ -139,7 +139,7 @@ def run_type_conformance(spark: SparkSession, root: str) -> DataFrame:
     """Writes the failing player rows to a quarantine table, then reports the values."""
     players = _players(spark, root)
     failing = players.filter(F.size(quality.findings(players, ["guaranteed"], schemas.ALL_STAT_COLUMNS)) > 0)
-    overwrite_parquet(failing, output_path(spark, "quarantine", "player_rows_untyped"))
+    overwrite_parquet(failing, job_path(spark, root, "quarantine", "player_rows_untyped"))
     return type_conformance(players)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from courtline.operators import extract
 from courtline.site import DEFAULT_SITE, Site
 from courtline.sources import crawl
-from courtline.sources.tables import output_path, overwrite_parquet, read_table
+from courtline.sources.tables import job_path, overwrite_parquet, read_table
 
 TEAM_COLUMNS = ["league", "team", "name", "win", "loss", "in_playoff"]
 MICROS_PER_DAY = 86_400_000_000
@@ -100,7 +100,7 @@ def build_teams(pages: DataFrame, out_dir: str, site: Site = DEFAULT_SITE,
 
 
 def run_build_teams(spark: SparkSession, root: str) -> DataFrame:
-    return build_teams(read_table(spark, root, "site_pages"), output_path(spark, "stages"))
+    return build_teams(read_table(spark, root, "site_pages"), job_path(spark, root, "stages"))
 
 
 def unmatched_playoff_names(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -8,6 +8,9 @@ re-reads the table instead of recomputing every upstream stage.
 from __future__ import annotations
 
 import posixpath
+import re
+import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,3 +56,31 @@ def work_dir(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(work_dir(spark), "courtline", *parts)
+
+
+def job_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """Where jobs over the input tables under `root` put their outputs: every input has a
+    folder of its own, so a run over other data leaves these tables alone."""
+    name = re.sub(r"[^A-Za-z0-9.]+", "-", posixpath.basename(root.rstrip("/")))
+    return output_path(spark, f"{name}-{zlib.crc32(root.rstrip('/').encode()):08x}", *parts)
+
+
+class Scratch:
+    """Tables that are needed only while a job runs. They are written to a new shared folder,
+    which is deleted at the end of the `with` block; results must not read from it later."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.path = output_path(spark, "scratch", uuid.uuid4().hex)
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = posixpath.join(self.path, name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
