@@ -12,12 +12,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.operators import extract
 from courtline.plans import players as player_stage
 from courtline.plans import teams as team_stage
 from courtline.site import DEFAULT_SITE, Site
 from courtline.sources import crawl
 from courtline.sources.fetch import append_fetches, fetch_urls
-from courtline.sources.tables import job_path, read_table
+from courtline.sources.tables import job_path, overwrite_parquet, read_table
 
 
 def page_frontier(pages: DataFrame, targets: DataFrame, site: Site = DEFAULT_SITE,
@@ -105,6 +106,55 @@ def run_approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_players(read_table(spark, root, "site_pages"))
 
 
+def player_page_freshness(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """How old each rostered player's page was when a roster last listed the player: one row per
+    link, with a negative age where the player page is newer and none where it was never fetched.
+    Only roster pages are read in full; of player pages the latest good fetch's time is enough."""
+    pattern = site.roster_pattern()
+    rosters = crawl.matching(crawl.latest_good(pages, pattern), pattern, "league", "team")
+    listed = (extract.roster_rows(rosters.select("league", "team", "fetched_at", "html"), ["fetched_at"], site.season)
+              .groupBy("link").agg(F.max("fetched_at").alias("roster_fetched_at")))
+    fetched = crawl.latest_good(pages, site.player_pattern(), with_html=False).select(
+        "url", F.col("fetched_at").alias("page_fetched_at"))
+    age = (F.unix_micros("roster_fetched_at") - F.unix_micros("page_fetched_at")) / 1e6
+    return (listed.join(fetched, site.page_url(F.col("link")) == F.col("url"), "left")
+            .select("link", "roster_fetched_at", "page_fetched_at", age.alias("age_seconds")))
+
+
+def run_player_page_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return player_page_freshness(read_table(spark, root, "site_pages"))
+
+
+def league_coverage(pages: DataFrame, targets: DataFrame, site: Site = DEFAULT_SITE,
+                    is_latest: bool = False) -> DataFrame:
+    """How complete each league's tables are: teams on its standings page, rostered players, and
+    those among them with a row for this season and with a contract in the league. Leagues
+    come from active targets, standings and rosters; one without pages has four zeros."""
+    latest = crawl.latest_of(pages, site.patterns("standings", "roster", "contracts", "player"), is_latest)
+    standings = crawl.matching(latest, site.standings_pattern(), "league").select("league", "html")
+    teams = (extract.standings_rows(standings, ["league"]).groupBy("league")
+             .agg(F.count_distinct("team").alias("teams")))
+    roster = player_stage.roster_rows(latest, site, is_latest=True).select("league", "link", "name").distinct()
+    contracts = (player_stage.contract_rows(latest, site, is_latest=True).select("league", "name").distinct()
+                 .withColumn("paid", F.lit(True)))
+    seasons = (extract.season_history(player_stage.player_pages(latest, site, is_latest=True).select("link", "html"))
+               .filter(F.col("season") == site.season).select("link").distinct().withColumn("played", F.lit(True)))
+    players = (roster.join(contracts, ["league", "name"], "left").groupBy("league", "link").agg(F.max("paid").alias("paid"))
+               .join(seasons, "link", "left").groupBy("league")
+               .agg(F.count("*").alias("players"), F.count("played").alias("with_season"), F.count("paid").alias("with_contract")))
+    active = targets.filter(F.col("active") & (F.col("season") == site.season)).select("league")
+    leagues = active.unionByName(standings.select("league")).unionByName(players.select("league")).distinct()
+    return leagues.join(teams, "league", "left").join(players, "league", "left").select(
+        "league", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("teams", "players", "with_season", "with_contract")])
+
+
+def run_league_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """The pages are reduced to each URL's latest good fetch once, for all four kinds."""
+    pages, targets = _inputs(spark, root)
+    latest = overwrite_parquet(player_stage.stage_pages(pages), job_path(spark, root, "coverage_pages"))
+    return league_coverage(latest, targets, is_latest=True)
+
+
 def fetch_frontier_pages(pages: DataFrame, targets: DataFrame, store_dir: str, run_id: str,
                          site: Site = DEFAULT_SITE, retries: int = 2, backoff: float = 0.1,
                          fetch=None) -> DataFrame:

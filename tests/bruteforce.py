@@ -418,3 +418,27 @@ def contract_history(root: str) -> list[tuple]:
                         links[0]["text"].strip(), int(digits) if digits else 0))
             pos += 1
     return out
+
+
+def player_page_freshness(root: str) -> list[tuple]:
+    latest = latest_good(root)
+    at = dict(zip(latest.url, latest.fetched_at))
+    listed: dict = {}
+    for r in roster_rows(root):
+        url = f"{HOST}/{r[0]}/teams/{r[1]}/{SEASON}.html"
+        listed[r[3]] = max(at[url], listed.get(r[3], at[url]))
+    return [(link, t, at.get(HOST + link), (t - at[HOST + link]).total_seconds() if HOST + link in at else None)
+            for link, t in listed.items()]
+
+
+def league_coverage(root: str) -> list[tuple]:
+    targets = pd.read_parquet(f"{root}/crawl_targets.parquet")
+    good = [m.group(1) for m, _ in _by_pattern(latest_good(root), re.escape(HOST) + r"/([^/]+)/")]
+    roster, codes = roster_rows(root), {(r[0], r[2]) for r in standings(root)}
+    played = {r[0] for r in season_history(root) if r[2] == SEASON}
+    paid = {(r[0], r[4]) for r in contract_rows(root)}
+    players = {(r[0], r[3]) for r in roster}
+    contracted = {(r[0], r[3]) for r in roster if (r[0], r[4]) in paid}
+    leagues = set(targets[targets.active & (targets.season == SEASON)].league) | set(good) | {r[0] for r in roster}
+    return [(lg, sum(c[0] == lg for c in codes), sum(p[0] == lg for p in players),
+             sum(p[0] == lg and p[1] in played for p in players), sum(p[0] == lg for p in contracted)) for lg in leagues]

@@ -133,3 +133,22 @@ def test_contract_history(spark, scale):
     got = players.contract_history(pages_of(spark, root)).select(
         "league", "team", "page_id", "row_pos", "link", "name", "amount")
     assert_same(spark_rows(got), bruteforce.contract_history(root))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_player_page_freshness(spark, scale):
+    root = data_dir(scale)
+    got = [(r[0], pd.Timestamp(r[1]), r[2] and pd.Timestamp(r[2]), r[3])
+           for r in frontier.player_page_freshness(pages_of(spark, root)).collect()]
+    expected = bruteforce.player_page_freshness(root)
+    local = pd.Timestamp.fromtimestamp(0) - pd.Timestamp(0)  # collected times are in local time
+    naive = [(a, t.tz_localize(None) + local if t.tz else t + local,
+              p if p is None else (p.tz_localize(None) + local if p.tz else p + local), s) for a, t, p, s in expected]
+    assert_same(got, naive)
+    assert any(s is None for *_, s in expected) and any(s for *_, s in expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_league_coverage(spark, scale):
+    root = data_dir(scale)
+    assert_same(spark_rows(frontier.run_league_coverage(spark, root)), bruteforce.league_coverage(root))
