@@ -8,7 +8,7 @@ features, so dollars stay right beside features of any size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NEGLIGIBLE = 1e-12  # share of the largest eigenvalue below which a direction counts as dependent
-CORRECTIONS = 3
+CORRECTIONS = 2
 
 
 @dataclass(frozen=True)
@@ -36,24 +36,21 @@ class LinearModel:
         return value
 
 
-def product_sums(df: DataFrame, centres: np.ndarray, scales: np.ndarray) -> np.ndarray:
-    """Sums over all rows of the products of each pair of columns, centred and scaled."""
-    size = len(df.columns)
-    columns = df.columns
-
+def row_sums(df: DataFrame, centres: np.ndarray, scales: np.ndarray, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of what `of` gives for batches of rows, their columns centred and scaled. Tasks send one
+    number for each of its cells."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+        total = of(np.zeros((0, len(centres))))
         for b in batches:
-            x = (np.stack([c.to_numpy(zero_copy_only=False) for c in b.columns], 1) - centres) / scales
-            total += x.T @ x
-        yield pa.record_batch([pa.array(range(size * size), pa.int32()), pa.array(total.ravel())], names=["cell", "value"])
+            total = total + of((np.stack([c.to_numpy(zero_copy_only=False) for c in b.columns], 1) - centres) / scales)
+        yield pa.record_batch([pa.array(range(total.size), pa.int32()), pa.array(total.ravel())], names=["cell", "value"])
 
-    cells = (df.select(*[F.col(f"`{c}`").cast("double") for c in columns]).mapInArrow(add, "cell int, value double")
+    cells = (df.select(*[F.col(f"`{c}`").cast("double") for c in df.columns]).mapInArrow(add, "cell int, value double")
              .groupBy("cell").agg(F.sum("value").alias("value")).collect())
-    total = np.zeros(size * size)
+    total = of(np.zeros((0, len(centres))))
     for cell, value in cells:
-        total[cell] = value
-    return total.reshape(size, size)
+        total.flat[cell] = value
+    return total
 
 
 def least_squares(df: DataFrame, features: list[str], target: str) -> LinearModel:
@@ -63,16 +60,13 @@ def least_squares(df: DataFrame, features: list[str], target: str) -> LinearMode
     row = df.agg(*[F.avg(f"`{c}`") for c in columns], *[F.stddev_pop(f"`{c}`") for c in columns]).first()
     centres = np.array([v or 0.0 for v in row[:len(columns)]], float)
     scales = np.array([v or 1.0 for v in row[len(columns):]], float)
-    sums = product_sums(df.select(*[f"`{c}`" for c in columns]), centres, scales)
+    rows = df.select(*[f"`{c}`" for c in columns])
+    sums = row_sums(rows, centres, scales, lambda x: x.T @ x)
     eigen, axes = np.linalg.eigh(sums[:-1, :-1])
     kept = eigen > NEGLIGIBLE * max(eigen[-1], 0)
     inverse = (axes[:, kept] / eigen[kept]) @ axes[:, kept].T
     weights = inverse @ sums[:-1, -1]
     for _ in range(CORRECTIONS):
-        model = LinearModel(features, centres[:-1], weights * scales[-1] / scales[:-1], centres[-1])
-        left = df.select(*[((F.col(f"`{f}`") - F.lit(float(c))) / F.lit(float(s))
-                            * ((F.col(f"`{target}`") - model.predicted()) / F.lit(float(scales[-1])))).alias(f"f{i}")
-                           for i, (f, c, s) in enumerate(zip(features, centres, scales))])
-        rest = left.agg(*[F.sum(c) for c in left.columns]).first()
-        weights = weights + inverse @ np.array([v or 0.0 for v in rest])
+        weights = weights + inverse @ row_sums(
+            rows, centres, scales, lambda x, w=weights: x[:, :-1].T @ (x[:, -1] - x[:, :-1] @ w))
     return LinearModel(features, centres[:-1], weights * scales[-1] / scales[:-1], centres[-1])
