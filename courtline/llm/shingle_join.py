@@ -1,6 +1,6 @@
 """Near-duplicate documents: an exact Jaccard join of word n-gram sets with a count-vector R-tree.
 
-A document's n-grams are hashed into a few groups; the group counts make it a point. For two
+A document's n-grams are hashed into groups, the more of them the longer it is; the group counts make it a point. For two
 points the sum of the smaller coordinates bounds the overlap of their sets, and so does the
 sum against the upper corner of a tree node for all points inside. Only pairs that pass
 the bound are verified.
@@ -26,7 +26,10 @@ from courtline.llm.components import connected_components
 from courtline.llm.texts import WordHashes, broadcast_if_small, encoded, mixed, saved, with_columns
 from courtline.sources.tables import read_table
 
-GROUPS = 16  # coordinates of a point
+#: Coordinates of a point: a power of two, at least FEWEST_GROUPS and one for every GRAMS_PER_GROUP
+#: n-grams. With many n-grams in each group, the bound would let unlike texts through.
+FEWEST_GROUPS, GRAMS_PER_GROUP = 16, 4
+READ_TEXTS = 256  # texts whose n-grams a task holds at once
 LEAF = 32
 #: Documents up to SHORTEST n-grams form the first size class; each further class ends at
 #: CLASS times the one before. CLASS must be at least 1 / similarity.
@@ -45,6 +48,12 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(WordHashes(words).ngrams(min(n, len(words)) or n))
 
 
+def count_vector(grams: np.ndarray) -> bytes:
+    """How many n-grams fall into each group."""
+    groups = max(FEWEST_GROUPS, 1 << max(0, math.ceil(math.log2(max(1, len(grams)) / GRAMS_PER_GROUP))))
+    return np.bincount((grams % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.int32).tobytes()
+
+
 def part_digests(grams: np.ndarray, similarity: float) -> np.ndarray:
     """Digests of which any two sets that reach `similarity`, and differ, share one."""
     n, found = len(grams), []
@@ -159,8 +168,11 @@ def _links(nodes: np.ndarray, found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(nodes[at[:, 0]]), pa.array(nodes[at[:, 1]])], names=["a", "b"])
 
 
-def _points(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.int32).reshape(-1, GROUPS).astype(np.int64)
+def points_of(vectors: list[bytes]) -> np.ndarray:
+    """Count vectors as rows. Longer ones are folded to the shortest one's length, which merges groups."""
+    counts = [np.frombuffer(v, np.int32) for v in vectors]
+    groups = min(map(len, counts))
+    return np.stack([c if len(c) == groups else c.reshape(-1, groups).sum(0, dtype=np.int32) for c in counts])
 
 
 def _set_node(grams: np.ndarray) -> int:
@@ -211,7 +223,7 @@ def components_within(members: DataFrame, large: DataFrame, compare: Callable[[D
 
 
 def _found(t: pa.Table, similarity: float, similar: Callable[[int, int], bool] | None = None) -> pa.RecordBatch:
-    points = _points(t["point"])
+    points = points_of(t["point"].to_pylist())
     found = (joining_links(points, t["label"].to_numpy(), t["asks"].to_numpy(), similarity, similar)
              if "asks" in t.column_names else spanning_links(points, similarity, similar))
     return _links(t["node"].to_numpy(), found)
@@ -234,7 +246,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> Dat
                 grams = shingles(text, n)
                 sizes.append(len(grams))
                 nodes.append(_set_node(grams) if len(grams) else None)
-                points.append(np.bincount((grams % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes())
+                points.append(count_vector(grams))
                 digests.append(part_digests(grams, similarity).view(np.int64))
             ends = np.cumsum([0, *map(len, digests)])
             yield pa.record_batch(
@@ -249,8 +261,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> Dat
 
     # Sets that share a digest and pass the count bound form clusters ...
     dealt = sets.select("node", F.explode("digests").alias("key"))
-    shared = saved(dealt.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("n"))
-                   .filter("a != b").select("key", "n"), "shared-digests")
+    shared = saved(dealt.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+                   .filter("a != b").select("key"), "shared-digests")
     members = saved(dealt.join(shared, "key", "left_semi").distinct(), "digest-members")
     points = sets.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("point").alias("point"))
     points = saved(points, "set-points")
@@ -264,8 +276,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> Dat
         return (placed.join(points, "node").repartition("place").sortWithinPartitions("place", "node")
                 .mapInArrow(bounded, "a long, b long"))
 
-    # `n` also counts identical sets, so the groups that may be large are counted again.
-    large = (members.join(shared.filter(F.col("n") > CHUNK_SETS), "key", "left_semi").groupBy("key").agg(F.count("*").alias("n"))
+    large = (members.groupBy("key").agg(F.count("*").alias("n"))
              .withColumn("chunks", F.ceil(F.col("n") / CHUNK_SETS)).filter("chunks > 1"))
     clusters = components_within(members, large, by_points)
     clusters = saved(clusters.join(firsts, "node").withColumnRenamed("component", "key"), "shingle-clusters")
@@ -283,18 +294,24 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> Dat
             yield _found(t, similarity, similar)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            sets_ = [shingles(t, n) for t in b["text"].to_pylist()]
-            rows = [i for i, (g, node) in enumerate(zip(sets_, b["node"].to_pylist())) if len(g) and _set_node(g) == node]
-            points_ = [np.bincount((sets_[i] % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes() for i in rows]
-            yield with_columns(b.drop_columns(["doc_id", "text"]).take(pa.array(rows, pa.int64())), point=pa.array(points_, pa.binary()),
-                               grams=pa.array([sets_[i].tobytes() for i in rows], pa.binary()))
+        for batch in batches:
+            for at in range(0, batch.num_rows, READ_TEXTS):
+                b = batch.slice(at, READ_TEXTS)
+                sets_ = [shingles(t, n) for t in b["text"].to_pylist()]
+                rows = [i for i, (g, node) in enumerate(zip(sets_, b["node"].to_pylist())) if len(g) and _set_node(g) == node]
+                yield with_columns(b.drop_columns(["doc_id", "text"]).take(pa.array(rows, pa.int64())),
+                                   point=pa.array([count_vector(sets_[i]) for i in rows], pa.binary()),
+                                   grams=pa.array([sets_[i].tobytes() for i in rows], pa.binary()))
 
     def by_sets(placed: DataFrame) -> DataFrame:
-        wanted = saved(placed.join(clusters.select("node", F.col("first").alias("doc_id")), "node"), "cluster-documents")
-        kept = [f"{f.name} {f.dataType.simpleString()}" for f in wanted.schema if f.name != "doc_id"]
-        return (docs.join(broadcast_if_small(wanted), "doc_id").select("doc_id", "text", *[k.split()[0] for k in kept])
-                .mapInArrow(read, ", ".join([*kept, "point binary", "grams binary"]))
+        # Each text is read and hashed once, then goes to all its places.
+        to = placed.drop("node").columns
+        wanted = saved(placed.groupBy("node").agg(F.collect_list(F.struct(*to)).alias("places"))
+                       .join(clusters.select("node", F.col("first").alias("doc_id")), "node"), "cluster-documents")
+        kept = f"node long, places {wanted.schema['places'].dataType.simpleString()}"
+        return (docs.join(broadcast_if_small(wanted, F.size("places")), "doc_id").select("doc_id", "text", "node", "places")
+                .mapInArrow(read, f"{kept}, point binary, grams binary")
+                .select("node", "point", "grams", F.inline("places"))
                 .repartition("place").sortWithinPartitions("place", "node").mapInArrow(verified, "a long, b long"))
 
     large = (clusters.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("grams"))
