@@ -14,7 +14,7 @@ from courtline.llm.decontaminate import find_contamination
 from courtline.llm.line_spread import drop_widespread_lines
 from courtline.llm.shingle_join import near_duplicates
 from courtline.llm.source_mix import mix_documents
-from courtline.llm.texts import saved, word_count
+from courtline.llm.texts import intermediates, saved, word_count
 from courtline.llm.toxicity import fit_toxicity, score_toxicity
 from courtline.sources.tables import read_table
 
@@ -42,9 +42,10 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document, the one with the smallest doc_id, of each group that shares four fifths of
     its five-word runs. Documents without words or doc_id stay."""
-    classes = saved(near_duplicates(docs), "duplicate-classes").filter("doc_id is not null")
-    gone = saved(classes.filter("doc_id != component_id").select("doc_id").distinct(), "duplicates")
-    again = saved(classes.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-rows")
+    with intermediates(spark):
+        classes = saved(near_duplicates(docs), "duplicate-classes").filter("doc_id is not null")
+        gone = saved(classes.filter("doc_id != component_id").select("doc_id").distinct(), "duplicates", lasting=True)
+        again = saved(classes.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-rows", lasting=True)
     kept = docs.join(gone, "doc_id", "left_anti")
     return (kept.join(again, "doc_id", "left_anti")
             .unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns))

@@ -3,7 +3,8 @@
 Every source gets a share of the mix in proportion to its weight, but no more than
 `max_epochs` passes over its own words. What a source cannot take is shared again among the
 others by weight until nobody is above the limit. The mix then takes whole passes over a
-source's documents and, for the rest of the target, a seeded part of one more pass.
+source's documents and, for the rest of the target, a seeded part of one more pass. Where that
+part ends is found on the documents' sizes alone; texts are never moved for it.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.llm.texts import saved, word_count
+from courtline.llm.texts import broadcast_if_small, free_name, saved, word_count
 from courtline.sources.tables import read_table
 
-#: Documents that share one quota of the last, partial pass. A source of any size is thus
-#: sampled in many small groups; each group meets its quota to the word.
-DOCS_PER_GROUP = 64
+#: The last, partial pass takes a source's documents group by group, in an order drawn from the seed.
+#: One group lies across the target; each of its documents gives the same share of its words.
+GROUPS = 4096
 
 
 def numbered(sources: DataFrame, column: str) -> DataFrame:
@@ -59,29 +60,32 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0),
     of words the mix takes from the document, repeats counted: its size for every whole
     pass, and in the last pass all, part or none of it, in an order drawn from `seed`.
     Documents without words take part with 0; repeated rows count separately; columns named
-    source_size, target or taken are replaced; an empty table gives an empty one.
+    source_size, target or taken are replaced, all others are kept; an empty table gives an empty one.
     """
     docs = docs.drop("source_size", "target", "taken")
-    sums = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
-    ranked = numbered(sums, "source")
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(GROUPS))
+    groups = saved(docs.groupBy("source", group.alias("group")).agg(F.sum("size").alias("words")), "mix-groups")
+    ranked = numbered(groups.groupBy("source").agg(F.sum("words").alias("source_size")), "source")
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]),
                           (F.col("position") % len(weights) + 1).cast("int"))
-    targets = (saved(water_fill(ranked.withColumn("weight", weight), share, max_epochs), "mix-targets")
-               .withColumnRenamed("source", "_source"))
-    draw = F.xxhash64(F.lit(seed), "doc_id", "size")
-    groups = F.ceil(F.col("_docs") / DOCS_PER_GROUP)
-    rows = (docs.join(targets, docs["source"].eqNullSafe(targets["_source"]))
-            .withColumn("_draw", draw)
-            .withColumn("_group", F.pmod(F.xxhash64("_draw"), groups))
-            .withColumn("_passes", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
-                        .otherwise(0.0)))
-    group = Window.partitionBy("source", "_group")
-    before = F.coalesce(F.sum("size").over(group.orderBy("_draw", "doc_id")
-                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    quota = F.round((F.col("_passes") - F.floor("_passes")) * F.sum("size").over(group))
-    last = F.greatest(F.lit(0), F.least(F.col("size"), quota - before))
-    return (rows.withColumn("taken", (F.floor("_passes") * F.col("size") + last).cast("long"))
-            .select(*docs.columns, "source_size", "target", "taken"))
+    targets = saved(water_fill(ranked.withColumn("weight", weight), share, max_epochs), "mix-targets")
+
+    passes = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    left = (F.col("passes") - F.floor("passes")) * F.col("source_size")
+    before = F.sum("words").over(Window.partitionBy("of").orderBy("group")) - F.col("words")
+    of = targets.select(F.col("source").alias("of"), "source_size", "target", passes.alias("passes"))
+    cut = (of.join(groups, of["of"].eqNullSafe(groups["source"]))
+           .select("of", "source_size", "target", "passes", "group", "words", before.alias("before"), left.alias("left"))
+           .filter((F.col("before") <= F.col("left")) & (F.col("left") < F.col("before") + F.col("words")))
+           .select("of", ((F.col("left") - F.col("before")) / F.col("words")).alias("part"), F.col("group").alias("cut")))
+    plan = (of.join(cut.withColumnRenamed("of", "_of"), F.col("of").eqNullSafe(F.col("_of")), "left")
+            .select(F.struct("of", "source_size", "target", "passes", "cut", "part").alias(free_name(docs))))
+    plan = saved(plan, "mix-plan")
+    p = F.col(plan.columns[0])
+    last = F.when(group < p["cut"], F.col("size")).when(group == p["cut"], F.round(p["part"] * F.col("size"))).otherwise(0)
+    return (docs.join(broadcast_if_small(plan), docs["source"].eqNullSafe(p["of"]))
+            .select(*docs.columns, p["source_size"].alias("source_size"), p["target"].alias("target"),
+                    (F.floor(p["passes"]) * F.col("size") + last).cast("long").alias("taken")))
 
 
 def run_source_mix(spark: SparkSession, root: str) -> DataFrame:

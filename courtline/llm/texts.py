@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.sources.tables import output_path
+from courtline.sources.tables import Scratch, output_path
 
 #: A word is a run of anything but space and the control characters tab to carriage return;
 #: `bytes.split()` cuts at exactly the same characters.
@@ -21,14 +23,39 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+_open: list[Scratch] = []
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Deletes at its end what `saved` writes inside the `with` block, but for tables that last."""
+    with Scratch(spark) as scratch:
+        _open.append(scratch)
+        try:
+            yield
+        finally:
+            _open.remove(scratch)
+
+
+def saved(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """`df` written to a new table in the session's shared folder and read back: later
     steps read files that outlive a lost executor, and the planner knows their size."""
-    path = output_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
+    name = f"{name}-{uuid.uuid4().hex}"
+    if _open and not lasting:
+        return _open[-1].save(df, name)
+    path = output_path(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame) -> str:
+    """A column name that `df` does not use, for helper columns beside those of a caller."""
+    name = "_"
+    while name in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
+
+
 #: Rows of a few numbers each, or numbers in arrays, that may go to every task: some 20 MB.
 MAX_BROADCAST_ROWS = 500_000
 
