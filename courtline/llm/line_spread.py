@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.texts import broadcast_if_small, saved
+from courtline.llm.texts import broadcast_if_small, free_name, saved
 from courtline.sources.tables import read_table
 
 #: log2 of the sketch's registers: a relative error of about 3 %.
@@ -31,7 +31,7 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
         .filter(F.col("sites") >= min_sites * (1 - NEAR)), "line-spread")
     sure = spread.filter(F.col("sites") > min_sites * (1 + NEAR)).select("line")
-    near = spread.filter(F.col("sites") <= min_sites * (1 + NEAR)).select("line")
+    near = broadcast_if_small(spread.filter(F.col("sites") <= min_sites * (1 + NEAR)).select("line"))
     exact = (lines.join(near, "line", "left_semi").select("line", "site").distinct()
              .groupBy("line").count().filter(F.col("count") >= min_sites).select("line"))
     return sure.unionByName(exact)
@@ -42,28 +42,32 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     and `n_removed`.
 
     Lines are compared without blanks at their ends; blank lines never count. Documents that
-    hold nothing but widespread lines stay whole. A NULL source is a site of its own. NULL texts stay NULL with 0 lines, empty texts stay empty; other columns pass
-    through, save that columns named n_lines or n_removed are replaced.
+    hold nothing but widespread lines stay whole. A NULL source is a site of its own. NULL texts
+    stay NULL with 0 lines, empty texts stay empty; other columns pass through, save that columns named n_lines or n_removed are replaced.
     """
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    docs = docs.drop("n_lines", "n_removed")
     row = F.xxhash64("doc_id", "text")
     lines = saved(docs.select(row.alias("row"), F.xxhash64("source").alias("site"),
                               F.explode(F.split("text", "\n")).alias("text"))
                   .filter(F.trim("text") != "")
                   .select("row", "site", _line_key(F.col("text")).alias("line")), "lines")
     spread = saved(widespread_lines(lines, min_sites), "widespread-lines")
-    found = saved(lines.join(spread, "line", "left_semi").groupBy("row")
-                  .agg(F.collect_set("line").alias("_cut")), "line-cuts")
-    joined = docs.select(*columns, row.alias("row")).join(broadcast_if_small(found, F.size("_cut")), "row", "left")
-    keep = F.filter("_lines", lambda x: (F.trim(x) == "") | ~F.array_contains("_cut", _line_key(x)))
-    cleaned = (joined.withColumn("_lines", F.split("text", "\n"))
-               .withColumn("_kept", F.when(F.col("_cut").isNotNull(), keep))
-               .withColumn("_cuts", F.coalesce(F.exists("_kept", lambda x: F.trim(x) != ""), F.lit(False))))
-    text = F.when(F.col("_cuts"), F.array_join("_kept", "\n")).otherwise(F.col("text"))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines"))
-    n_removed = F.when(F.col("_cuts"), F.size("_lines") - F.size("_kept")).otherwise(0)
-    return cleaned.select(*[text.alias(c) if c == "text" else F.col(c) for c in columns],
-                          n_lines.alias("n_lines"), n_removed.alias("n_removed"))
+    found = (lines.join(broadcast_if_small(spread), "line", "left_semi").groupBy("row")
+             .agg(F.collect_set("line").alias("lines")))
+    found = saved(found.select(F.struct("row", "lines").alias(free_name(docs))), "line-cuts")
+    cut = F.col(found.columns[0])
+    joined = docs.join(broadcast_if_small(found, F.size(cut["lines"])), row == cut["row"], "left")
+
+    all_lines = F.split("text", "\n")
+    kept = F.filter(all_lines, lambda x: (F.trim(x) == "") | ~F.array_contains(cut["lines"], _line_key(x)))
+    name = free_name(joined)
+    cleaned = joined.withColumn(name, F.when(cut.isNotNull(), kept))
+    kept = F.col(name)
+    cuts = F.coalesce(F.exists(kept, lambda x: F.trim(x) != ""), F.lit(False))
+    return cleaned.select(
+        *[F.when(cuts, F.array_join(kept, "\n")).otherwise(F.col("text")).alias(c) if c == "text" else F.col(c) for c in docs.columns],
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(all_lines)).alias("n_lines"),
+        F.when(cuts, F.size(all_lines) - F.size(kept)).otherwise(0).alias("n_removed"))
 
 
 def run_line_spread(spark: SparkSession, root: str) -> DataFrame:
