@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
@@ -28,7 +28,7 @@ from courtline.sources.tables import read_table
 
 #: Coordinates of a point: a power of two, at least FEWEST_GROUPS and one for every GRAMS_PER_GROUP
 #: n-grams. With many n-grams in each group, the bound would let unlike texts through.
-FEWEST_GROUPS, GRAMS_PER_GROUP = 16, 4
+FEWEST_GROUPS, GRAMS_PER_GROUP = 16, 8
 READ_TEXTS = 256  # texts whose n-grams a task holds at once
 LEAF = 32
 #: Documents up to SHORTEST n-grams form the first size class; each further class ends at
@@ -49,9 +49,13 @@ def shingles(text: str | None, n: int) -> np.ndarray:
 
 
 def count_vector(grams: np.ndarray) -> bytes:
-    """How many n-grams fall into each group."""
+    """How many n-grams fall into each group, a byte for each."""
     groups = max(FEWEST_GROUPS, 1 << max(0, math.ceil(math.log2(max(1, len(grams)) / GRAMS_PER_GROUP))))
-    return np.bincount((grams % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.int32).tobytes()
+    while True:
+        counts = np.bincount((grams % np.uint64(groups)).astype(np.int64), minlength=groups)
+        if counts.max() < 256:
+            return counts.astype(np.uint8).tobytes()
+        groups *= 2
 
 
 def part_digests(grams: np.ndarray, similarity: float) -> np.ndarray:
@@ -170,9 +174,9 @@ def _links(nodes: np.ndarray, found: list[tuple[int, int]]) -> pa.RecordBatch:
 
 def points_of(vectors: list[bytes]) -> np.ndarray:
     """Count vectors as rows. Longer ones are folded to the shortest one's length, which merges groups."""
-    counts = [np.frombuffer(v, np.int32) for v in vectors]
+    counts = [np.frombuffer(v, np.uint8) for v in vectors]
     groups = min(map(len, counts))
-    return np.stack([c if len(c) == groups else c.reshape(-1, groups).sum(0, dtype=np.int32) for c in counts])
+    return np.stack([c.reshape(-1, groups).sum(0, dtype=np.int32) for c in counts])
 
 
 def _set_node(grams: np.ndarray) -> int:
@@ -240,6 +244,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> Dat
     percent = round(100 * similarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealt = set()  # one of a task's copies is enough to be dealt out
         for b in batches:
             sizes, nodes, points, digests = [], [], [], []
             for text in b["text"].to_pylist():
@@ -247,7 +252,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> Dat
                 sizes.append(len(grams))
                 nodes.append(_set_node(grams) if len(grams) else None)
                 points.append(count_vector(grams))
-                digests.append(part_digests(grams, similarity).view(np.int64))
+                digests.append(part_digests(grams if nodes[-1] not in dealt else grams[:0], similarity).view(np.int64))
+                dealt.add(nodes[-1])
             ends = np.cumsum([0, *map(len, digests)])
             yield pa.record_batch(
                 [b["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(points, pa.binary()),
@@ -260,10 +266,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> Dat
               .agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles")))
 
     # Sets that share a digest and pass the count bound form clusters ...
-    dealt = sets.select("node", F.explode("digests").alias("key"))
-    shared = saved(dealt.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-                   .filter("a != b").select("key"), "shared-digests")
-    members = saved(dealt.join(shared, "key", "left_semi").distinct(), "digest-members")
+    key = Window.partitionBy("key")
+    members = saved(sets.select("node", F.explode("digests").alias("key"))
+                    .withColumns({"a": F.min("node").over(key), "b": F.max("node").over(key)})
+                    .filter("a != b").select("key", "node").distinct(), "digest-members")
     points = sets.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("point").alias("point"))
     points = saved(points, "set-points")
 
@@ -276,9 +282,23 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> Dat
         return (placed.join(points, "node").repartition("place").sortWithinPartitions("place", "node")
                 .mapInArrow(bounded, "a long, b long"))
 
-    large = (members.groupBy("key").agg(F.count("*").alias("n"))
-             .withColumn("chunks", F.ceil(F.col("n") / CHUNK_SETS)).filter("chunks > 1"))
-    clusters = components_within(members, large, by_points)
+    def clustered(members: DataFrame) -> DataFrame:
+        large = (members.groupBy("key").agg(F.count("*").alias("n"))
+                 .withColumn("chunks", F.ceil(F.col("n") / CHUNK_SETS)).filter("chunks > 1"))
+        return components_within(members, large, by_points)
+
+    # Near copies share most of their digests. Two of each set's join nearly all of them; of the other
+    # digests only those can add something whose sets are still apart, and one of those that the same sets share.
+    two = (members.groupBy("node").agg(F.min("key").alias("a"), F.max("key").alias("b"))
+           .select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    close = saved(clustered(saved(members.join(two, "key", "left_semi"), "first-members")), "close-sets")
+    label = F.coalesce("component", "node")
+    apart = (members.join(close, "node", "left").groupBy("key")
+             .agg(F.min(label).alias("a"), F.max(label).alias("b"), F.count("*").alias("n"),
+                  F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+             .filter("a != b").groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key"))
+    more = clustered(saved(members.join(saved(apart, "digests-apart"), "key", "left_semi"), "other-members"))
+    clusters = connected_components(close.unionByName(more).select(F.col("node").alias("a"), F.col("component").alias("b")))
     clusters = saved(clusters.join(firsts, "node").withColumnRenamed("component", "key"), "shingle-clusters")
 
     # ... inside which the sets themselves decide.
