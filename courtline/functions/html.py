@@ -10,7 +10,7 @@ any other text (the playoff table is printed inside one).
 from __future__ import annotations
 
 import re
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,23 +25,30 @@ BODY = r"(?s)(?i:<body).*?</body>"
 TAG = r"(?s)<[^>]*>"
 
 
-# The named references of HTML 4 with their code points.
-NAMED_REFERENCES = " ".join(f"&{name};={code}" for name, code in {"apos": 39, **name2codepoint}.items())
+# The named references of HTML 5 with their text, between characters that no text holds.
+ENTRY, MEANS = "\x01", "\x02"
+NAMED_REFERENCES = ENTRY.join(f"&{name}{MEANS}{text}" for name, text in html5.items() if name.endswith(";"))
+
+# Numbers 128 to 159 are control characters in Unicode, but pages mean what Windows has there.
+CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
+MEANT = bytes(range(0x80, 0xA0)).decode("cp1252", errors="surrogateescape")
+CONTROLS, MEANT = ("".join(c) for c in zip(*[(a, b) for a, b in zip(CONTROLS, MEANT) if ord(b) < 0xD800]))
 
 
 def decode_references(c: Column) -> Column:
     """Replaces named and numeric character references, each once and in a single pass, so
     `&amp;#38;` gives `&#38;`. Unknown names and impossible numbers stay as written."""
     def coded(part: Column) -> Column:
-        named = F.try_element_at(F.str_to_map(F.lit(NAMED_REFERENCES), F.lit(" "), F.lit("=")), part)
-        code = F.coalesce(named, F.regexp_extract(part, "^&#([0-9]+);$", 1)).try_cast("int")
+        named = F.try_element_at(F.str_to_map(F.lit(NAMED_REFERENCES), F.lit(ENTRY), F.lit(MEANS)), part)
+        code = F.regexp_extract(part, "^&#([0-9]+);$", 1).try_cast("int")
         hexadecimal = F.conv(F.regexp_extract(part, "^&#[xX]([0-9a-fA-F]+);$", 1), 16, 10).try_cast("int")
-        return F.struct(part.alias("text"), F.coalesce(code, hexadecimal).alias("code"))
+        return F.struct(part.alias("text"), named.alias("named"), F.coalesce(code, hexadecimal).alias("code"))
 
     def decoded(part: Column) -> Column:
         code = part["code"]
         valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(part["text"])
+        character = F.translate(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"), CONTROLS, MEANT)
+        return F.coalesce(part["named"], F.when(valid, character), part["text"])
 
     parts = F.transform(F.regexp_extract_all(c, F.lit(REFERENCE_OR_TEXT), F.lit(0)), coded)
     return F.when(c.contains("&"), F.array_join(F.transform(parts, decoded), "")).otherwise(c)

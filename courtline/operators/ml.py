@@ -2,9 +2,8 @@
 a decision tree and its scores.
 
 Fits go through MLlib, which aggregates across partitions and brings only coefficients
-(a 32 x 32 covariance, a tree) to the driver. The exact-size split never ranks all rows
-in one task: a bucket histogram finds the one bucket that holds the cut, and only that
-bucket is ranked.
+(a 32 x 32 covariance, a tree) to the driver. The exact-size split ranks no more than a
+bounded number of rows around the cut, which bucket counts find.
 """
 
 from __future__ import annotations
@@ -81,39 +80,43 @@ def flag_first_k(df: DataFrame, order: list[Column], k: int, n: int, flag: str =
                  seed: int = 17) -> DataFrame:
     """Adds boolean `flag`: true for exactly the first k of n rows in `order`.
 
-    Rows are cut into buckets by boundaries sampled from the order (a bounded sample).
-    Per-bucket counts locate the bucket holding the cut; buckets before it are all in,
-    buckets after it all out, and only that one bucket is ranked with a window.
+    The cut is found level by level. Boundaries sampled from the order (a bounded sample) divide
+    the rows into buckets, whose counts tell which of them holds the cut; that bucket is
+    divided again until it has at most `rows_per_bucket` rows. Only those are ranked.
     """
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
     keyed = df.withColumn("_key", key)
     if k <= 0 or k >= n:
         return keyed.drop("_key").withColumn(flag, F.lit(k >= n and k > 0))
-    n_buckets = max(1, min(max_buckets, n // rows_per_bucket))
-    bounds: list[Column] = []
-    if n_buckets > 1:
-        key_type = keyed.schema["_key"].dataType
-        fraction = min(1.0, 64.0 * n_buckets / n)
-        sample = (keyed.select("_key").sample(False, fraction, seed).orderBy("_key")
-                  .collect())
+    fields = keyed.schema["_key"].dataType.fields
+    low = high = None  # the cut lies in (low, high]
+    before, size = 0, n
+
+    def inside() -> Column:
+        return ((F.lit(True) if low is None else F.col("_key") > low)
+                & (F.lit(True) if high is None else ~(F.col("_key") > high)))
+
+    while size > rows_per_bucket:
+        part = keyed.filter(inside()).select("_key")
+        n_buckets = max(2, min(max_buckets, size // rows_per_bucket))
+        sample = part.sample(False, min(1.0, 64.0 * n_buckets / size), seed).orderBy("_key").collect()
         step = max(1, len(sample) // n_buckets)
-        for row in sample[step::step][: n_buckets - 1]:
-            bounds.append(F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                                     for v, f in zip(row[0], key_type.fields)]))
-    bucketed = keyed.withColumn("_bucket", _bucket_expr(F.col("_key"), bounds))
-    counts = dict(bucketed.groupBy("_bucket").count().collect())
-    seen, cut = 0, 0
-    for b in sorted(counts):
-        if seen + counts[b] >= k:
-            cut = b
+        bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row[0], fields)])
+                  for row in sample[step::step][: n_buckets - 1]]
+        counts = dict(part.groupBy(_bucket_expr(F.col("_key"), bounds).alias("_bucket")).count().collect())
+        cut = min(counts)
+        while before + counts[cut] < k:
+            before += counts[cut]
+            cut = min(b for b in counts if b > cut)
+        low, high = (bounds[cut - 1] if cut else low), (bounds[cut] if cut < len(bounds) else high)
+        if counts[cut] == size:  # nothing but equal keys
             break
-        seen += counts[b]
-    remaining = k - seen
-    rest = bucketed.filter(F.col("_bucket") != cut).withColumn(flag, F.col("_bucket") < cut)
-    ranked = (bucketed.filter(F.col("_bucket") == cut)
-              .withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy("_key")))
-              .withColumn(flag, F.col("_rn") <= remaining).drop("_rn"))
-    return rest.unionByName(ranked).drop("_key", "_bucket")
+        size = counts[cut]
+    rest = keyed.filter(~inside()).withColumn(flag, F.lit(False) if low is None else ~(F.col("_key") > low))
+    ranked = (keyed.filter(inside())
+              .withColumn("_rn", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("_key")))
+              .withColumn(flag, F.col("_rn") <= k - before).drop("_rn"))
+    return rest.unionByName(ranked).drop("_key")
 
 
 def split_hash(seed: int, columns: list[str]) -> Column:

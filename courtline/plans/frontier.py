@@ -55,18 +55,21 @@ def run_page_frontier(spark: SparkSession, root: str) -> DataFrame:
     return page_frontier(*_inputs(spark, root))
 
 
-def frontier_lookup(pages: DataFrame, targets: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Each frontier URL with the page to read, or found = false."""
-    # One reduction of the fetch table (partial max_by, one candidate per URL per task)
-    # serves both the frontier and the lookup; html is never joined before it is reduced.
-    best = crawl.latest_good(pages)
+def frontier_lookup(pages: DataFrame, targets: DataFrame, site: Site = DEFAULT_SITE,
+                    is_latest: bool = False) -> DataFrame:
+    """Each frontier URL with the page to read, or found = false. The frontier and the lookup
+    both read each URL's latest good fetch; `is_latest` says that `pages` holds just these."""
+    best = pages if is_latest else crawl.latest_good(pages)
     frontier = page_frontier(best, targets, site, is_latest=True)
     return frontier.join(best, "url", "left").select(
         "url", "kind", "league", F.col("page_id").isNotNull().alias("found"), "page_id", "html")
 
 
 def run_frontier_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return frontier_lookup(*_inputs(spark, root))
+    """The fetch table is reduced once and written; frontier and lookup read the result."""
+    pages, targets = _inputs(spark, root)
+    latest = overwrite_parquet(crawl.latest_good(pages), job_path(spark, root, "lookup_pages"))
+    return frontier_lookup(latest, targets, is_latest=True)
 
 
 def crawl_gaps(pages: DataFrame, targets: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -141,3 +141,13 @@ def test_recommended_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 * 1024 // 128
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_references_are_read_like_a_browser_reads_them(spark):
+    import html
+    texts = ["Don&ccaron;i&cacute;", "a &equals; b&Tab;c", "&#146;&#x80;&#129;", "&NotEqualTilde;", "&nosuch; &amp;#38; &#0; &", "&AMP;&lt;", None]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", H.decode_references(F.col("t"))).collect()
+    expected = [t and html.unescape(t) for t in texts]
+    expected[2] = "’€\x81"
+    expected[4] = "&nosuch; &#38; &#0; &"  # a number that is no character stays as written
+    assert dict(map(tuple, got)) == dict(enumerate(expected))

@@ -163,3 +163,30 @@ def test_bucketed_first_k_on_string_keys_with_nulls(spark):
     expected = sorted(tuple(r) for r in df.orderBy(F.col("name"), F.col("link"),
                                                     F.col("team").asc_nulls_first()).limit(1111).collect())
     assert got == expected
+
+
+def test_projection_matches_numpy(spark, root, players):
+    """Each component is the stats, scaled, along one eigenvector of their covariance, either sign."""
+    k = model.baseline(model.read_params(spark, root)).n_components
+    got = model.run_pca_components(spark, root).toPandas()
+    assert list(got.columns) == ["link", "team", *[f"pca{i + 1}" for i in range(k)]]
+    ex = players.distinct().toPandas()
+    x = ex[schemas.ALL_STAT_COLUMNS].apply(pd.to_numeric, errors="coerce").astype(float)
+    x = x.where(np.isfinite(x), 0.0).to_numpy()
+    x = x / np.where(x.std(0, ddof=1) > 0, x.std(0, ddof=1), 1)
+    values, axes = np.linalg.eigh(np.cov(x, rowvar=False))
+    for i in range(k):
+        expected = np.sort(x @ axes[:, -1 - i])
+        column = np.sort(got[f"pca{i + 1}"])
+        assert np.allclose(column, expected, atol=1e-6) or np.allclose(column, np.sort(-expected), atol=1e-6)
+
+
+def test_feature_importance_ranks_the_tree(spark, root, players):
+    got = model.run_feature_importance(spark, root).orderBy("rank").collect()
+    run = model.fit_run(players, model.baseline(model.read_params(spark, root)))
+    values = run.model.stages[-1].featureImportances.toArray()
+    names = ml.feature_names(run.positions, run.params.n_components)
+    run.release()
+    best = sorted(zip(names, values), key=lambda x: (-x[1], x[0]))[:10]
+    assert [r["rank"] for r in got] == list(range(1, 11)) and sum(values) == pytest.approx(1)
+    assert [(r["feature"], r["importance"]) for r in got] == [(n, pytest.approx(v)) for n, v in best]
