@@ -1,21 +1,18 @@
 """Streaming monitors over the crawl: hourly fetch health and daily standings history.
 
-hourly_fetch_counts keeps one small row per fetch, filed under its hour and keyed by
-page_id, so a redelivered fetch replaces itself and a fetch counts however late it
-arrives. The counts are an aggregation over these rows.
-
-standings_daily keeps, per league and UTC day, the latest good standings fetch seen so far
-and the team rows parsed from it. A batch replaces a day only with a newer fetch, so late
-rows can update a day but never roll it back. Once the watermark (latest fetch seen minus
-the allowed lateness) passes a day's end, its rows are appended once to a final log.
+hourly_fetch_counts appends one small row for each fetch and counts every fetch once, however
+late or often it arrives.
+
+standings_daily appends, for each league and UTC day in a batch, that day's latest good standings fetch with
+the records on it; the table is the latest of these. Days are logged once they are over, and
+again when a later arrival changes them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,17 +22,7 @@ from courtline.site import DEFAULT_SITE, Site
 from courtline.sources import crawl
 from courtline.streaming import store
 
-MICROS_PER_DAY = 86_400_000_000
-# Stream tables are kept in hash buckets of their time key; a batch, which mostly touches
-# recent hours and days, rewrites only the buckets it touches.
-TIME_BUCKETS = 64
-
-
-def _buckets(df: DataFrame, key: str) -> set[int]:
-    """Store buckets of the keys in `df`; at most TIME_BUCKETS values reach the driver."""
-    return {r[0] for r in df.select(store.bucket_column(key, TIME_BUCKETS).alias("b"))
-            .distinct().collect()}
-
+MICROS_PER_HOUR, MICROS_PER_DAY = 3_600_000_000, 86_400_000_000
 
 FETCH_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -46,10 +33,15 @@ FETCH_SCHEMA = T.StructType([
 ])
 
 
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+
+
 def fetch_facts(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """What the hourly counts need of each fetch."""
     return pages.select(
-        "page_id", F.date_trunc("hour", "fetched_at").alias("window_start"),
+        "page_id", utc_hour(F.col("fetched_at")).alias("window_start"),
         site.kind(F.col("url")).alias("kind"), (F.col("http_status") != 200).alias("failure"),
         ((F.col("http_status") == 200) & ~H.is_complete(F.col("html"))).alias("cut_off"))
 
@@ -63,23 +55,11 @@ def hourly_counts(facts: DataFrame) -> DataFrame:
 def run_hourly_fetch_counts(spark: SparkSession, root: str, files_per_batch: int | None = None,
                             source_path: str | None = None) -> DataFrame:
     d = store.stream_dir(spark, "hourly_fetch_counts", source_path or root)
-    store_dir = posixpath.join(d, "store")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        facts = batch.dropDuplicates(["page_id"]).persist()
-        try:
-            touched = _buckets(facts, "window_start")
-            if touched:
-                base = store.read_bucketed(s, store_dir, FETCH_SCHEMA, before=batch_id, buckets=touched)
-                store.commit_bucketed(store.replace_keys(base, facts, ["page_id"]),
-                                      store_dir, "window_start", TIME_BUCKETS, batch_id)
-        finally:
-            facts.unpersist()
-
+    fetches = posixpath.join(d, "fetches")
     stream = fetch_facts(store.read_site_pages_stream(spark, root, files_per_batch, source_path))
-    store.run_to_end(stream.writeStream.foreachBatch(upsert), posixpath.join(d, "checkpoint"))
-    return hourly_counts(store.read_bucketed(spark, store_dir, FETCH_SCHEMA))
+    store.run_to_end(stream.writeStream.foreachBatch(lambda batch, i: store.append_batch(batch, fetches, i)),
+                     posixpath.join(d, "checkpoint"))
+    return hourly_counts(store.read_batches(spark, fetches, FETCH_SCHEMA).dropDuplicates(["page_id"]))
 
 
 # --- daily standings --------------------------------------------------------------------
@@ -89,103 +69,69 @@ DAY_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("page_id", T.LongType()),
+    T.StructField("teams", T.ArrayType(T.StructType([
+        T.StructField("team", T.StringType()),
+        T.StructField("wins", T.LongType()),
+        T.StructField("losses", T.LongType())]))),
 ])
-DAILY_SCHEMA = T.StructType([
-    T.StructField("league", T.StringType()),
-    T.StructField("day", T.DateType()),
-    T.StructField("team", T.StringType()),
-    T.StructField("wins", T.LongType()),
-    T.StructField("losses", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()),
-])
+DAY, LATEST = ["league", "day"], ["fetched_at", "page_id"]
 
 
-def utc_day(ts) -> F.Column:
+def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
 
 
-def day_winners(batch: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Latest good standings fetch per (league, UTC day) within a batch."""
+def standings_days(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One row for each league and UTC day with a good standings fetch: the day's latest, and its
+    teams as the team stage reads them (valid rows, the last one for each code), if any."""
     pattern = site.standings_pattern()
-    good = crawl.matching(batch.filter(crawl.is_good()).filter(F.col("url").rlike(pattern)),
+    good = crawl.matching(pages.filter(crawl.is_good()).filter(F.col("url").rlike(pattern)),
                           pattern, "league").withColumn("day", utc_day(F.col("fetched_at")))
-    best = good.groupBy("league", "day").agg(
-        F.max_by(F.struct("page_id", "fetched_at", "html"), crawl.fetch_order()).alias("b"))
-    return best.select("league", "day", "b.page_id", "b.fetched_at", "b.html")
+    best = good.groupBy(*DAY).agg(F.max_by(F.struct("page_id", "fetched_at", "html"), crawl.fetch_order()).alias("b"))
+    best = best.select(*DAY, "b.page_id", "b.fetched_at", "b.html")
+    rows = extract.standings_rows(best, DAY).filter(F.col("win").isNotNull() & F.col("loss").isNotNull())
+    teams = (rows.groupBy(*DAY, "team").agg(F.max_by(F.struct(F.col("win").alias("wins"), F.col("loss").alias("losses")), "row_pos").alias("r"))
+             .groupBy(*DAY).agg(F.collect_list(F.struct("team", "r.wins", "r.losses")).alias("teams")))
+    return best.join(teams, DAY, "left").select(*DAY_SCHEMA.fieldNames())
 
 
-def day_rows(winners: DataFrame) -> DataFrame:
-    """Team rows of each day's fetch, as the team stage parses them: valid rows, last row
-    per code."""
-    rows = extract.standings_rows(winners, ["league", "day", "fetched_at"])
-    valid = rows.filter(F.col("win").isNotNull() & F.col("loss").isNotNull())
-    return valid.groupBy("league", "day", "team").agg(
-        F.max_by(F.struct("win", "loss", "fetched_at"), "row_pos").alias("r")
-    ).select("league", "day", "team", F.col("r.win").alias("wins"),
-             F.col("r.loss").alias("losses"), F.col("r.fetched_at").alias("fetched_at"))
+def team_records(days: DataFrame) -> DataFrame:
+    """league, day, team, wins, losses and fetched_at for each team of each day."""
+    return days.select(*DAY, "fetched_at", F.inline("teams")).select(*DAY, "team", "wins", "losses", "fetched_at")
 
 
-EMITTED_SCHEMA = T.StructType([
-    T.StructField("league", T.StringType()),
-    T.StructField("day", T.DateType()),
-])
+def _logged(spark: SparkSession, d: str, before: int | None = None, closed_before: int | None = None) -> DataFrame:
+    return (store.read_batches(spark, posixpath.join(d, "log"), DAY_SCHEMA, before)
+            .unionByName(store.read_batches(spark, posixpath.join(d, "closing"), DAY_SCHEMA, closed_before)))
 
 
-def final_days_path(spark: SparkSession, root: str, source_path: str | None = None) -> str:
-    """Folder of the day rows emitted once final, one sub-folder per batch."""
-    return posixpath.join(store.stream_dir(spark, "standings_daily", source_path or root), "final")
+def read_standings_log(spark: SparkSession, source: str) -> DataFrame:
+    """Every entry that standings_daily has logged for the input in `source`, with its `batch`."""
+    return _logged(spark, store.stream_dir(spark, "standings_daily", source))
 
 
 def run_standings_daily(spark: SparkSession, root: str, files_per_batch: int | None = None,
-                        source_path: str | None = None, lateness_days: int = 11) -> DataFrame:
-    """Returns the current table of every day seen. Besides, each day is appended once to
-    the final log when the watermark (latest fetch seen minus `lateness_days`) passes its
-    end, since no row that can still arrive may change it then."""
+                        source_path: str | None = None) -> DataFrame:
+    """The records of every day seen. While it runs, each batch logs the days that are over, that is,
+    before the latest day seen; when all input is read, the rest is logged too. A day
+    is logged again when a later fetch of it arrives."""
     d = store.stream_dir(spark, "standings_daily", source_path or root)
-    days_dir, rows_dir = posixpath.join(d, "days"), posixpath.join(d, "rows")
-    emitted_dir, final_dir = posixpath.join(d, "emitted"), posixpath.join(d, "final")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        winners = day_winners(batch).persist()
-        touched = _buckets(winners, "day")
-        days = store.read_bucketed(s, days_dir, DAY_SCHEMA, before=batch_id, buckets=touched)
-        rows = store.read_bucketed(s, rows_dir, DAILY_SCHEMA, before=batch_id, buckets=touched)
-        stored = days.select("league", "day", F.struct("fetched_at", "page_id").alias("stored"))
-        changed = (winners.join(stored, ["league", "day"], "left")
-                   .filter(F.col("stored").isNull()
-                           | (F.struct("fetched_at", "page_id") > F.col("stored")))
-                   .drop("stored")).persist()
-        try:
-            new_days = store.replace_keys(days, changed.select(*DAY_SCHEMA.fieldNames()),
-                                          ["league", "day"])
-            kept = rows.join(changed.select("league", "day"), ["league", "day"], "left_anti")
-            new_rows = kept.unionByName(day_rows(changed))
-            if touched:
-                store.commit_bucketed(new_rows, rows_dir, "day", TIME_BUCKETS, batch_id, touched)
-                store.commit_bucketed(new_days, days_dir, "day", TIME_BUCKETS, batch_id)
-            emit_final_days(s, batch_id, lateness_days)
-        finally:
-            changed.unpersist()
-            winners.unpersist()
-
-    def emit_final_days(s: SparkSession, batch_id: int, lateness: int) -> None:
-        days = store.read_bucketed(s, days_dir, DAY_SCHEMA, before=batch_id + 1)
-        latest = days.agg(F.max("fetched_at")).first()[0]
-        emitted = store.read_store(s, emitted_dir, EMITTED_SCHEMA, before=batch_id)
-        if latest is None:
-            return
-        watermark = latest - dt.timedelta(days=lateness)
-        closed = days.filter(F.date_add("day", 1) <= F.lit(watermark.date())).select("league", "day")
-        fresh = closed.join(emitted, ["league", "day"], "left_anti").persist()
-        try:
-            rows = store.read_bucketed(s, rows_dir, DAILY_SCHEMA, before=batch_id + 1).join(
-                fresh, ["league", "day"], "left_semi")
-            rows.write.mode("overwrite").parquet(posixpath.join(final_dir, f"batch={batch_id}"))
-            store.commit(emitted.unionByName(fresh), emitted_dir, batch_id)
-        finally:
-            fresh.unpersist()
+    days_dir = posixpath.join(d, "days")
+
+    def days(s: SparkSession, before: int | None = None) -> DataFrame:
+        return store.newest(store.read_batches(s, days_dir, DAY_SCHEMA, before), DAY, LATEST).drop("batch")
+
+    def log(now: DataFrame, logged: DataFrame, name: str, i: int) -> None:
+        store.append_batch(now.join(logged, [*DAY, *LATEST], "left_anti"), posixpath.join(d, name), i)
+
+    def add(batch: DataFrame, i: int) -> None:
+        store.append_batch(standings_days(batch), days_dir, i)
+        now = days(batch.sparkSession, i + 1)
+        latest = now.agg(F.max("day")).first()[0]
+        log(now.filter(F.col("day") < F.lit(latest)), _logged(batch.sparkSession, d, i, i), "log", i)
 
     stream = store.read_site_pages_stream(spark, root, files_per_batch, source_path)
-    store.run_to_end(stream.writeStream.foreachBatch(upsert), posixpath.join(d, "checkpoint"))
-    return store.read_bucketed(spark, rows_dir, DAILY_SCHEMA)
+    last = store.run_to_end(stream.writeStream.foreachBatch(add), posixpath.join(d, "checkpoint"))
+    if last is not None:
+        log(days(spark), _logged(spark, d, last + 1, last), "closing", last)
+    return team_records(days(spark))

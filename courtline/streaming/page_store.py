@@ -1,10 +1,8 @@
-"""The page store kept current from the crawl stream, in URL hash buckets.
+"""The page store kept current from the crawl stream.
 
-Each micro-batch reduces its good fetches to one winner per URL (`max_by` on
-(fetched_at, page_id), partial-aggregated before the shuffle) and upserts the winners
-whose fetch is newer than the stored one. A fetch that arrives days late, or a
-redelivered copy, loses that comparison and changes nothing, so the final store does not
-depend on batch sizes, arrival order or where the stream was stopped and resumed.
+Each micro-batch appends its latest good fetch of every URL; the store is the latest of these. A fetch
+that arrives days late, or a redelivered copy, is not the latest and changes nothing, so the
+result does not depend on batch sizes, arrival order or where the stream was stopped and resumed.
 """
 
 from __future__ import annotations
@@ -12,7 +10,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.sources import crawl
@@ -26,48 +23,23 @@ STORE_SCHEMA = T.StructType([
 ])
 
 
-def newer(winners: DataFrame, base: DataFrame) -> DataFrame:
-    """Winners whose (fetched_at, page_id) beats the stored fetch of the same URL."""
-    stored = base.select("url", F.struct("fetched_at", "page_id").alias("stored"))
-    return (winners.join(stored, "url", "left")
-            .filter(F.col("stored").isNull()
-                    | (F.struct("fetched_at", "page_id") > F.col("stored")))
-            .drop("stored"))
+def read_pages(spark: SparkSession, store_dir: str, before: int | None = None) -> DataFrame:
+    """Each URL's latest good fetch, with the batch that brought it."""
+    return store.newest(store.read_batches(spark, store_dir, STORE_SCHEMA, before), ["url"], ["fetched_at", "page_id"])
 
 
-def upsert_bucketed(s: SparkSession, store_dir: str, batch: DataFrame, batch_id: int,
-                    url_pattern: str | None = None, buckets: int = 64) -> tuple[DataFrame, DataFrame]:
-    """Merges one batch into a bucketed page store and commits the touched buckets.
-
-    Returns (the whole store after the batch, the rows that changed). Only buckets that
-    hold a URL of the batch are read for comparison and rewritten.
-    """
-    winners = crawl.latest_good(batch, url_pattern).persist()
-    try:
-        touched = {r[0] for r in winners.select(
-            store.bucket_column("url", buckets).alias("b")).distinct().collect()}
-        base = store.read_bucketed(s, store_dir, STORE_SCHEMA, before=batch_id, buckets=touched)
-        changed = newer(winners, base).persist()
-        if touched:
-            store.commit_bucketed(store.replace_keys(base, changed, ["url"]), store_dir, "url",
-                                  buckets, batch_id)
-    finally:
-        winners.unpersist()
-    whole = store.read_bucketed(s, store_dir, STORE_SCHEMA, before=batch_id + 1)
-    return whole, changed
+def append_pages(batch: DataFrame, store_dir: str, batch_id: int, url_pattern: str | None = None) -> DataFrame:
+    """Adds a batch to the store and returns the store as it is then. Rows whose `batch` is
+    `batch_id` are the pages that changed."""
+    store.append_batch(crawl.latest_good(batch, url_pattern), store_dir, batch_id)
+    return read_pages(batch.sparkSession, store_dir, batch_id + 1)
 
 
 def run_page_store_stream(spark: SparkSession, root: str, files_per_batch: int | None = None,
-                          source_path: str | None = None, buckets: int = 64) -> DataFrame:
-    """Keeps the page store in `buckets` hash buckets of the URL: a batch reads and
-    rewrites only the buckets its changed URLs fall into."""
+                          source_path: str | None = None) -> DataFrame:
     d = store.stream_dir(spark, "page_store", source_path or root)
     store_dir = posixpath.join(d, "store")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _, changed = upsert_bucketed(batch.sparkSession, store_dir, batch, batch_id, buckets=buckets)
-        changed.unpersist()
-
     stream = store.read_site_pages_stream(spark, root, files_per_batch, source_path)
-    store.run_to_end(stream.writeStream.foreachBatch(upsert), posixpath.join(d, "checkpoint"))
-    return store.read_bucketed(spark, store_dir, STORE_SCHEMA)
+    store.run_to_end(stream.writeStream.foreachBatch(lambda batch, i: store.append_batch(crawl.latest_good(batch), store_dir, i)),
+                     posixpath.join(d, "checkpoint"))
+    return read_pages(spark, store_dir).drop("batch")

@@ -1,9 +1,8 @@
-"""A keyed table that streaming jobs upsert into, one committed version per micro-batch.
+"""Tables that streams append to: one folder of Parquet files for each micro-batch.
 
-Batch `b` reads the newest committed version older than `b`, merges its changes, and
-writes version `b`; Spark's `_SUCCESS` marker commits it. A batch replayed after a failure
-rewrites the same version from the same base, so results are exactly-once without a
-transactional table format. Readers take the newest committed version.
+A batch writes the folder named after its id, so a batch replayed after a failure replaces what it
+wrote before, and nothing else changes. Readers take the newest row of each key. What counts as newest
+is up to the data, not to the order of arrival, so late rows can't undo newer ones.
 """
 
 from __future__ import annotations
@@ -11,62 +10,44 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtline import schemas
 from courtline.sources.tables import output_path, table_path
 
-VERSION_PREFIX = "v"
-# Layout of stream state and stores; part of every stream folder's name, so a changed
+# Layout of stream state and tables; part of every stream folder's name, so a changed
 # layout starts fresh instead of resuming state written in an older shape.
-STATE_LAYOUT = "5"
+STATE_LAYOUT = "6"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def append_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(posixpath.join(table_dir, f"batch={batch_id}"))
 
 
-def committed_versions(spark: SparkSession, store_dir: str) -> list[int]:
-    root, fs = _fs(spark, store_dir)
-    if not fs.exists(root):
-        return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
-    return sorted(out)
+def read_batches(spark: SparkSession, table_dir: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """All rows with their `batch`, or those of batches before `before`; none if nothing was written yet."""
+    with_batch = StructType([*schema.fields]).add("batch", "long")
+    try:
+        rows = spark.read.schema(with_batch).parquet(table_dir)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], with_batch)
+    return rows if before is None else rows.filter(F.col("batch") < before)
 
 
-def version_path(store_dir: str, version: int) -> str:
-    return posixpath.join(store_dir, f"{VERSION_PREFIX}{version:012d}")
-
-
-def read_store(spark: SparkSession, store_dir: str, schema: StructType,
-               before: int | None = None) -> DataFrame:
-    """Newest committed version (older than `before` if given); empty if none."""
-    versions = [v for v in committed_versions(spark, store_dir) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(store_dir, versions[-1]))
-
-
-def commit(df: DataFrame, store_dir: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(store_dir, version))
-
-
-def replace_keys(base: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of `base` whose key is not in `changes`, plus all of `changes`."""
-    return base.join(changes.select(*keys).distinct(), keys, "left_anti").unionByName(changes)
+def newest(rows: DataFrame, keys: list[str], order: list[str] = []) -> DataFrame:
+    """The last row of each key by `order`, then by batch. No batch holds a key twice. Only
+    keys and order are aggregated; the other columns, whole pages for one, are not sorted."""
+    last = rows.groupBy(*keys).agg(F.max(F.struct(*order, "batch")).alias("last")).select(*keys, "last.batch")
+    return rows.join(last, [*keys, "batch"], "left_semi").select(*rows.columns)
 
 
 def stream_dir(spark: SparkSession, name: str, source: str) -> str:
-    """Checkpoint and store folder of one stream over one source folder."""
+    """Checkpoint and table folder of one stream over one source folder."""
     tag = hashlib.sha1(f"{STATE_LAYOUT}:{source}".encode()).hexdigest()[:12]
     return output_path(spark, "streams", name, tag)
 
@@ -84,104 +65,15 @@ def read_site_pages_stream(spark: SparkSession, root: str, files_per_batch: int
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if source_path:
         return reader.parquet(source_path)
-    table, fs = _fs(spark, table_path(root, "site_pages"))
-    if fs.getFileStatus(table).isDirectory():
+    table = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, "site_pages"))
+    if table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory():
         return reader.parquet(table_path(root, "site_pages"))
     return reader.option("pathGlobFilter", "site_pages*.parquet").parquet(root)
 
 
-def run_to_end(writer, checkpoint: str):
-    """Processes everything available now, then stops; resumes from `checkpoint`."""
+def run_to_end(writer, checkpoint: str) -> int | None:
+    """Processes everything available now, then stops; resumes from `checkpoint`. Returns the
+    last batch's id, or None if nothing was new."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    return query
-
-
-# --- bucketed store ---------------------------------------------------------------------
-# For large keyed tables (the page store): rows live in hash buckets of the key, and each
-# bucket keeps its own versions, `bucket=<b>/version=<batch>`. A batch writes new versions
-# of the buckets it touches only, then leaves a commit marker; readers take, per bucket,
-# the newest version whose batch committed. Untouched buckets are never rewritten.
-
-COMMITS = "_commits"
-
-
-def bucket_column(key: str, buckets: int):
-    from pyspark.sql import functions as F
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _committed_batches(spark: SparkSession, store_dir: str) -> set[int]:
-    root, fs = _fs(spark, posixpath.join(store_dir, COMMITS))
-    if not fs.exists(root):
-        return set()
-    return {int(s.getPath().getName()) for s in fs.listStatus(root)
-            if s.getPath().getName().isdigit()}
-
-
-def _emptied_buckets(spark: SparkSession, store_dir: str, before: int | None) -> dict[int, int]:
-    """Newest committed batch that left each bucket without rows, as the markers list them."""
-    root, fs = _fs(spark, posixpath.join(store_dir, COMMITS))
-    out: dict[int, int] = {}
-    for s in fs.listStatus(root) if fs.exists(root) else []:
-        name = s.getPath().getName()
-        if name.isdigit() and s.getLen() and (before is None or int(name) < before):
-            stream = fs.open(s.getPath())
-            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            stream.close()
-            for b in text.split(","):
-                out[int(b)] = max(out.get(int(b), -1), int(name))
-    return out
-
-
-def bucket_versions(spark: SparkSession, store_dir: str, before: int | None = None) -> dict[int, int]:
-    """Newest committed version of each bucket (older than `before` if given)."""
-    committed = _committed_batches(spark, store_dir)
-    root, fs = _fs(spark, store_dir)
-    if not fs.exists(root):
-        return {}
-    out: dict[int, int] = {}
-    for b in fs.listStatus(root):
-        name = b.getPath().getName()
-        if not name.startswith("bucket="):
-            continue
-        for v in fs.listStatus(b.getPath()):
-            vname = v.getPath().getName()
-            if not vname.startswith("version="):
-                continue
-            version = int(vname.split("=", 1)[1])
-            if version in committed and (before is None or version < before):
-                bucket = int(name.split("=", 1)[1])
-                out[bucket] = max(out.get(bucket, -1), version)
-    emptied = _emptied_buckets(spark, store_dir, before)
-    return {b: v for b, v in out.items() if emptied.get(b, -1) < v}
-
-
-def read_bucketed(spark: SparkSession, store_dir: str, schema: StructType,
-                  before: int | None = None, buckets: set[int] | None = None) -> DataFrame:
-    """The table as of the newest committed versions, optionally only some buckets."""
-    versions = bucket_versions(spark, store_dir, before)
-    if buckets is not None:
-        versions = {b: v for b, v in versions.items() if b in buckets}
-    if not versions:
-        return spark.createDataFrame([], schema)
-    paths = [posixpath.join(store_dir, f"bucket={b}", f"version={v}") for b, v in versions.items()]
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def commit_bucketed(df: DataFrame, store_dir: str, key: str, buckets: int, version: int,
-                    touched: set[int] = frozenset()) -> None:
-    """Writes new versions of the buckets present in `df`, then marks `version` committed.
-    The marker lists the buckets of `touched` that no longer hold any row.
-    Rewriting the same version after a failure replaces exactly those bucket versions."""
-    from pyspark.sql import functions as F
-    (df.withColumn("bucket", bucket_column(key, buckets)).withColumn("version", F.lit(version))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "version").parquet(store_dir))
-    marker, fs = _fs(df.sparkSession, posixpath.join(store_dir, COMMITS, str(version)))
-    path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
-    emptied = [b for b in sorted(touched)
-               if not fs.exists(path(posixpath.join(store_dir, f"bucket={b}", f"version={version}")))]
-    out = fs.create(marker, True)
-    out.writeBytes(",".join(map(str, emptied)))
-    out.close()
+    return query.lastProgress["batchId"] if query.lastProgress else None

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from courtline.plans import crawl, players, teams
 from courtline.sources.tables import read_table
-from courtline.streaming import incremental, monitors, page_store
+from courtline.streaming import incremental, monitors, page_store, store
 from tests.compare import assert_same, spark_rows
 
 N_FILES = 6
@@ -87,20 +87,47 @@ def test_hourly_counts_equal_batch(spark, root, arrival_files):
 def test_standings_daily_equals_batch(spark, root, arrival_files):
     got = run_in_two_sessions(spark, monitors.run_standings_daily, arrival_files)
     batch = read_table(spark, root, "site_pages")
-    expected = monitors.day_rows(monitors.day_winners(batch))
+    expected = monitors.team_records(monitors.standings_days(batch))
     assert_same(spark_rows(got), spark_rows(expected))
     assert got.select("league", "day").distinct().count() > 1
 
 
-def test_standings_days_emitted_once_and_final(spark, root, arrival_files):
+def test_standings_log_ends_with_the_table(spark, arrival_files):
+    """Days are logged when they are over, again when a late fetch corrects them, and at the end."""
     source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for f in arrival_files:
-        shutil.copy(f, source)
-    final_table = monitors.run_standings_daily(spark, "", files_per_batch=1, source_path=source)
-    log = spark.read.parquet(monitors.final_days_path(spark, "", source))
-    emitted = log.select("league", "day", "batch").distinct()
-    assert emitted.count() > 0
-    assert emitted.groupBy("league", "day").count().filter("count > 1").count() == 0
-    cols = ["league", "day", "team", "wins", "losses", "fetched_at"]
-    settled = final_table.join(emitted.select("league", "day"), ["league", "day"], "left_semi")
-    assert_same(spark_rows(log.select(*cols)), spark_rows(settled.select(*cols)))
+    shutil.copy(arrival_files[0], source)
+    for files in (arrival_files[1:4], arrival_files[4:], []):
+        table = monitors.run_standings_daily(spark, "", files_per_batch=1, source_path=source)
+        log = monitors.read_standings_log(spark, source)
+        assert_same(spark_rows(monitors.team_records(store.newest(log, monitors.DAY, monitors.LATEST))), spark_rows(table))
+        for f in files:
+            shutil.copy(f, source)
+    entries = log.select("league", "day", "page_id", "batch")
+    assert entries.dropDuplicates(["league", "day", "page_id"]).count() == entries.count()  # only changes are logged
+    days = entries.groupBy("day").agg(F.min("batch").alias("first"))
+    assert days.select("first").distinct().count() > 2  # while the stream runs, not all at its end
+
+
+def test_a_replayed_batch_changes_nothing(spark, root, tmp_path):
+    pages = read_table(spark, root, "site_pages")
+    old, new = pages.filter("page_id % 2 = 0"), pages
+    for i, batch in enumerate((new, old, old)):  # the newest first, then older fetches, one batch twice
+        store.append_batch(crawl.crawl.latest_good(batch), str(tmp_path / "store"), min(i, 1))
+    got = page_store.read_pages(spark, str(tmp_path / "store")).drop("batch")
+    assert_same(spark_rows(got), spark_rows(crawl.snapshot(pages).drop("n_fetches")))
+
+
+def test_only_teams_with_new_pages_are_worked_out_again(spark, root):
+    """A batch with one new roster page replaces that team's rows and no others."""
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pages = read_table(spark, root, "site_pages")
+    pages.coalesce(1).write.mode("append").parquet(source)
+    before = incremental.run_players_incremental(spark, "", source_path=source)
+    one = crawl.crawl.latest_good(pages, crawl.DEFAULT_SITE.roster_pattern()).limit(1)
+    again = one.select((F.col("page_id") + 10**9).alias("page_id"), "url", F.expr("fetched_at + interval 1 day").alias("fetched_at"),
+                       F.expr("fetched_at + interval 1 day").alias("received_at"), F.lit(200).alias("http_status"), "html")
+    count = before.count()
+    again.coalesce(1).write.mode("append").parquet(source)
+    assert incremental.run_players_incremental(spark, "", source_path=source).count() == count
+    rows = store.read_batches(spark, store.stream_dir(spark, "players_incremental", source) + "/players", incremental.ROSTERS)
+    assert rows.filter("batch > 0").count() == 1 < rows.filter("batch = 0").count()

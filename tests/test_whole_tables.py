@@ -12,7 +12,7 @@ from courtline import schemas
 from courtline.functions import html as H
 from courtline.operators import extract, ml
 from courtline.plans import relational, warehouse
-from courtline.sources.tables import output_path, read_table
+from courtline.sources.tables import job_path, read_table
 from courtline.streaming import incremental, monitors
 
 
@@ -68,7 +68,7 @@ def test_only_failing_rows_are_quarantined(spark, root, monkeypatch):
     both = good.unionByName(good.withColumn("guaranteed", F.lit(2**40))).cache()
     monkeypatch.setattr(relational, "_players", lambda s, r: both)
     assert relational.run_type_conformance(spark, root).count() == 1
-    kept = spark.read.parquet(output_path(spark, "quarantine", "player_rows_untyped"))
+    kept = spark.read.parquet(job_path(spark, root, "quarantine", "player_rows_untyped"))
     assert [r.guaranteed for r in kept.collect()] == [2**40]
 
 
