@@ -1,9 +1,11 @@
 """Main text of web pages by a consensus of each host's pages.
 
-Pages of one host share their templates. Every page names the container that holds its text,
-as a path of tags and classes without numbers; Spark counts these votes by host. Each page
-is then read again from the containers on the first of its host's winning paths that holds
-all of its article, and from its own container where none does.
+Pages of one host share their templates. Every page scores its containers, named by their paths of tags and
+classes without numbers, and votes for the one that holds its article. Spark counts these votes by
+host, and how often the text at each path is the same as on other pages. A path whose text mostly
+repeats is part of the template: a notice, a sidebar or a footer, whatever its class is called. Each page is
+then read again from the containers on the first of its host's winning paths that holds all of its
+article, without the host's repeated parts, and from its own container where no path wins.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.llm.texts import saved, with_columns
+from courtline.llm.texts import free_name, saved, with_columns
 from courtline.sources.tables import read_table
 
 #: A comment, a declaration or a tag; quoted attribute values may hold ">".
@@ -40,9 +43,16 @@ BOILERPLATE_NAMES = set("""ad ads advert adverts advertisement advertising spons
 sidebar comment comments respond disqus cookie cookies consent gdpr notice newsletter subscribe subscription social
 share sharing related recommended menu nav navbar navigation breadcrumb breadcrumbs footer masthead popup modal
 pagination pager toolbar widget login signup skip""".split())
-COMMENT_NAMES = {"comment", "comments", "respond", "disqus"}
+#: Those that no theme gives to a whole page.
+SURE_NAMES = {"comment", "comments", "respond", "disqus", "cookie", "cookies", "consent", "gdpr"}
 #: Words that change nothing about such a name, as in site-footer or comment-list.
-NEUTRAL_NAMES = set("site list area bar box body div".split())
+NEUTRAL_NAMES = set("""site list area bar box body div section wrapper wrap container inner outer block content left right
+top bottom main primary secondary global page fixed sticky thread user users reader readers item items entry panel
+col column row text""".split())
+#: A path is part of its host's template if it is on so many different pages and has at most half as many texts.
+LEAST_PAGES = 3
+#: A doubtful element is read if it holds so many times the text around it: it wraps the page.
+WRAPPED = 10
 MAX_DEPTH = 64  # containers nested deeper share their ancestor's path
 
 
@@ -54,10 +64,11 @@ def _attributes(source: str) -> dict[str, str]:
     return found
 
 
-def _named(attributes: dict[str, str], marks: set[str]) -> bool:
-    """Whether a class name or the id consists of `marks` as a whole."""
+def _marks(attributes: dict[str, str]) -> set[str]:
+    """Words of the class names, and of the id, that consist of boilerplate names as a whole."""
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split()
-    return any((words := set(re.findall("[a-z]{2,}", n)) - NEUTRAL_NAMES) and words <= marks for n in names)
+    found = [set(re.findall("[a-z]{2,}", n)) - NEUTRAL_NAMES for n in names]
+    return {word for words in found if words <= BOILERPLATE_NAMES for word in words}
 
 
 #: How sure it is that an element is boilerplate.
@@ -70,9 +81,10 @@ def _doubt(tag: str, attributes: dict[str, str], in_article: bool) -> int:
             or attributes.get("aria-hidden", "").lower() == "true" or attributes.get("role", "").lower() in BOILERPLATE_ROLES):
         return LEFT_OUT
     if attributes and tag not in ("html", "body", "main"):
-        if _named(attributes, COMMENT_NAMES):
+        marks = _marks(attributes)
+        if marks & SURE_NAMES:
             return LEFT_OUT
-        if tag != "article" and _named(attributes, BOILERPLATE_NAMES):
+        if marks and tag != "article":
             return DOUBTFUL
     return DOUBTFUL if tag == "form" else KEPT
 
@@ -84,7 +96,7 @@ def _covers(outer: list, inner: list) -> bool:
 class Page:
     """A page's text outside boilerplate, and its containers as ranges of that text.
 
-    An element that is boilerplate by its name alone, but holds most of the page's text outside
+    An element that is boilerplate by its name alone, but holds nearly all of the page's text outside
     links, is read like any other, unless that text stands beside an article.
     """
 
@@ -176,7 +188,8 @@ class Page:
         text(endless if endless >= 0 else len(html))
         close(1)
         self.size = sizes[0]
-        return {start for start, size, inside in doubtful if 2 * size > sizes[0] + sizes[1] and (inside or not sizes[2])}
+        return {start for start, size, inside in doubtful
+                if 2 * size > sizes[0] + sizes[1] and size > WRAPPED * sizes[0] and (inside or not sizes[2])}
 
     def _own(self, share: float = 0.8) -> list | None:
         """The innermost container of the whole article: of the outermost article element, if that
@@ -193,19 +206,42 @@ class Page:
         own = self._own()
         return own[0] if own else ""
 
-    def text(self, paths: list[str]) -> str:
-        """Text of the containers on the first of `paths` that hold the whole article; all text if none do."""
+    def scored(self) -> list[tuple[str, int, int, bool]]:
+        """(path, digest of the text there, digest of the page's text, whether the page votes for
+        the path) for each path with text."""
+        def digest(ranges: list[list[int]]) -> int:
+            text = self._joined(ranges, []).encode("utf-8", "replace")
+            return int.from_bytes(blake2b(text, digest_size=8).digest(), "big", signed=True)
+
+        own, places = self.best(), {}
+        for path, start, end, size in self.containers:
+            if size:
+                places.setdefault(path, []).append([start, end])
+        whole = digest([[0, len(self.pieces)]])
+        return [(path, digest(ranges), whole, path == own) for path, ranges in places.items()]
+
+    def text(self, paths: list[str], repeated: list[str] | None = None) -> str:
+        """Text of the containers on the first of `paths` that hold the whole article; all text if
+        none do. Containers on `repeated` paths are left out."""
+        left_out = [c[1:3] for c in self.containers if c[0] in (repeated or ())]
         own = self._own()
         for path in paths if own else ():
             found = [c for c in self.containers if c[0] == path and c[3]]
             if any(_covers(c, own) for c in found):
-                return self._joined([c[1:3] for c in found])
-        return self._joined([[0, len(self.pieces)]])
-
-    def _joined(self, ranges: list[list[int]]) -> str:
+                return self._joined([c[1:3] for c in found], left_out)
+        return self._joined([[0, len(self.pieces)]], left_out)
+
+    def _joined(self, ranges: list[list[int]], left_out: list[list[int]]) -> str:
+        pieces = self.pieces
+        if left_out:
+            pieces = list(pieces)
+            for start, end in left_out:
+                pieces[start:end] = [" "] * (end - start)
+            if not "".join(pieces).strip():  # nothing but repeated parts
+                pieces = self.pieces
         done, parts = 0, []
         for start, end in ranges:  # in page order; a nested one adds nothing
-            parts += [*self.pieces[max(start, done):end], " "]
+            parts += [*pieces[max(start, done):end], " "]
             done = max(done, end)
         return " ".join("".join(parts).split())
 
@@ -215,19 +251,25 @@ def _host(url: str) -> Column:
 
 
 def host_paths(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
-    """host, paths: for each host the container paths that at least `min_share` of its pages
-    vote for, most votes first. Pages without a host or text have no vote."""
+    """host, paths, repeated: for each host the container paths that at least `min_share` of its
+    pages vote for, most votes first, and the paths whose text mostly repeats. Pages without
+    a host or text have no vote."""
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pa.record_batch([b["host"], pa.array([Page(h).best() for h in b["html"].to_pylist()], pa.string())],
-                                  names=["host", "path"])
-
-    votes = (pages.select(_host("url").alias("host"), "html").filter("host != ''")
-             .mapInArrow(vote, "host string, path string").filter("path != ''").groupBy("host", "path").count())
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("host"))
-    ranked = F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("votes"), "path")))
-    return (votes.withColumn("share", share).filter(F.col("share") >= min_share)  # so at most 1 / min_share paths
-            .groupBy("host").agg(ranked["path"].alias("paths")))
+            rows = [(host, *row) for host, html in zip(b["host"].to_pylist(), b["html"].to_pylist()) for row in Page(html).scored()]
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, [pa.string()] * 2 + [pa.int64()] * 2 + [pa.bool_()])],
+                                  names=["host", "path", "text", "page", "best"])
+
+    scored = (pages.select(_host("url").alias("host"), "html").filter("host != ''")
+              .mapInArrow(vote, "host string, path string, text long, page long, best boolean")
+              .groupBy("host", "path", "text", "page").agg(F.count_if("best").alias("votes"))  # copies of a page count as one
+              .groupBy("host", "path").agg(F.count("*").alias("pages"), F.count_distinct("text").alias("texts"), F.sum("votes").alias("votes")))
+    share = F.col("votes") / F.sum("votes").over(Window.partitionBy("host"))
+    wins = F.when(F.col("share") >= min_share, F.struct((-F.col("votes")).alias("votes"), "path"))  # at most 1 / min_share
+    repeats = F.when((F.col("pages") >= LEAST_PAGES) & (2 * F.col("texts") <= F.col("pages")), F.col("path"))
+    return (scored.withColumn("share", share).groupBy("host")
+            .agg(F.array_sort(F.collect_list(wins))["path"].alias("paths"), F.collect_list(repeats).alias("repeated")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -236,19 +278,20 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space becomes single spaces, and blocks are
     joined in page order. NULL and empty pages, and pages of boilerplate alone, give an empty
     text. Pages without a usable url are read by their own best container. A column named
-    text is replaced.
+    text is replaced; all others are kept, whatever their names.
     """
     pages = pages.drop("text")
-    winners = saved(host_paths(pages), "host-paths").withColumnRenamed("host", "_host").withColumnRenamed("paths", "_paths")
-    joined = pages.join(winners, _host("url") == F.col("_host"), "left").drop("_host")
+    name = free_name(pages)
+    winners = saved(host_paths(pages), "host-paths").select(F.struct("host", "paths", "repeated").alias(name))
+    joined = pages.join(winners, _host("url") == F.col(name)["host"], "left")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             texts = []
-            for html, paths in zip(b["html"].to_pylist(), b["_paths"].to_pylist()):
-                page = Page(html)
-                texts.append(page.text([*(paths or []), page.best()]))
-            yield with_columns(b.drop_columns(["_paths"]), text=pa.array(texts, pa.string()))
+            for html, host in zip(b["html"].to_pylist(), b[name].to_pylist()):
+                page, host = Page(html), host or {"paths": [], "repeated": []}
+                texts.append(page.text([*host["paths"], page.best()], host["repeated"]))
+            yield with_columns(b.drop_columns([name]), text=pa.array(texts, pa.string()))
 
     return joined.mapInArrow(read, T.StructType([*pages.schema.fields, T.StructField("text", T.StringType())]))
 
