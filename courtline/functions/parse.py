@@ -50,10 +50,14 @@ def experience(text: Column) -> Column:
     return F.when(t == "R", F.lit(0.5)).otherwise(to_double(t))
 
 
+def digits(text: Column) -> Column:
+    """The number that a text's digits form; NULL without digits."""
+    return F.nullif(F.regexp_replace(text, r"[^0-9]", ""), F.lit("")).try_cast("long")
+
+
 def money(text: Column) -> Column:
     """'$1,234,567' -> 1234567; empty or absent -> 0."""
-    digits = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^0-9]", "")
-    return F.coalesce(F.when(digits != "", digits.try_cast("long")), F.lit(0).cast("long"))
+    return F.coalesce(digits(text), F.lit(0).cast("long"))
 
 
 def birth_year(csk: Column) -> Column:

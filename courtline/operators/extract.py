@@ -35,8 +35,8 @@ def _payroll_href(row: Column) -> Column:
 CONTRACT_HREF = r"^/([^/]+)/contracts/([^/]+)\.html$"
 
 
-def standings_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
-    """Team rows of standings pages: (keep..., row_pos, team, name, win, loss).
+def standings_rows(pages: DataFrame, keep: list[str], payroll: bool = False) -> DataFrame:
+    """Team rows of standings pages: (keep..., row_pos, team, name, win, loss[, payroll]).
 
     A team row is one whose `payroll_text` cell links `/<league>/contracts/<CODE>.html`
     of the page's own league. win/loss are NULL when the cell is not an integer.
@@ -58,6 +58,7 @@ def standings_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
         name.alias("name"),
         P.to_long(H.cell_value(F.col("row"), "wins"), default=None).alias("win"),
         P.to_long(H.cell_value(F.col("row"), "losses"), default=None).alias("loss"),
+        *([P.digits(H.first_anchor_text(H.cell(F.col("row"), "payroll_text"))).alias("payroll")] if payroll else []),
     )
 
 

@@ -146,3 +146,31 @@ def standings_changes(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 def run_standings_changes(spark: SparkSession, root: str) -> DataFrame:
     return standings_changes(read_table(spark, root, "site_pages"))
+
+
+def team_payroll(pages: DataFrame, site: Site = DEFAULT_SITE, is_latest: bool = False) -> DataFrame:
+    """What each team of the team table pays for its wins: its payroll as the standings print it, the money
+    it still guarantees, to how many players, and the cost of a win.
+
+    A link that a contract page lists several times counts with its last row. Traded players count for
+    every team whose page lists them, with that page's amount.
+    """
+    latest = crawl.latest_of(pages, site.patterns("standings", "contracts"), is_latest)
+    standings = crawl.matching(latest, site.standings_pattern(), "league").select("league", "html")
+    rows = extract.standings_rows(standings, ["league"], payroll=True)
+    teams = (rows.filter(F.col("win").isNotNull() & F.col("loss").isNotNull()).groupBy("league", "team")
+             .agg(F.max_by(F.struct("name", F.col("win").alias("wins"), "payroll"), "row_pos").alias("r"))
+             .select("league", "team", "r.*"))
+    listed = crawl.matching(latest, site.contracts_pattern(), "league", "team").select("league", "team", "html")
+    owed = (extract.contract_rows(listed, ["league", "team"]).groupBy("league", "team", "link")
+            .agg(F.max_by("amount", "row_pos").alias("amount")).groupBy("league", "team")
+            .agg(F.sum("amount").alias("guaranteed"), F.count_if(F.col("amount") > 0).alias("players")))
+    zero = F.lit(0).cast("long")
+    return teams.join(owed, ["league", "team"], "left").select(
+        "league", "team", "name", "wins", "payroll", F.coalesce("guaranteed", zero).alias("guaranteed"),
+        F.coalesce("players", zero).alias("players"), F.try_divide(F.col("payroll").cast("double"), F.col("wins")).alias("cost_per_win"))
+
+
+def run_team_payroll(spark: SparkSession, root: str) -> DataFrame:
+    latest = crawl.latest_good(read_table(spark, root, "site_pages"), DEFAULT_SITE.patterns("standings", "contracts"))
+    return team_payroll(overwrite_parquet(latest, job_path(spark, root, "payroll_pages")), is_latest=True)

@@ -442,3 +442,37 @@ def league_coverage(root: str) -> list[tuple]:
     leagues = set(targets[targets.active & (targets.season == SEASON)].league) | set(good) | {r[0] for r in roster}
     return [(lg, sum(c[0] == lg for c in codes), sum(p[0] == lg for p in players),
              sum(p[0] == lg and p[1] in played for p in players), sum(p[0] == lg for p in contracted)) for lg in leagues]
+
+
+def team_payroll(root: str) -> list[tuple]:
+    kept, owed = {}, {}
+    for m, html in _by_pattern(latest_good(root), re.escape(HOST) + r"/([^/]+)/"):
+        for r in parse(html).rows:
+            c = cell(r, "payroll_text")
+            hm = c and c["anchors"] and re.fullmatch(r"/([^/]+)/contracts/([^/]+)\.html", c["anchors"][0]["attrs"].get("href") or "")
+            if hm and hm.group(1) == m.group(1) and as_int(text(r, "wins")) is not None and as_int(text(r, "losses")) is not None:
+                kept[m.group(1), hm.group(2)] = re.sub(r"\D", "", c["anchors"][0]["text"])
+    for lg, team, pos, link, name, amount in sorted(contract_rows(root), key=lambda r: r[:3]):
+        owed.setdefault((lg, team), {})[link] = amount
+    out = []
+    for lg, team, name, win, _, _ in build_teams(root):
+        payroll, amounts = int(kept[lg, team]) if kept[lg, team] else None, owed.get((lg, team), {}).values()
+        out.append((lg, team, name, win, payroll, sum(amounts), sum(a > 0 for a in amounts), payroll / win if win and payroll is not None else None))
+    return out
+
+
+def playoff_race(root: str) -> list[tuple]:
+    pages = pd.read_parquet(f"{root}/site_pages.parquet").drop_duplicates("page_id").set_index("page_id")
+    east, final, last, records = conference(root), {t[:2]: t[5] for t in build_teams(root)}, {}, {}
+    for pid, lg, _, team, _, win, loss in standings_history(root):
+        day = pages.fetched_at[pid].date()
+        last[lg, day] = max(last.get((lg, day), (pages.fetched_at[pid], pid)), (pages.fetched_at[pid], pid))
+        if win is not None and loss is not None:
+            records[pid, team] = (lg, day, win, loss)
+    rows = [(lg, day, team, east[lg, team], w, lo, w / (w + lo) if w + lo else 0.0) for (pid, team), (lg, day, w, lo) in records.items()
+            if last[lg, day][1] == pid and (lg, team) in east]
+    out = []
+    for r in rows:
+        place = 1 + sum(o[0] == r[0] and o[1] == r[1] and o[3] == r[3] and o[6] > r[6] for o in rows)
+        out.append((*r, place, place <= 8, final.get((r[0], r[2]))))
+    return out

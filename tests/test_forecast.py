@@ -57,3 +57,25 @@ def test_one_fold_alone_has_no_model(inputs):
     only = players.join(one, ["league", "team"], "left_semi")
     row = forecast.team_playoff_forecast(only, teams, params).first()
     assert row["probability"] is None and row["prediction"] is None and row["label"] is not None
+
+
+def test_classifiers_are_compared_on_teams_they_have_not_seen(spark, inputs, tmp_path):
+    players, _, params = inputs
+    got = {r["classifier"]: r for r in forecast.classifier_comparison(players, params, str(tmp_path)).collect()}
+    assert set(got) == {"majority", "tree", "logistic", "forest", "boosted"}
+    labels = players.distinct().groupBy("playoff").count().collect()
+    for r in got.values():
+        assert {0: r["tn"] + r["fp"], 1: r["fn"] + r["tp"]} == {row["playoff"]: row["count"] for row in labels}
+    best = max(got.values(), key=lambda r: (r["weighted_f1"], r["classifier"]))
+    assert [r["weighted_f1"] for r in got.values() if r["chosen"]] == [best["weighted_f1"]]
+    found = spark.read.parquet(str(tmp_path / "predictions"))
+    assert found.groupBy("league", "team").agg(F.count_distinct("fold").alias("n")).filter("n > 1").isEmpty()
+    scores = json.loads(spark.read.text(str(tmp_path / "scores_json")).first()[0])
+    assert scores["tree"]["tp"] == got["tree"]["tp"] and got[scores["chosen"]]["chosen"]
+    assert (tmp_path / "model").exists()
+
+
+def test_one_label_elsewhere_is_predicted(spark, inputs):
+    players, _, params = inputs
+    ex = forecast.ml.examples(players.withColumn("playoff", F.lit(1).cast("long")))
+    assert forecast.held_out_predictions(ex, params).filter("tree != 1 or majority != 1 or boosted != 1").isEmpty()

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from courtline.plans import crawl, frontier, players, teams
+from courtline.plans import crawl, frontier, players, race, teams
 from courtline.sources.tables import read_table
 from tests import bruteforce
 from tests.compare import assert_same, spark_rows
@@ -152,3 +152,15 @@ def test_player_page_freshness(spark, scale):
 def test_league_coverage(spark, scale):
     root = data_dir(scale)
     assert_same(spark_rows(frontier.run_league_coverage(spark, root)), bruteforce.league_coverage(root))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_team_payroll(spark, scale):
+    root = data_dir(scale)
+    assert_same(spark_rows(teams.run_team_payroll(spark, root)), bruteforce.team_payroll(root))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_playoff_race(spark, scale):
+    root = data_dir(scale)
+    assert_same(spark_rows(race.run_playoff_race(spark, root)), bruteforce.playoff_race(root))
