@@ -87,8 +87,8 @@ def classifiers(positions: list[str], seed: int) -> dict[str, object]:
     kinds = {
         "tree": ml.tree_stages(positions, seed)[1],
         "logistic": LogisticRegression(**columns, regParam=0.01, maxIter=50),
-        "forest": RandomForestClassifier(**columns, numTrees=40, maxDepth=6, seed=seed),
-        "boosted": GBTClassifier(**columns, maxIter=10, maxDepth=3, seed=seed),
+        "forest": RandomForestClassifier(**columns, numTrees=20, maxDepth=5, seed=seed),
+        "boosted": GBTClassifier(**columns, maxIter=5, maxDepth=3, seed=seed),
     }
     return {name: kind.copy({kind.predictionCol: name, kind.probabilityCol: f"{name}_p", kind.rawPredictionCol: f"{name}_r"})
             for name, kind in kinds.items()}
