@@ -3,13 +3,15 @@
 The patterns find assignments, access keys and long hexadecimal strings. Values that stand in
 a credential context ("login pw is ...") have no fixed form, so each is judged by how many
 guesses it would take: the cheapest way to write it as words, dates, repeats, keyboard walks
-and brute-force spans, found by dynamic programming.
+and brute-force spans, found by dynamic programming. Words are those of the scanned texts
+themselves, ranked by how many documents use them, so ordinary prose costs little in any language.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.llm.texts import encoded, with_columns
+from courtline.llm.texts import encoded, plain_text, with_columns
 from courtline.sources.tables import read_table
 
 #: Kinds in the order in which spans that start together are listed.
@@ -31,6 +33,7 @@ HEX = re.compile(r"[0-9a-f]+")
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_-]?key|auth)["']?"""
                      r"""(?:\x20*(?:=>|:=|[:=])\x20*|\x20is\x20)["']?(?:(?:bearer|basic)\x20)?([^\s"'<>]+)""",
                      re.ASCII | re.IGNORECASE)
+SENTENCE_ENDS = ".,;:!?)"  # behind a value these belong to the sentence; they say nothing of its strength
 #: Lower-case parts of which every match of the two patterns above holds one.
 NAMES = ("pass", "pwd", "secret", "token", "credential", "api", "auth")
 
@@ -46,8 +49,18 @@ MAX_UNIT = 8  # characters of the longest unit whose repetition counts as one
 #: Look-alikes that stand for letters.
 LEET = str.maketrans("@4301$57", "aaeoisst")
 
-_WORDS = {w: math.log10(i + 2) for i, w in enumerate(COMMON_WORDS)}
-_LONGEST = max(map(len, COMMON_WORDS))
+#: Words that a guesser tries, and in how many documents a word must stand to be one. Rarer ones would cost
+#: about as much as trying all letters.
+DICTIONARY_WORDS, LEAST_DOCUMENTS = 200_000, 3
+LONGEST_WORD = 24
+
+
+def word_costs(words: list[str]) -> dict[str, float]:
+    """log10 of the guesses for each word: the usual password words first, then `words` in their order."""
+    return {w: math.log10(i + 2) for i, w in enumerate(dict.fromkeys([*COMMON_WORDS, *words]))}
+
+
+_COMMON = word_costs([])
 _NEIGHBOURS = {a + b for row in KEY_ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
 
 
@@ -55,8 +68,9 @@ def _character_cost(c: str) -> float:
     return math.log10(10 if c.isdigit() else 26 if c.isascii() and c.isalpha() else 33 if c.isascii() else 1000)
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the guesses that the cheapest segmentation of `value` takes; 0 if empty."""
+def guess_cost(value: str, words: dict[str, float] = _COMMON) -> float:
+    """log10 of the guesses that the cheapest segmentation of `value` takes; 0 if empty. `words` has
+    those for each dictionary word."""
     lower, n = value.lower(), len(value)
     if len(lower) != n:  # a few letters change their length
         lower = value
@@ -71,8 +85,8 @@ def guess_cost(value: str) -> float:
             best[end] = min(best[end], cost + more)
 
         reach(i + 1, _character_cost(c))
-        for end in range(i + 3, min(n, i + _LONGEST) + 1):
-            rank = _WORDS.get(plain[i:end])
+        for end in range(i + 3, min(n, i + LONGEST_WORD) + 1):
+            rank = words.get(plain[i:end])
             if rank is not None:
                 reach(end, rank + 0.3 * (value[i:end] != plain[i:end]))
         if c.isdigit() and (m := DATE.match(value, i)):
@@ -97,7 +111,7 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None, min_cost: float = 10.0) -> list[tuple[int, int, str]]:
+def find_secrets(text: str | None, min_cost: float = 10.0, words: dict[str, float] = _COMMON) -> list[tuple[int, int, str]]:
     """(start, end, kind) in code points, by start and then by kind. Matches of one kind do not overlap."""
     found: list[tuple[int, int, int]] = []
     if not text:
@@ -105,7 +119,7 @@ def find_secrets(text: str | None, min_cost: float = 10.0) -> list[tuple[int, in
     lower = text.lower()
     if any(name in lower for name in NAMES):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1]) >= min_cost]
+        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1].rstrip(SENTENCE_ENDS), words) >= min_cost]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     if b"0" * 24 in encoded(text).translate(_HEX_DIGITS):
@@ -120,6 +134,19 @@ SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.Struct
                                   T.StructField("kind", T.StringType())]))
 
 
+def dictionary(docs: DataFrame) -> list[str]:
+    """The words of letters that most of docs(text) use, most used first."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            counts: Counter[bytes] = Counter()
+            for text in b["text"].to_pylist():
+                counts.update(w for w in set(plain_text(text).split()) if 3 <= len(w) <= LONGEST_WORD and w.isalpha())
+            yield pa.record_batch([pa.array([w.decode() for w in counts], pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+    used = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [r["word"] for r in used.filter(F.col("n") >= LEAST_DOCUMENTS).orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect()]
+
+
 def scan_secrets(docs: DataFrame, min_cost: float = 10.0) -> DataFrame:
     """docs with `secrets`, an array of (start, end, kind) found in the whole `text`.
 
@@ -127,11 +154,12 @@ def scan_secrets(docs: DataFrame, min_cost: float = 10.0) -> DataFrame:
     more; they may lie inside an `assign` span, which also covers the name. NULL and empty
     texts hold none; a column named secrets is replaced.
     """
+    words = word_costs(dictionary(docs))
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [[dict(zip(("start", "end", "kind"), s)) for s in find_secrets(t, min_cost)]
+            rows = [[dict(zip(("start", "end", "kind"), s)) for s in find_secrets(t, min_cost, words)]
                     for t in batch["text"].to_pylist()]
             yield with_columns(batch, secrets=pa.array(rows, kind))
 
