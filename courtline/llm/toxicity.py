@@ -33,9 +33,9 @@ def hashed_terms(text: str | None) -> list[int]:
 class FactorizationMachine:
     """sigmoid(bias + sum of weights + sum over pairs of the vectors' inner products)."""
 
-    def __init__(self, terms: int = 4096, factors: int = 4, epochs: int = 30, rate: float = 0.05,
+    def __init__(self, terms: int = 4096, paired: int = 2048, factors: int = 4, epochs: int = 30, rate: float = 0.05,
                  penalty: float = 1e-4, seed: int = 0):
-        self.terms, self.factors, self.epochs = terms, factors, epochs
+        self.terms, self.paired, self.factors, self.epochs = terms, paired, factors, epochs
         self.rate, self.penalty, self.seed = rate, penalty, seed
 
     def _informative(self, flat: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
@@ -46,6 +46,29 @@ class FactorizationMachine:
         sure = np.flatnonzero((n >= 3) & (gain > 3))  # a smaller surplus may be chance
         return buckets[np.sort(sure[np.argsort(-gain[sure], kind="stable")[:self.terms]])]
 
+    def _telling_pairs(self, docs: list[np.ndarray], toxic: np.ndarray, share: float) -> np.ndarray:
+        """Buckets of which two together tell more or less than both do alone, among the most
+        frequent ones: those whose joint documents depart far from what their own shares add up to."""
+        buckets, n = np.unique(np.concatenate(docs), return_counts=True)
+        frequent = np.sort(np.argsort(-n, kind="stable")[:self.paired])
+        buckets, n = buckets[frequent], n[frequent]
+        both, bad = np.zeros((2, len(buckets), len(buckets)), np.float32)
+        for start in range(0, len(docs), 2000):
+            part = docs[start:start + 2000]
+            held = np.zeros((len(part), len(buckets)), np.float32)
+            for row, d in zip(held, part):
+                at = np.minimum(np.searchsorted(buckets, d), len(buckets) - 1)
+                row[at[buckets[at] == d]] = 1
+            both += held.T @ held
+            held = held[toxic[start:start + 2000] > 0]
+            bad += held.T @ held
+        own = (np.diag(bad) + share) / (n + 1)
+        odds = np.log(own / (1 - own))
+        expected = 1 / (1 + np.exp(np.log(share / (1 - share)) - odds[:, None] - odds))
+        apart = np.abs(bad - both * expected) / np.sqrt(both * expected * (1 - expected) + 1)
+        np.fill_diagonal(apart, 0)
+        return buckets[apart.max(1) > 6]  # of millions of pairs, none gets this far by chance
+
     def fit(self, docs: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
         """`docs` holds each document's distinct buckets. Without both labels every score is
         the share of toxic documents, 0 if there are none."""
@@ -53,7 +76,9 @@ class FactorizationMachine:
         flat = np.concatenate([*docs, np.zeros(0, np.int64)]).astype(np.int64)
         share = float(labels.mean()) if len(labels) else 0.0
         self.bias = float(np.log((share + 1e-6) / (1 - share + 1e-6)))
-        kept = self._informative(flat, np.repeat(labels, sizes), share) if 0 < share < 1 else flat[:0]
+        kept = flat[:0]
+        if 0 < share < 1 and len(flat):
+            kept = np.union1d(self._informative(flat, np.repeat(labels, sizes), share), self._telling_pairs(docs, labels, share))
         self.index = {int(b): i for i, b in enumerate(kept)}
         rng = np.random.default_rng(self.seed)
         self.weights = np.zeros(len(kept))
