@@ -36,3 +36,17 @@ def test_training_text_grows_with_the_corpus_and_helps(spark, monkeypatch):
     monkeypatch.setattr(attention_lm, "TASK_BYTES", 20_000)  # several tasks in each round
     mean = lambda sample: attention_lm.fit_attention(sample, counts, path).log_probabilities(streams[:20]).mean()
     assert mean(table) > -0.5 > -2 > mean(table.limit(0))
+
+
+def test_every_training_text_is_learnt_from_once(spark, monkeypatch):
+    seen = []
+    fit = attention_lm.fit_attention
+
+    def counted(texts, *args, **more):
+        seen.append(texts.filter(F.col("slice").between(0, attention_lm.ROUNDS - 1)).count())
+        return fit(texts, *args, **more)
+
+    monkeypatch.setattr(attention_lm, "fit_attention", counted)
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(200)], "doc_id long, text string")
+    attention_lm.score_texts(docs, F.col("doc_id") >= 20, os.environ["TOKENIZER_DIR"])
+    assert seen == [180]
