@@ -33,13 +33,14 @@ READ_TEXTS = 256  # texts whose n-grams a task holds at once
 LEAF = 32
 #: Documents up to SHORTEST n-grams form the first size class; each further class ends at
 #: CLASS times the one before. CLASS must be at least 1 / similarity.
-SHORTEST, CLASS = 8, 1.25
+SHORTEST, CLASS = 8, 2
 #: A task compares about this many sets, or n-grams of them, at once.
 CHUNK_SETS, CHUNK_GRAMS = 1000, 2_000_000
 PIVOTS = 8  # members of a large group that are put into each of its chunks
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _PART, _SCHEME = np.uint64(0x9FB21C651E98DF25), 0xA24BAED4963EE407
+_UNUSED = np.uint64(20)  # bits that digests do without, which makes them smaller to store and send
 
 
 def shingles(text: str | None, n: int) -> np.ndarray:
@@ -62,27 +63,30 @@ def part_digests(grams: np.ndarray, similarity: float) -> np.ndarray:
     """Digests of which any two sets that reach `similarity`, and differ, share one."""
     n, found = len(grams), []
     size_class = max(0, math.ceil(math.log(max(n, 1) / SHORTEST) / math.log(CLASS) - 1e-9))
-    for c in (size_class, size_class - 1):
+    for c in (size_class, size_class - 1):  # a pair meets in the class of its smaller set
         top = SHORTEST * CLASS ** c
         if c < 0 or n * similarity > top:
             continue
-        most = math.floor(top * (1 - similarity) / similarity + 1e-9)  # n-grams in which a pair can differ
-        if not most:
+        # n-grams in which two sets can differ: any two of this class, and this one and its partners
+        most = math.floor(top * (1 - similarity) / similarity + 1e-9)
+        differ = math.floor((n + min(n / similarity, top if c < size_class else math.inf)) * (1 - similarity) / (1 + similarity) + 1e-9)
+        if not differ:
             continue
-        # Some parts are empty. With `spare` parts more, a pair agrees in one that is not,
-        # unless both sets have more empty ones than that; those also list the empty ones.
-        empty = (most + 1) * math.exp(-top / CLASS / (most + 1))
-        spare = math.ceil(empty + 4 * math.sqrt(empty) + 3)
-        parts = most + 1 + spare
+        # Some parts are empty; with `spare` parts more, hardly any set has as few others as can differ.
+        empty = (most + 1) * math.exp(-top / (most + 1))
+        parts = most + 1 + math.ceil(empty + 4 * math.sqrt(empty) + 3)
         part = (grams >> np.uint64(20)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         part, starts = np.unique(part[order], return_index=True)
         sums = np.add.reduceat(mixed(grams[order]), starts)
         scheme = np.uint64((c + 1) * _SCHEME & 0xFFFFFFFFFFFFFFFF)
-        found.append(mixed(sums + part * _PART + scheme))
-        if parts - len(part) > spare:
+        digests = mixed(sums + part * _PART + scheme) >> _UNUSED
+        # In one order for all sets, at most `differ` parts come before the first that a pair shares.
+        # Parts with many n-grams lead, since unlike sets seldom share these.
+        found.append(digests[np.lexsort((digests, -np.diff(starts, append=n)))[:differ + 1]])
+        if len(part) <= differ:  # then a pair may share empty parts alone
             missing = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
-            found.append(mixed(missing * _PART + scheme))
+            found.append(mixed(missing * _PART + scheme) >> _UNUSED)
     return np.concatenate([*found, np.zeros(0, np.uint64)])
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from courtline.llm import components
-from courtline.llm.shingle_join import CountVectorTree, count_vector, points_of
+from courtline.llm.shingle_join import CountVectorTree, count_vector, part_digests, points_of
 
 
 @pytest.mark.parametrize("n", [300, 1000, 5000])
@@ -27,6 +27,20 @@ def test_alike_sets_of_different_length_pass_the_bound():
         assert 1 in CountVectorTree(points, size / 1100).near(0)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_few_digests_join_all_similar_sets(percent):
+    rng, sizes, listed = np.random.default_rng(percent), [*range(5, 70), 127, 128, 129, 255, 256, 257, 511, 512, 513, 900, 2500], []
+    for common in sizes:
+        grams = rng.integers(0, 1 << 63, 2 * common).astype(np.uint64)
+        differ = common * (100 - percent) // percent  # the pair is as unlike as it may be
+        for own in {0, differ // 2, differ} if differ else ():
+            a, b = np.delete(grams[:common + differ], np.s_[common + own:]), np.delete(grams[:common + differ], np.s_[common:common + own])
+            found = [part_digests(np.sort(x), percent / 100) for x in (a, b)]
+            assert len(np.intersect1d(*found))
+            listed += [len(f) / len(x) for f, x in zip(found, (a, b)) if len(x) > 200]
+    assert np.mean(listed) < 1.5 * (100 - percent) / percent
+
+
 @pytest.mark.parametrize("one_task", [1_000_000, 0])
 def test_components(spark, monkeypatch, one_task):
     monkeypatch.setattr(components, "ONE_TASK", one_task)
