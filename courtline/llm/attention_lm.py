@@ -18,12 +18,12 @@ import base64
 import copy
 import functools
 import os
-from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +62,17 @@ class Subwords:
             self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
         self.end = len(self.ranks)
         self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        self._opens = np.zeros(self.end, bool)  # subwords that begin with a space, which is where a word begins
+        self._opens[[i for b, i in self.ranks.items() if b[:1] == b" "]] = True
 
     def flat(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All words' ids in a row, and how many each has."""
+        line = b"".join(b" " + w for w in words).decode("utf-8", "replace")
+        found = np.array(self._encoding.encode_ordinary(line), np.int64)
+        first = np.flatnonzero(self._opens[found])
+        if len(first) == len(words):
+            return found, np.diff(first, append=len(found))
+        # Unusual white space at the edge of a word has run into the next word's.
         ids = [self._encoding.encode_ordinary(" " + w.decode("utf-8", "replace")) for w in words]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter((i for x in ids for i in x), np.int64, int(sizes.sum())), sizes
@@ -105,22 +113,16 @@ class Vocabulary:
         first = np.cumsum(own) - own
         return at, first, pool[np.repeat((np.cumsum(sizes) - sizes)[at] - first, own) + np.arange(own.sum())], names
 
-    def streams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-        """The texts' subwords, each text closed by an end, in slices of bounded size."""
-        for b in batches:
-            for texts in _slices(b["text"].to_pylist()):
-                at, first, stream, _ = self.read(texts)
-                yield np.split(stream, first[np.flatnonzero(at == self.size)[:-1]] + 1)
-
 
 def _sums(at: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
-    """Sums of the rows of `values` that share a number in `at`."""
+    """Sums of the rows of `values`, of an even length, that share a number in `at`."""
     at = at.ravel().astype(np.uint16)
     order = np.argsort(at, kind="stable")
-    at = at[order]
+    at = at.take(order)
     first = np.flatnonzero(np.diff(at, prepend=-1))
     out = np.zeros((rows, values.shape[-1]), np.float32)
-    out[at[first]] = np.add.reduceat(values.reshape(len(at), -1)[order], first, axis=0)
+    pairs = values.reshape(len(at), -1).take(order, 0).view(np.complex64)  # adds two columns at once
+    out[at[first]] = np.add.reduceat(pairs, first, axis=0).view(np.float32)
     return out
 
 
@@ -169,9 +171,10 @@ class AttentionModel:
     def learn(self, slices: Iterator[list[np.ndarray]], rate: float) -> np.ndarray:
         """Learns from slices of texts, given as subword ids closed by an end. Returns how many
         subwords each parameter, in the order of `flat`, has learnt from."""
-        p, steps, seen = self.p, 0, np.zeros(self.terms + 1)
+        flat, steps, seen = self.flat(), 0, np.zeros(self.terms + 1)
+        self.p = p = self._parts(flat)  # one step changes all parameters in place
+        mean, square, step = np.zeros_like(flat), np.zeros_like(flat), np.empty_like(flat)
         rng = np.random.default_rng(self.seed)
-        moments = {k: (np.zeros_like(x), np.zeros_like(x)) for k, x in p.items()}
         for texts in slices:
             inputs, before, targets = self._blocks(texts)
             seen += np.bincount(inputs.ravel(), minlength=len(seen))
@@ -179,11 +182,17 @@ class AttentionModel:
             order = np.concatenate([rng.permutation(len(inputs)) for _ in range(passes)])
             for part in np.array_split(order, max(1, len(order) // BATCH)):
                 steps += 1
-                for k, g in self._gradients(inputs[part], before[part], targets[part]).items():
-                    m, v = moments[k]
-                    m += 0.1 * (g - m)
-                    v += 0.01 * (g * g - v)
-                    p[k] -= rate * (m / (1 - 0.9 ** steps)) / (np.sqrt(v / (1 - 0.99 ** steps)) + 1e-6)
+                found = self._gradients(inputs[part], before[part], targets[part])
+                slope = np.concatenate([found[k].ravel() for k in p])
+                mean += np.multiply(np.subtract(slope, mean, out=step), 0.1, out=step)
+                slope *= slope
+                square += np.multiply(np.subtract(slope, square, out=step), 0.01, out=step)
+                np.sqrt(np.divide(square, 1 - 0.99 ** steps, out=slope), out=slope)
+                slope += 1e-6
+                np.divide(mean, 1 - 0.9 ** steps, out=step)
+                step *= rate
+                step /= slope
+                flat -= step
                 self._prepare()
         seen[self.pad] = 0
         return np.concatenate([np.repeat(seen, self.width) if len(x) == len(seen) else np.full(x.size, seen.sum())
@@ -197,10 +206,14 @@ class AttentionModel:
         """Sets the parameters at these places of `flat`."""
         flat = self.flat()
         flat[at] = values
-        cuts = np.cumsum([x.size for x in self.p.values()])[:-1]
-        self.p = {k: part.reshape(x.shape) for (k, x), part in zip(self.p.items(), np.split(flat, cuts))}
+        self.p = self._parts(flat)
         self._prepare()
 
+    def _parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """The parameters by name, as views of all in a row."""
+        cuts = np.cumsum([x.size for x in self.p.values()])[:-1]
+        return {k: part.reshape(x.shape) for (k, x), part in zip(self.p.items(), np.split(flat, cuts))}
+
     def _prepare(self) -> None:
         """The additive mask: relative position, and no sight of what comes later."""
         distance = np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK)
@@ -348,10 +361,9 @@ def count_words(docs: DataFrame) -> DataFrame:
     """word, n over all texts. Each batch is counted before anything is shuffled."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            counts: Counter[bytes] = Counter()
-            for t in b["text"].to_pylist():
-                counts.update(words_of(t))
-            yield pa.record_batch([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+            found = pc.ascii_split_whitespace(pc.ascii_lower(b["text"])).flatten().value_counts()
+            words, n = found.flatten()
+            yield pa.record_batch([words.cast(pa.binary()), n], names=["word", "n"]).filter(pc.not_equal(words, ""))
 
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -389,8 +401,21 @@ def _count_subwords(counts: DataFrame, ends: int, path: str) -> np.ndarray:
 
 def _dealt(texts: DataFrame) -> DataFrame:
     """The texts, spread over as many tasks as their size asks for."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return texts.repartition(1 + size // TASK_BYTES)
+    return texts.repartition(1 + (texts.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES)
+
+
+def _streams(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[list[np.ndarray]]:
+    """The texts' subwords in slices of bounded size."""
+    part, size = [], 0
+    for b in batches:
+        for x, n in zip(b["subwords"], b["size"].to_pylist()):
+            part.append(np.frombuffer(x.as_buffer(), kind))
+            size += n
+            if size > SLICE_BYTES:
+                yield part
+                part, size = [], 0
+    if part:
+        yield part
 
 
 def fit_attention(texts: DataFrame, counts: np.ndarray, path: str, rate: float = 0.02, vocabulary: Vocabulary | None = None) -> AttentionModel:
@@ -399,17 +424,32 @@ def fit_attention(texts: DataFrame, counts: np.ndarray, path: str, rate: float =
     spark = texts.sparkSession
     model = AttentionModel(counts, len(counts) - 1)
     term, terms = model.term, model.terms
-    known = spark.sparkContext.broadcast(vocabulary or Vocabulary(path, []))
+    known, kind = spark.sparkContext.broadcast(vocabulary or Vocabulary(path, [])), np.min_scalar_type(len(counts) - 1)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            at = 0
+            for part in _slices(b["text"].to_pylist()):
+                words, first, stream, _ = known.value.read(part)
+                ends = first[np.flatnonzero(words == known.value.size)[:-1]] + 1
+                yield pa.record_batch([b["slice"].slice(at, len(part)), b["size"].slice(at, len(part)),
+                                       pa.array([x.tobytes() for x in np.split(stream.astype(kind), ends)], pa.binary())],
+                                      names=["slice", "size", "subwords"])
+                at += len(part)
+
+    # Each text is cut into subwords once, for what follows here and for all rounds.
+    texts = saved(texts.select(F.col("slice").cast("int"), F.octet_length("text").cast("long").alias("size"), "text")
+                  .mapInArrow(read, "slice int, size long, subwords binary"), "subwords")
 
     def successions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(terms * terms, np.int64)
-        for part in known.value.streams(batches):
+        for part in _streams(batches, kind):
             stream = term[np.concatenate(part)].astype(np.int64)
             n += np.bincount(stream[1:] * terms + stream[:-1], minlength=len(n))
         pairs = np.flatnonzero(n)
         yield pa.record_batch([pa.array(pairs), pa.array(n[pairs])], names=["pair", "n"])
 
-    found = (texts.select("text").mapInArrow(successions, "pair long, n long")
+    found = (texts.select("size", "subwords").mapInArrow(successions, "pair long, n long")
              .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())  # at most terms ** 2 rows
     follows = np.zeros(terms * terms, np.float32)
     follows[found["pair"].to_numpy()] = found["n"].to_numpy()
@@ -420,12 +460,12 @@ def fit_attention(texts: DataFrame, counts: np.ndarray, path: str, rate: float =
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = copy.deepcopy(start.value)
-            weights = own.learn(known.value.streams(batches), rate * 0.5 ** turn)
+            weights = own.learn(_streams(batches, kind), rate * 0.5 ** turn)
             at = np.flatnonzero(weights)
             yield pa.record_batch([pa.array(at), pa.array(weights[at]), pa.array(own.flat()[at].astype(np.float64))],
                                   names=["at", "weight", "value"])
 
-        learnt = (_dealt(texts.filter(F.col("slice") == turn).select("text"))
+        learnt = (_dealt(texts.filter(F.col("slice") == turn).select("size", "subwords"))
                   .mapInArrow(learn, "at long, weight double, value double").groupBy("at")
                   .agg((F.sum(F.col("weight") * F.col("value")) / F.sum("weight")).alias("value")).toArrow())
         model.replace(learnt["at"].to_numpy(), learnt["value"].to_numpy())
